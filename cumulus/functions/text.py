@@ -70,9 +70,18 @@ def parse_count(text: Column) -> Column:
     return F.nullif(F.regexp_extract(text, COUNT_DIGITS, 1), F.lit("")).try_cast("bigint")
 
 
-def is_bad_count(text: Column) -> Column:
-    """True when a non-missing cell cannot be read as a count."""
-    return text.isNotNull() & parse_count(text).isNull()
+# A cell that reads as missing (empty or a null token) or as a count.
+READABLE_CELL = "^(?:" + "|".join(re.escape(t) for t in NULL_TOKENS) + r"|[+-]?[0-9]+(?:\.0*)?)?$"
+
+
+def is_bad_count(raw: Column) -> Column:
+    """True when a raw cell (before the null-token rule) is neither missing nor a count.
+
+    A count too large for a 64-bit integer is bad as well.  NULL (no such field) is not bad.
+    """
+    readable = raw.rlike(READABLE_CELL)
+    overflow = raw.rlike(COUNT_DIGITS) & parse_count(raw).isNull()
+    return F.coalesce(~readable | overflow, F.lit(False))
 
 
 def field_at(fields: Column, position: Column) -> Column:

@@ -8,39 +8,63 @@ runs until the caller writes or collects it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cumulus.plans import analytics, audits, history
 from cumulus.plans import dashboard as dash
+from cumulus.sources import report_files, report_lines
 from cumulus.sources.tables import Feed
 
 
+def _once(build):
+    """Build a plan once per Dashboard, so shared steps (and their size checks) are reused."""
+    name = build.__name__
+
+    def get(self):
+        if name not in self._plans:
+            self._plans[name] = build(self)
+        return self._plans[name]
+
+    get.__doc__ = build.__doc__
+    return get
+
+
 class Dashboard:
     """The pipeline's intermediate tables over one feed, built lazily and shared by the jobs."""
 
     def __init__(self, feed: Feed):
         self.feed = feed
+        self._plans: dict[str, DataFrame] = {}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Dashboard":
         return cls(Feed.load(spark, folder))
 
+    @_once
     def geo(self) -> DataFrame:
         return dash.geo_lookup(self.feed.place_lookup, self.feed.continent_lookup)
 
+    @_once
     def raw(self) -> DataFrame:
         return dash.ingest_reports(self.feed.report_lines, self.feed.file_log)
 
+    @_once
     def cleaned(self) -> DataFrame:
         return dash.clean_reports(self.raw(), self.geo())
 
+    @_once
     def daily(self) -> DataFrame:
         return dash.country_daily(self.cleaned(), self.geo())
 
+    @_once
     def latest(self) -> DataFrame:
         return dash.country_latest(self.daily())
 
+    @_once
     def totals(self) -> DataFrame:
         return dash.world_totals(self.daily())
 
+    @_once
     def province_daily(self) -> DataFrame:
         return dash.province_daily(self.cleaned())
 
@@ -71,3 +95,239 @@ def world_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def province_daily_series(spark: SparkSession, folder: str) -> DataFrame:
     return Dashboard.load(spark, folder).province_daily()
+
+
+# --- feed and file audits -------------------------------------------------------------------
+
+def report_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return report_files.file_inventory(Feed.load(spark, folder).file_log)
+
+
+def parse_report_rows(spark: SparkSession, folder: str) -> DataFrame:
+    feed = Feed.load(spark, folder)
+    return report_lines.parse_report_rows(feed.report_lines, feed.file_log)
+
+
+def quarantine_bad_report_rows(spark: SparkSession, folder: str) -> DataFrame:
+    feed = Feed.load(spark, folder)
+    return report_lines.quarantine_bad_report_rows(feed.report_lines, feed.file_log)
+
+
+def validate_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    feed = Feed.load(spark, folder)
+    return audits.validate_report_files(feed.report_lines, feed.file_log)
+
+
+def report_layout_census(spark: SparkSession, folder: str) -> DataFrame:
+    feed = Feed.load(spark, folder)
+    return audits.report_layout_census(feed.report_lines, feed.file_log)
+
+
+def duplicate_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    feed = Feed.load(spark, folder)
+    return audits.duplicate_report_lines(feed.report_lines, feed.file_log)
+
+
+def late_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.late_report_files(Feed.load(spark, folder).file_log)
+
+
+def file_revision_changes(spark: SparkSession, folder: str) -> DataFrame:
+    feed = Feed.load(spark, folder)
+    return audits.file_revision_changes(feed.report_lines, feed.file_log)
+
+
+def missing_report_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.missing_report_dates(Feed.load(spark, folder).file_log)
+
+
+def withdrawn_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    feed = Feed.load(spark, folder)
+    return audits.withdrawn_report_files(feed.report_lines, feed.file_log)
+
+
+def report_arrival_lag_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.report_arrival_lag_stats(Feed.load(spark, folder).file_log)
+
+
+def cross_source_disagreement(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.cross_source_disagreement(parse_report_rows(spark, folder))
+
+
+def approx_raw_labels_per_source(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.approx_raw_labels_per_source(parse_report_rows(spark, folder))
+
+
+def excluded_ship_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.excluded_ship_rows(Dashboard.load(spark, folder).raw())
+
+
+def place_label_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dashboard.load(spark, folder)
+    return audits.place_label_mapping(d.raw(), d.geo())
+
+
+def unlocated_report_keys(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dashboard.load(spark, folder)
+    return audits.unlocated_report_keys(d.raw(), d.geo())
+
+
+def duplicate_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_lookup_keys(Feed.load(spark, folder).place_lookup)
+
+
+def negative_new_case_days(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.negative_new_case_days(Dashboard.load(spark, folder).daily())
+
+
+def country_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.country_reporting_gaps(Dashboard.load(spark, folder).daily())
+
+
+def stopped_reporting_countries(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.stopped_reporting_countries(Dashboard.load(spark, folder).daily())
+
+
+def countries_without_geography(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dashboard.load(spark, folder)
+    return audits.countries_without_geography(d.daily(), d.geo())
+
+
+# --- analytics ------------------------------------------------------------------------------
+
+def rolling_week_new_cases(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rolling_week_new_cases(Dashboard.load(spark, folder).daily())
+
+
+def country_peak_new_cases(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.country_peak_new_cases(Dashboard.load(spark, folder).daily())
+
+
+def country_first_case_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.country_first_case_dates(Dashboard.load(spark, folder).daily())
+
+
+def days_since_first_case_series(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.days_since_first_case_series(Dashboard.load(spark, folder).daily())
+
+
+def country_weekly_new_cases(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.country_weekly_new_cases(Dashboard.load(spark, folder).daily())
+
+
+def country_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.country_monthly_summary(Dashboard.load(spark, folder).daily())
+
+
+def continent_top_incidence(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.continent_top_incidence(Dashboard.load(spark, folder).latest())
+
+
+def top_countries_per_capita(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_countries_per_capita(Dashboard.load(spark, folder).latest())
+
+
+def province_latest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.province_latest_summary(Dashboard.load(spark, folder).cleaned())
+
+
+def continent_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.continent_daily_totals(Dashboard.load(spark, folder).daily())
+
+
+def continent_share_of_cases(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dashboard.load(spark, folder)
+    return analytics.continent_share_of_cases(analytics.continent_daily_totals(d.daily()), d.totals())
+
+
+def continent_latest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.continent_latest_summary(Dashboard.load(spark, folder).latest())
+
+
+def growth_rate_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.growth_rate_fit(Dashboard.load(spark, folder).daily())
+
+
+def approx_new_cases_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_new_cases_quantiles(Dashboard.load(spark, folder).daily())
+
+
+def continent_monthly_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.continent_monthly_pivot(Dashboard.load(spark, folder).daily())
+
+
+def population_reporting_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dashboard.load(spark, folder)
+    return analytics.population_reporting_coverage(d.daily(), d.feed.place_lookup)
+
+
+def weekday_reporting_pattern(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.weekday_reporting_pattern(Dashboard.load(spark, folder).daily())
+
+
+def country_change_over_reports(spark: SparkSession, folder: str, n: int = 14) -> DataFrame:
+    return analytics.country_change_over_reports(Dashboard.load(spark, folder).daily(), n)
+
+
+def calendar_filled_country_series(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.calendar_filled_country_series(Dashboard.load(spark, folder).daily())
+
+
+def week_over_week_change(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.week_over_week_change(calendar_filled_country_series(spark, folder))
+
+
+def case_death_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.case_death_correlation(calendar_filled_country_series(spark, folder))
+
+
+def monotone_cumulative_repair(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monotone_cumulative_repair(Dashboard.load(spark, folder).daily())
+
+
+def doubling_time_series(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.doubling_time_series(Dashboard.load(spark, folder).daily())
+
+
+def daily_country_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_country_rank(Dashboard.load(spark, folder).daily())
+
+
+def province_share_of_country(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dashboard.load(spark, folder)
+    cleaned = d.cleaned()
+    return analytics.province_share_of_country(cleaned, analytics.province_latest_summary(cleaned), d.latest())
+
+
+def continent_country_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.continent_country_rollup(Dashboard.load(spark, folder).latest())
+
+
+def approx_countries_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_distinct_per_day(Dashboard.load(spark, folder).cleaned(), "Country_Region", "est_countries")
+
+
+def approx_places_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_distinct_per_day(Dashboard.load(spark, folder).cleaned(), "Combined_Key", "est_places")
+
+
+def country_incidence_series(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.country_incidence_series(Dashboard.load(spark, folder).daily())
+
+
+def epidemic_wave_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.epidemic_wave_periods(calendar_filled_country_series(spark, folder))
+
+
+# --- point-in-time views --------------------------------------------------------------------
+
+def as_of_country_daily(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """The series as it stood at `as_of` (a timestamp or Column); by default halfway through the log."""
+    d = Dashboard.load(spark, folder)
+    moment = history.midpoint_of_log(d.feed.file_log) if as_of is None else F.lit(as_of).cast("timestamp")
+    return history.as_of_country_daily(d.feed.report_lines, d.feed.file_log, d.geo(), moment)
+
+
+def first_vs_final_country_counts(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dashboard.load(spark, folder)
+    return history.first_vs_final_country_counts(d.feed.report_lines, d.feed.file_log, d.geo(), d.daily())

@@ -15,8 +15,15 @@ FILE_TABLE_MAX_ROWS = 500_000
 
 
 def fits_in_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when `df` has at most `max_rows` rows; reads no more than max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when `df` has at most `max_rows` rows; reads no more than max_rows + 1.
+
+    The answer is remembered on the DataFrame object, so a plan that joins the
+    same side several times counts it once.
+    """
+    seen = df.__dict__.setdefault("_row_bound_checks", {})
+    if max_rows not in seen:
+        seen[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return seen[max_rows]
 
 
 def small_side(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS, bounded_by: DataFrame | None = None) -> DataFrame:

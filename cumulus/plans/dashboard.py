@@ -97,7 +97,7 @@ def ingest_reports(report_lines: DataFrame, file_log: DataFrame) -> DataFrame:
 def locate(df: DataFrame, geo: DataFrame) -> DataFrame:
     """Attach the dimension on Combined_Key and keep rows with a located (non-null Lat) match."""
     located = geo.filter(F.col("Lat").isNotNull() & F.col("Combined_Key").isNotNull())
-    return df.join(small_side(located, LOOKUP_MAX_ROWS), "Combined_Key", "inner")
+    return df.join(small_side(located, LOOKUP_MAX_ROWS, bounded_by=geo), "Combined_Key", "inner")
 
 
 def clean_reports(raw: DataFrame, geo: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -120,7 +120,7 @@ def country_daily(cleaned: DataFrame, geo: DataFrame) -> DataFrame:
     """Per country and report date: summed counts, deltas since the previous report, and geography."""
     summed = grouped_sum0(cleaned.filter(F.col("Country_Region").isNotNull()), ["Date", "Country_Region"])
     deltas = with_deltas(summed, ["Country_Region"])
-    countries = small_side(country_rows(geo), LOOKUP_MAX_ROWS)
+    countries = small_side(country_rows(geo), LOOKUP_MAX_ROWS, bounded_by=geo)
     return (
         deltas.join(countries, deltas["Country_Region"] == countries["Combined_Key"], "left")
         .select(*DAILY_COLUMNS)

@@ -13,9 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.functions.text import (
-    csv_fields, field_at, field_count, is_bad_count, null_if_token, parse_count, strip_bom,
-)
+from cumulus.functions.text import csv_fields, field_at, is_bad_count, null_if_token, parse_count, strip_bom
 from cumulus.operators.joins import FILE_TABLE_MAX_ROWS, small_side
 from cumulus.sources.report_files import VERSION_KEY, current_report_versions
 
@@ -73,7 +71,7 @@ def parse_bound_lines(bound: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     """Typed rows of the five canonical fields; unreadable counts and missing fields are NULL."""
     with_fields = bound.withColumn("fields", csv_fields(F.col("line")))
     return with_fields.select(
-        "source", "file_name", *keep, F.col("line_no").cast("int").alias("line_no"), "report_date",
+        "source", "file_name", "fetched_at", *keep, F.col("line_no").cast("int").alias("line_no"), "report_date",
         _cell("pos_province").alias("province_state"),
         _cell("pos_country").alias("country_region"),
         parse_count(_cell("pos_confirmed")).alias("confirmed"),
@@ -97,10 +95,10 @@ def quarantine_reason(bound: DataFrame) -> DataFrame:
     fields = F.col("fields")
     bad = None
     for name in COUNT_FIELDS:
-        test = is_bad_count(null_if_token(field_at(fields, F.col(f"pos_{name.lower()}"))))
+        test = is_bad_count(field_at(fields, F.col(f"pos_{name.lower()}")))
         bad = test if bad is None else (bad | test)
     reason = (
-        F.when(field_count(F.col("line")) != F.col("n_columns"), F.lit("field_count"))
+        F.when(F.size(fields) != F.col("n_columns"), F.lit("field_count"))
         .when(bad, F.lit("bad_number"))
     )
     return bound.withColumn("fields", csv_fields(F.col("line"))).withColumn("reason", reason)
