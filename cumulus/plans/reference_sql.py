@@ -1,20 +1,341 @@
-"""Reference SQL for the queries, one `<query name>.sql` file each in `sql/`.
+"""Reference SQL (DuckDB dialect) stating what the main queries return.
 
-Each file states in plain SQL (DuckDB dialect, over the feed tables registered
-as views under their own names) what its query returns; the tests run it next
-to the Spark job and compare the rows.
+The feed tables are registered as views under their own names, with the session
+time zone set to UTC.  The statements are built from shared common-table
+expressions, each a constant named for what it computes; the tests run them
+next to the Spark jobs and compare the rows.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+# Each file's current event: latest fetched_at; at equal instants removed > revised > added.
+CURRENT_EVENTS = """
+events AS (SELECT DISTINCT source, file_name, fetched_at, action FROM file_log),
+ranked_events AS (
+  SELECT *, row_number() OVER (PARTITION BY source, file_name ORDER BY fetched_at DESC,
+    CASE action WHEN 'removed' THEN 2 WHEN 'revised' THEN 1 WHEN 'added' THEN 0 ELSE -1 END DESC) AS rn
+  FROM events),
+inventory AS (
+  SELECT source, file_name, fetched_at, action,
+         ends_with(file_name, '.csv') AS is_report,
+         CASE WHEN regexp_full_match(file_name, '[0-9]{2}-[0-9]{2}-[0-9]{4}\\.csv')
+              THEN try_strptime(substr(file_name, 1, 10), '%m-%d-%Y')::DATE END AS report_date
+  FROM ranked_events WHERE rn = 1 AND action <> 'removed'),
+versions AS (SELECT source, file_name, fetched_at, report_date FROM inventory WHERE is_report)
+"""
+
+# Lines of current report files split into unquoted fields; headers bound by name.
+PARSED_ROWS = CURRENT_EVENTS + """,
+lines AS (
+  SELECT l.source, l.file_name, l.fetched_at, l.line_no, l.line, v.report_date,
+         list_transform(regexp_extract_all(',' || l.line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                     THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END) AS fields
+  FROM report_lines l JOIN versions v USING (source, file_name, fetched_at)),
+headers AS (
+  SELECT source, file_name, fetched_at, regexp_replace(line, '^' || chr(65279), '') AS header,
+         list_transform(regexp_extract_all(',' || regexp_replace(line, '^' || chr(65279), ''), ',("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                     THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END) AS hf
+  FROM lines WHERE line_no = 1),
+layouts AS (
+  SELECT source, file_name, fetched_at, header, len(hf) AS n_columns,
+    coalesce(nullif(list_position(hf, 'Province/State'), 0), list_position(hf, 'Province_State'), 0) AS p_prov,
+    coalesce(nullif(list_position(hf, 'Country/Region'), 0), list_position(hf, 'Country_Region'), 0) AS p_ctry,
+    coalesce(list_position(hf, 'Confirmed'), 0) AS p_conf,
+    coalesce(list_position(hf, 'Deaths'), 0) AS p_dead,
+    coalesce(list_position(hf, 'Active'), 0) AS p_act
+  FROM headers),
+cells AS (
+  SELECT d.source, d.file_name, d.fetched_at, d.line_no, d.line, d.report_date, d.fields, h.n_columns,
+    CASE WHEN h.p_prov > 0 THEN d.fields[h.p_prov] END AS c_prov,
+    CASE WHEN h.p_ctry > 0 THEN d.fields[h.p_ctry] END AS c_ctry,
+    CASE WHEN h.p_conf > 0 THEN d.fields[h.p_conf] END AS c_conf,
+    CASE WHEN h.p_dead > 0 THEN d.fields[h.p_dead] END AS c_dead,
+    CASE WHEN h.p_act > 0 THEN d.fields[h.p_act] END AS c_act
+  FROM lines d JOIN layouts h USING (source, file_name, fetched_at)
+  WHERE d.line_no > 1 AND d.line <> ''),
+parsed AS (
+  SELECT source, file_name, line_no::INTEGER AS line_no, report_date,
+    CASE WHEN c_prov IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', '<NA>', '#N/A', '#NA') THEN NULL ELSE c_prov END AS province_state,
+    CASE WHEN c_ctry IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', '<NA>', '#N/A', '#NA') THEN NULL ELSE c_ctry END AS country_region,
+    TRY_CAST(CASE WHEN regexp_full_match(c_conf, '[+-]?[0-9]+(\\.0*)?') THEN regexp_extract(c_conf, '^([+-]?[0-9]+)', 1) END AS BIGINT) AS confirmed,
+    TRY_CAST(CASE WHEN regexp_full_match(c_dead, '[+-]?[0-9]+(\\.0*)?') THEN regexp_extract(c_dead, '^([+-]?[0-9]+)', 1) END AS BIGINT) AS deaths,
+    TRY_CAST(CASE WHEN regexp_full_match(c_act, '[+-]?[0-9]+(\\.0*)?') THEN regexp_extract(c_act, '^([+-]?[0-9]+)', 1) END AS BIGINT) AS active
+  FROM cells)
+"""
+
+# The place dimension with the key repair and the continent join.
+GEO = """
+geo AS (
+  SELECT p.iso3,
+         CASE WHEN p.combined_key = 'Northwest Territories,Canada' THEN 'Northwest Territories, Canada' ELSE p.combined_key END AS Combined_Key,
+         p.population::BIGINT AS Population, p.lat::DOUBLE AS Lat, p.long_::DOUBLE AS Long, c.continent AS Continent
+  FROM place_lookup p LEFT JOIN continent_lookup c ON p.iso3 = c.iso3)
+"""
+
+# Raw report rows summed per date and raw labels, then cleaned and located.
+CLEANED = PARSED_ROWS + "," + GEO + """,
+raw AS (
+  SELECT country_region AS Country_Region, province_state AS Province_State,
+         coalesce(sum(confirmed), 0)::BIGINT AS Confirmed, coalesce(sum(deaths), 0)::BIGINT AS Deaths,
+         coalesce(sum(active), 0)::BIGINT AS Active, report_date AS Date
+  FROM parsed GROUP BY report_date, country_region, province_state),
+kept AS (
+  SELECT * FROM raw
+  WHERE NOT coalesce(Province_State LIKE '%Grand Princess%' OR Province_State LIKE '%Diamond Princess%'
+                     OR Province_State LIKE '%Cruise Ship%', false)
+    AND NOT coalesce(Country_Region LIKE '%Grand Princess%' OR Country_Region LIKE '%Diamond Princess%'
+                     OR Country_Region LIKE '%MS Zaandam%' OR Country_Region LIKE '%Summer Olympics 2020%', false)),
+recoded AS (
+  SELECT Date, Confirmed, Deaths, Active,
+    CASE WHEN Country_Region IN ('Mainland China', 'Macau', 'Hong Kong') THEN 'China'
+         WHEN Country_Region = 'South Korea' THEN 'Korea, South'
+         WHEN Country_Region = 'Iran (Islamic Republic of)' THEN 'Iran'
+         WHEN Country_Region = 'UK' THEN 'United Kingdom' ELSE Country_Region END AS Country_Region,
+    CASE WHEN Province_State IN ('Unknown', 'Recovered', 'Repatriated Travellers', 'Port Quarantine', 'External territories') THEN NULL
+         WHEN Province_State IN ('London, ON', 'Toronto, ON') THEN 'Ontario'
+         WHEN Province_State IN ('Denmark', 'France', 'Netherlands', 'Taiwan', 'UK', 'United Kingdom') THEN ''
+         ELSE Province_State END AS Province_State
+  FROM kept),
+keyed AS (
+  SELECT *, CASE WHEN coalesce(Province_State, '') = '' THEN Country_Region
+                 ELSE Province_State || ', ' || Country_Region END AS Combined_Key
+  FROM recoded),
+cleaned AS (
+  SELECT k.Date, k.Province_State, k.Country_Region, g.Continent, g.Lat, g.Long, k.Confirmed, k.Deaths, k.Active,
+         k.Combined_Key, g.Population,
+         CASE WHEN g.Population IS NULL OR g.Population = 0 THEN NULL ELSE k.Confirmed / (g.Population / 100000.0) END AS Incidence_Rate,
+         CASE WHEN k.Confirmed = 0 THEN NULL ELSE k.Deaths / k.Confirmed * 100.0 END AS Case_Fatality_pc
+  FROM keyed k JOIN geo g ON k.Combined_Key = g.Combined_Key
+  WHERE g.Lat IS NOT NULL)
+"""
+
+# Per country and date, with deltas and one geography row per country key.
+DAILY = CLEANED + """,
+summed AS (
+  SELECT Date, Country_Region, coalesce(sum(Confirmed), 0)::BIGINT AS Confirmed,
+         coalesce(sum(Deaths), 0)::BIGINT AS Deaths, coalesce(sum(Active), 0)::BIGINT AS Active
+  FROM cleaned WHERE Country_Region IS NOT NULL GROUP BY Date, Country_Region),
+country_geo AS (
+  SELECT Combined_Key, iso3, Population, Lat, Long, Continent FROM (
+    SELECT *, row_number() OVER (PARTITION BY Combined_Key ORDER BY Population NULLS FIRST, Lat NULLS FIRST,
+                                 Long NULLS FIRST, Continent NULLS FIRST, iso3 NULLS FIRST) AS rn
+    FROM geo WHERE Combined_Key IS NOT NULL) WHERE rn = 1),
+daily AS (
+  SELECT s.Date, s.Country_Region, s.Confirmed, s.Deaths, s.Active,
+         s.Confirmed - lag(s.Confirmed) OVER w AS New_cases,
+         s.Deaths - lag(s.Deaths) OVER w AS New_deaths,
+         g.iso3, g.Population, g.Lat, g.Long, g.Continent
+  FROM summed s LEFT JOIN country_geo g ON s.Country_Region = g.Combined_Key
+  WINDOW w AS (PARTITION BY s.Country_Region ORDER BY s.Date))
+"""
+
+REPORT_FILE_INVENTORY = "WITH " + CURRENT_EVENTS + """
+SELECT source, file_name, fetched_at, action, is_report, CASE WHEN is_report THEN report_date END AS report_date
+FROM inventory"""
+
+PARSE_REPORT_ROWS = "WITH " + PARSED_ROWS + """
+SELECT source, file_name, line_no, report_date, province_state, country_region, confirmed, deaths, active FROM parsed"""
+
+BUILD_GEO_LOOKUP = "WITH " + GEO + "SELECT iso3, Combined_Key, Population, Lat, Long, Continent FROM geo"
+
+INGEST_DAILY_REPORTS = "WITH " + CLEANED + "SELECT * FROM raw"
+
+CLEAN_DAILY_REPORTS = "WITH " + CLEANED + "SELECT * FROM cleaned"
+
+COUNTRY_DAILY_SERIES = "WITH " + DAILY + "SELECT * FROM daily"
+
+COUNTRY_LATEST_SUMMARY = "WITH " + DAILY + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY Country_Region ORDER BY Date DESC) AS rn FROM daily),
+agg AS (
+  SELECT Country_Region,
+         arg_max(Confirmed, Date) FILTER (WHERE Confirmed IS NOT NULL) AS Confirmed,
+         arg_max(Deaths, Date) FILTER (WHERE Deaths IS NOT NULL) AS Deaths,
+         arg_max(Active, Date) FILTER (WHERE Active IS NOT NULL) AS Active,
+         any_value(iso3) AS iso3, any_value(Population) AS Population, any_value(Lat) AS Lat,
+         any_value(Long) AS Long, any_value(Continent) AS Continent,
+         max(CASE WHEN rn = 8 THEN Confirmed END) AS Confirmed_last_week,
+         max(CASE WHEN rn = 8 THEN Deaths END) AS Deaths_last_week,
+         max(CASE WHEN rn = 29 THEN Confirmed END) AS Confirmed_last_month,
+         max(CASE WHEN rn = 29 THEN Deaths END) AS Deaths_last_month
+  FROM ranked GROUP BY Country_Region)
+SELECT Country_Region, Confirmed, Deaths, Active,
+       CASE WHEN Confirmed = 0 THEN NULL ELSE Deaths / (Confirmed / 100.0) END AS Deaths_per_100,
+       iso3, Population, Lat, Long, Continent,
+       CASE WHEN Population IS NULL OR Population = 0 THEN NULL ELSE Confirmed / (Population / 1000000.0) END AS Cases_per_million,
+       Confirmed_last_week, Deaths_last_week,
+       Confirmed - Confirmed_last_week AS New_cases_last_week, Deaths - Deaths_last_week AS New_deaths_last_week,
+       Confirmed_last_month, Deaths_last_month,
+       Confirmed - Confirmed_last_month AS New_cases_last_month, Deaths - Deaths_last_month AS New_deaths_last_month
+FROM agg"""
+
+WORLD_DAILY_TOTALS = "WITH " + DAILY + """
+SELECT Date, coalesce(sum(Confirmed), 0)::BIGINT AS Confirmed, coalesce(sum(Deaths), 0)::BIGINT AS Deaths,
+       coalesce(sum(Active), 0)::BIGINT AS Active, coalesce(sum(New_cases), 0)::BIGINT AS New_cases,
+       coalesce(sum(New_deaths), 0)::BIGINT AS New_deaths,
+       CASE WHEN sum(Confirmed) = 0 THEN NULL ELSE sum(Deaths) / (sum(Confirmed) / 100.0) END AS Deaths_per_100,
+       count(*) AS No_countries
+FROM daily GROUP BY Date"""
+
+PROVINCE_DAILY_SERIES = "WITH " + CLEANED + """,
+s AS (SELECT Date, Combined_Key, coalesce(sum(Confirmed), 0)::BIGINT AS Confirmed,
+             coalesce(sum(Deaths), 0)::BIGINT AS Deaths, coalesce(sum(Active), 0)::BIGINT AS Active
+      FROM cleaned GROUP BY Date, Combined_Key)
+SELECT Date, Combined_Key, Confirmed, Deaths, Active,
+       Confirmed - lag(Confirmed) OVER w AS New_cases, Deaths - lag(Deaths) OVER w AS New_deaths
+FROM s WINDOW w AS (PARTITION BY Combined_Key ORDER BY Date)"""
+
+QUARANTINE_BAD_REPORT_ROWS = "WITH " + PARSED_ROWS + """
+SELECT * FROM (
+SELECT source, file_name, line_no::INTEGER AS line_no, line,
+  CASE WHEN len(fields) <> n_columns THEN 'field_count'
+       WHEN (c_conf IS NOT NULL AND NOT regexp_full_match(c_conf, '(|NA|N/A|n/a|NULL|null|NaN|nan|-NaN|-nan|None|<NA>|#N/A|#NA)')
+             AND TRY_CAST(CASE WHEN regexp_full_match(c_conf, '[+-]?[0-9]+(\\.0*)?') THEN regexp_extract(c_conf, '^([+-]?[0-9]+)', 1) END AS BIGINT) IS NULL)
+         OR (c_dead IS NOT NULL AND NOT regexp_full_match(c_dead, '(|NA|N/A|n/a|NULL|null|NaN|nan|-NaN|-nan|None|<NA>|#N/A|#NA)')
+             AND TRY_CAST(CASE WHEN regexp_full_match(c_dead, '[+-]?[0-9]+(\\.0*)?') THEN regexp_extract(c_dead, '^([+-]?[0-9]+)', 1) END AS BIGINT) IS NULL)
+         OR (c_act IS NOT NULL AND NOT regexp_full_match(c_act, '(|NA|N/A|n/a|NULL|null|NaN|nan|-NaN|-nan|None|<NA>|#N/A|#NA)')
+             AND TRY_CAST(CASE WHEN regexp_full_match(c_act, '[+-]?[0-9]+(\\.0*)?') THEN regexp_extract(c_act, '^([+-]?[0-9]+)', 1) END AS BIGINT) IS NULL)
+       THEN 'bad_number' END AS reason
+FROM cells) WHERE reason IS NOT NULL"""
+
+REPORT_LAYOUT_CENSUS = "WITH " + PARSED_ROWS + """
+SELECT h.header, any_value(h.n_columns)::INTEGER AS n_columns, count(*) AS n_files,
+       min(v.report_date) AS first_date, max(v.report_date) AS last_date
+FROM layouts h JOIN versions v USING (source, file_name, fetched_at) GROUP BY h.header"""
+
+LATE_REPORT_FILES = "WITH " + CURRENT_EVENTS + """,
+dated AS (
+  SELECT DISTINCT source, file_name, fetched_at, action,
+         try_strptime(substr(file_name, 1, 10), '%m-%d-%Y')::DATE AS report_date
+  FROM events WHERE action IN ('added', 'revised')
+    AND regexp_full_match(file_name, '[0-9]{2}-[0-9]{2}-[0-9]{4}\\.csv'))
+SELECT source, file_name, fetched_at, report_date, action,
+       (fetched_at::DATE - report_date)::INTEGER AS days_late
+FROM dated WHERE (fetched_at::DATE - report_date) >= 2"""
+
+MISSING_REPORT_DATES = "WITH " + CURRENT_EVENTS + """,
+present AS (SELECT DISTINCT report_date AS d FROM inventory WHERE is_report AND report_date IS NOT NULL),
+cal AS (SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE AS d FROM present)
+SELECT c.d AS missing_date, (SELECT max(p.d) FROM present p WHERE p.d < c.d) AS prev_date
+FROM cal c WHERE c.d NOT IN (SELECT d FROM present)"""
+
+DUPLICATE_LOOKUP_KEYS = """
+WITH k AS (SELECT CASE WHEN combined_key = 'Northwest Territories,Canada' THEN 'Northwest Territories, Canada'
+                       ELSE combined_key END AS Combined_Key, uid, population FROM place_lookup)
+SELECT Combined_Key, count(*) AS n_rows, list_sort(list(uid)) AS uids,
+       (count(population) = count(*) AND min(population) = max(population)) AS same_population
+FROM k GROUP BY Combined_Key HAVING count(*) >= 2"""
+
+NEGATIVE_NEW_CASE_DAYS = "WITH " + DAILY + """
+SELECT Date, Country_Region, Confirmed, New_cases, New_deaths FROM daily WHERE New_cases < 0 OR New_deaths < 0"""
+
+COUNTRY_REPORTING_GAPS = "WITH " + DAILY + """,
+g AS (SELECT Country_Region, lag(Date) OVER (PARTITION BY Country_Region ORDER BY Date) AS prev_date, Date FROM daily)
+SELECT Country_Region, prev_date, Date, (Date - prev_date)::INTEGER AS gap_days FROM g WHERE Date - prev_date > 1"""
+
+STOPPED_REPORTING_COUNTRIES = "WITH " + DAILY + """,
+c AS (SELECT Country_Region, max(Date) AS last_date, arg_max(Confirmed, Date) AS Confirmed FROM daily GROUP BY Country_Region)
+SELECT Country_Region, last_date, ((SELECT max(Date) FROM daily) - last_date)::INTEGER AS days_silent, Confirmed
+FROM c WHERE last_date < (SELECT max(Date) FROM daily)"""
+
+ROLLING_WEEK_NEW_CASES = "WITH " + DAILY + """
+SELECT Country_Region, Date, avg(New_cases) OVER w AS New_cases_7d_avg, avg(New_deaths) OVER w AS New_deaths_7d_avg,
+       (count(*) OVER w)::INTEGER AS Rows_in_window
+FROM daily WINDOW w AS (PARTITION BY Country_Region ORDER BY Date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
+
+COUNTRY_FIRST_CASE_DATES = "WITH " + DAILY + """
+SELECT Country_Region, min(Date) AS First_report, min(Date) FILTER (WHERE Confirmed > 0) AS First_case,
+       min(Date) FILTER (WHERE Deaths > 0) AS First_death
+FROM daily GROUP BY Country_Region"""
+
+COUNTRY_MONTHLY_SUMMARY = "WITH " + DAILY + """
+SELECT Country_Region, date_trunc('month', Date)::DATE AS Month, max(Date) AS Last_date,
+       arg_max(Confirmed, Date) AS Confirmed, arg_max(Deaths, Date) AS Deaths, arg_max(Active, Date) AS Active,
+       sum(New_cases)::BIGINT AS New_cases, sum(New_deaths)::BIGINT AS New_deaths
+FROM daily GROUP BY Country_Region, date_trunc('month', Date)"""
+
+CONTINENT_DAILY_TOTALS = "WITH " + DAILY + """
+SELECT Date, Continent, coalesce(sum(Confirmed), 0)::BIGINT AS Confirmed, coalesce(sum(Deaths), 0)::BIGINT AS Deaths,
+       coalesce(sum(New_cases), 0)::BIGINT AS New_cases, coalesce(sum(New_deaths), 0)::BIGINT AS New_deaths,
+       count(*) AS No_countries
+FROM daily GROUP BY Date, Continent"""
+
+DAILY_COUNTRY_RANK = "WITH " + DAILY + """,
+r AS (SELECT Date, (rank() OVER (PARTITION BY Date ORDER BY Confirmed DESC))::INTEGER AS Rank, Country_Region,
+             Confirmed, New_cases, sum(Confirmed) OVER (PARTITION BY Date) AS total FROM daily)
+SELECT Date, Rank, Country_Region, Confirmed, New_cases,
+       CASE WHEN total = 0 THEN NULL ELSE 100.0 * Confirmed / total END AS Share_pct
+FROM r WHERE Rank <= 10"""
 
-SQL_DIR = Path(__file__).with_name("sql")
+CALENDAR_FILLED_COUNTRY_SERIES = "WITH " + DAILY + """,
+span AS (SELECT Country_Region, min(Date) AS a, max(Date) AS b FROM daily GROUP BY Country_Region),
+days AS (SELECT Country_Region, unnest(generate_series(a, b, INTERVAL 1 DAY))::DATE AS Date FROM span),
+f AS (
+  SELECT d.Country_Region, d.Date, x.Date IS NOT NULL AS Reported,
+         last_value(x.Confirmed IGNORE NULLS) OVER w AS Confirmed, last_value(x.Deaths IGNORE NULLS) OVER w AS Deaths
+  FROM days d LEFT JOIN daily x USING (Country_Region, Date)
+  WINDOW w AS (PARTITION BY d.Country_Region ORDER BY d.Date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT Country_Region, Date, Reported, Confirmed, Deaths,
+       Confirmed - lag(Confirmed) OVER w AS New_cases, Deaths - lag(Deaths) OVER w AS New_deaths
+FROM f WINDOW w AS (PARTITION BY Country_Region ORDER BY Date)"""
 
+CONTINENT_MONTHLY_PIVOT = "WITH " + DAILY + """
+SELECT date_trunc('month', Date)::DATE AS Month,
+  coalesce(sum(New_cases) FILTER (WHERE Continent = 'Africa'), 0)::BIGINT AS Africa,
+  coalesce(sum(New_cases) FILTER (WHERE Continent = 'Asia'), 0)::BIGINT AS Asia,
+  coalesce(sum(New_cases) FILTER (WHERE Continent = 'Europe'), 0)::BIGINT AS Europe,
+  coalesce(sum(New_cases) FILTER (WHERE Continent = 'North America'), 0)::BIGINT AS North_America,
+  coalesce(sum(New_cases) FILTER (WHERE Continent = 'South America'), 0)::BIGINT AS South_America,
+  coalesce(sum(New_cases) FILTER (WHERE Continent = 'Oceania'), 0)::BIGINT AS Oceania,
+  coalesce(sum(New_cases) FILTER (WHERE Continent = 'Antarctica'), 0)::BIGINT AS Antarctica,
+  coalesce(sum(New_cases) FILTER (WHERE Continent IS NULL OR Continent NOT IN
+    ('Africa', 'Asia', 'Europe', 'North America', 'South America', 'Oceania', 'Antarctica')), 0)::BIGINT AS Unknown,
+  coalesce(sum(New_cases), 0)::BIGINT AS World
+FROM daily GROUP BY date_trunc('month', Date)"""
 
-def query_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+CONTINENT_COUNTRY_ROLLUP = "WITH " + DAILY + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY Country_Region ORDER BY Date DESC) AS rn FROM daily),
+latest AS (
+  SELECT Country_Region, any_value(Continent) AS Continent, any_value(Population) AS Population,
+         arg_max(Confirmed, Date) AS Confirmed, arg_max(Deaths, Date) AS Deaths,
+         arg_max(Confirmed, Date) - max(CASE WHEN rn = 8 THEN Confirmed END) AS New_cases_last_week
+  FROM ranked GROUP BY Country_Region),
+g AS (
+  SELECT CASE grouping(Continent, Country_Region) WHEN 0 THEN 'country' WHEN 1 THEN 'continent' ELSE 'world' END AS Level,
+         Continent, Country_Region, count(*) AS Countries,
+         coalesce(sum(Confirmed), 0)::BIGINT AS Confirmed, coalesce(sum(Deaths), 0)::BIGINT AS Deaths,
+         coalesce(sum(New_cases_last_week), 0)::BIGINT AS New_cases_last_week, coalesce(sum(Population), 0)::BIGINT AS Population
+  FROM latest GROUP BY ROLLUP (Continent, Country_Region))
+SELECT *, CASE WHEN Confirmed = 0 THEN NULL ELSE Deaths / (Confirmed / 100.0) END AS Deaths_per_100 FROM g"""
 
 
 def all_queries() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Query name -> reference SQL, for every query that has one."""
+    return {
+        "report_file_inventory": REPORT_FILE_INVENTORY,
+        "parse_report_rows": PARSE_REPORT_ROWS,
+        "build_geo_lookup": BUILD_GEO_LOOKUP,
+        "ingest_daily_reports": INGEST_DAILY_REPORTS,
+        "clean_daily_reports": CLEAN_DAILY_REPORTS,
+        "country_daily_series": COUNTRY_DAILY_SERIES,
+        "country_latest_summary": COUNTRY_LATEST_SUMMARY,
+        "world_daily_totals": WORLD_DAILY_TOTALS,
+        "province_daily_series": PROVINCE_DAILY_SERIES,
+        "quarantine_bad_report_rows": QUARANTINE_BAD_REPORT_ROWS,
+        "report_layout_census": REPORT_LAYOUT_CENSUS,
+        "late_report_files": LATE_REPORT_FILES,
+        "missing_report_dates": MISSING_REPORT_DATES,
+        "duplicate_lookup_keys": DUPLICATE_LOOKUP_KEYS,
+        "negative_new_case_days": NEGATIVE_NEW_CASE_DAYS,
+        "country_reporting_gaps": COUNTRY_REPORTING_GAPS,
+        "stopped_reporting_countries": STOPPED_REPORTING_COUNTRIES,
+        "rolling_week_new_cases": ROLLING_WEEK_NEW_CASES,
+        "country_first_case_dates": COUNTRY_FIRST_CASE_DATES,
+        "country_monthly_summary": COUNTRY_MONTHLY_SUMMARY,
+        "continent_daily_totals": CONTINENT_DAILY_TOTALS,
+        "daily_country_rank": DAILY_COUNTRY_RANK,
+        "calendar_filled_country_series": CALENDAR_FILLED_COUNTRY_SERIES,
+        "continent_monthly_pivot": CONTINENT_MONTHLY_PIVOT,
+        "continent_country_rollup": CONTINENT_COUNTRY_ROLLUP,
+    }
