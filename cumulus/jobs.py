@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.plans import analytics, audits, history
+from cumulus.plans import analytics, audits, history, publish
 from cumulus.plans import dashboard as dash
+from cumulus.session import job_dir
 from cumulus.sources import report_files, report_lines
 from cumulus.sources.tables import Feed
+from cumulus.streaming import feed_stream
 
 
 def _once(build):
@@ -331,3 +333,45 @@ def as_of_country_daily(spark: SparkSession, folder: str, as_of=None) -> DataFra
 def first_vs_final_country_counts(spark: SparkSession, folder: str) -> DataFrame:
     d = Dashboard.load(spark, folder)
     return history.first_vs_final_country_counts(d.feed.report_lines, d.feed.file_log, d.geo(), d.daily())
+
+
+# --- publishing and streaming ---------------------------------------------------------------
+
+def refresh_dashboard_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the three published tables; by default under the session's shared checkpoint folder."""
+    out = out_dir or job_dir(spark, "dashboard_tables", folder)
+    return publish.refresh_dashboard_tables(spark, Feed.load(spark, folder), out)
+
+
+def publish_dashboard_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or job_dir(spark, "dashboard_csv", folder)
+    return publish.publish_dashboard_csv(spark, Feed.load(spark, folder), out)
+
+
+def upsert_country_daily(spark: SparkSession, folder: str, state_dir: str | None = None, start=None) -> DataFrame:
+    """Merge new events into the stored country daily table.
+
+    On first use the stored table is built from the events up to `start` (by
+    default halfway through the log) and the rest is merged; later runs merge
+    whatever arrived since.
+    """
+    feed = Feed.load(spark, folder)
+    state = state_dir or job_dir(spark, "country_daily_merge", folder)
+    moment = history.midpoint_of_log(feed.file_log) if start is None else F.lit(start).cast("timestamp")
+    return publish.upsert_country_daily(spark, feed, state, moment)
+
+
+def stream_stage_report_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return feed_stream.stream_stage_report_files(spark, folder, out_dir or job_dir(spark, "stage_stream", folder))
+
+
+def stream_refresh_dashboard(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return feed_stream.stream_refresh_dashboard(spark, folder, out_dir or job_dir(spark, "dashboard_stream", folder))
+
+
+def stream_late_file_alerts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return feed_stream.stream_late_file_alerts(spark, folder, out_dir or job_dir(spark, "late_alerts", folder))
+
+
+def stream_arrival_monitor(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return feed_stream.stream_arrival_monitor(spark, folder, out_dir or job_dir(spark, "arrival_monitor", folder))

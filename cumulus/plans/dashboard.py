@@ -83,7 +83,12 @@ def country_rows(geo: DataFrame) -> DataFrame:
 def ingest_reports(report_lines: DataFrame, file_log: DataFrame) -> DataFrame:
     """Raw reports: per report date and raw (country, province) labels, the counts summed over
     all current report files of that date.  NULL labels are groups of their own."""
-    parsed = parse_report_rows(report_lines, file_log).select(
+    return ingest_parsed(parse_report_rows(report_lines, file_log))
+
+
+def ingest_parsed(parsed: DataFrame) -> DataFrame:
+    """The raw report table from parsed report rows (see `ingest_reports`)."""
+    renamed = parsed.select(
         F.col("report_date").alias("Date"),
         F.col("country_region").alias("Country_Region"),
         F.col("province_state").alias("Province_State"),
@@ -91,7 +96,7 @@ def ingest_reports(report_lines: DataFrame, file_log: DataFrame) -> DataFrame:
         F.col("deaths").alias("Deaths"),
         F.col("active").alias("Active"),
     )
-    return grouped_sum0(parsed, ["Date", "Country_Region", "Province_State"]).select(*RAW_COLUMNS)
+    return grouped_sum0(renamed, ["Date", "Country_Region", "Province_State"]).select(*RAW_COLUMNS)
 
 
 def locate(df: DataFrame, geo: DataFrame) -> DataFrame:
