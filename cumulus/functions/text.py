@@ -29,9 +29,9 @@ def strip_bom(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Remove the surrounding quotes of a quoted field and undo "" escapes."""
-    quoted = field.rlike(r'^"[\s\S]*"$') & (F.length(field) >= 2)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def raw_fields(line: Column) -> Column:

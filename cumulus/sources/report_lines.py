@@ -68,16 +68,24 @@ def _cell(pos: str) -> Column:
 
 
 def parse_bound_lines(bound: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed rows of the five canonical fields; unreadable counts and missing fields are NULL."""
+    """Typed rows of the five canonical fields; unreadable counts and missing fields are NULL.
+
+    The typed columns leave through one generated row per line (`inline`), so
+    filters that later steps place on them (ship exclusion, place keys) read the
+    parsed values instead of splitting the line again for every reference.
+    """
     with_fields = bound.withColumn("fields", csv_fields(F.col("line")))
-    return with_fields.select(
-        "source", "file_name", "fetched_at", *keep, F.col("line_no").cast("int").alias("line_no"), "report_date",
+    typed = F.struct(
+        F.col("source").alias("source"), F.col("file_name").alias("file_name"), F.col("fetched_at").alias("fetched_at"),
+        *[F.col(k).alias(k) for k in keep],
+        F.col("line_no").cast("int").alias("line_no"), F.col("report_date").alias("report_date"),
         _cell("pos_province").alias("province_state"),
         _cell("pos_country").alias("country_region"),
         parse_count(_cell("pos_confirmed")).alias("confirmed"),
         parse_count(_cell("pos_deaths")).alias("deaths"),
         parse_count(_cell("pos_active")).alias("active"),
     )
+    return with_fields.select(F.inline(F.array(typed)))
 
 
 def parse_versions(report_lines: DataFrame, versions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
