@@ -130,16 +130,20 @@ def top_countries_per_capita(latest: DataFrame, k: int = 10) -> DataFrame:
 
 
 def province_latest_summary(cleaned: DataFrame) -> DataFrame:
-    """Per place key: counts on its latest report date with incidence and case fatality."""
+    """Per place key: counts on its latest report date with incidence and case fatality.
+
+    Population and coordinates are those of the key's lookup row; where the
+    lookup repeats a key, the row with the smallest (Population, Lat, Long).
+    """
+    geo = F.min(F.struct("Population", "Lat", "Long")).alias("g")
     per_day = cleaned.groupBy("Combined_Key", "Date").agg(
-        *[sum0(c).alias(c) for c in ("Confirmed", "Deaths", "Active")],
-        *[F.any_value(c).alias(c) for c in ("Population", "Lat", "Long")],
+        *[sum0(c).alias(c) for c in ("Confirmed", "Deaths", "Active")], geo,
     )
     latest = per_day.groupBy("Combined_Key").agg(
         F.max("Date").alias("Last_date"),
         *[F.max_by(c, "Date").alias(c) for c in ("Confirmed", "Deaths", "Active")],
-        *[F.any_value(c).alias(c) for c in ("Population", "Lat", "Long")],
-    )
+        F.min("g").alias("g"),
+    ).select("*", "g.Population", "g.Lat", "g.Long")
     return latest.select(
         "Combined_Key", "Last_date", "Confirmed", "Deaths", "Active", "Population", "Lat", "Long",
         per_scaled(F.col("Confirmed"), F.col("Population"), 100_000).alias("Incidence_Rate"),
@@ -303,9 +307,9 @@ def case_death_correlation(calendar: DataFrame, max_lag: int = 14) -> DataFrame:
     ).withColumn("Date", F.date_sub(F.col("Date"), F.col("Lag")))
     pairs = cases.join(deaths, ["Country_Region", "Date"])
     stats = pairs.groupBy("Country_Region", "Lag").agg(
-        F.count(F.lit(1)).alias("Pairs"), F.corr("x", "y").alias("r"),
+        F.count(F.lit(1)).alias("Pairs"), F.covar_pop("x", "y").alias("cxy"),
         F.stddev_pop("x").alias("sx"), F.stddev_pop("y").alias("sy"),
-    )
+    ).withColumn("r", F.try_divide(F.col("cxy"), F.col("sx") * F.col("sy")))
     grid = calendar.select("Country_Region").distinct().select(
         "Country_Region", F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("Lag")
     )

@@ -146,7 +146,8 @@ CLEAN_DAILY_REPORTS = "WITH " + CLEANED + "SELECT * FROM cleaned"
 
 COUNTRY_DAILY_SERIES = "WITH " + DAILY + "SELECT * FROM daily"
 
-COUNTRY_LATEST_SUMMARY = "WITH " + DAILY + """,
+# Latest figures per country, with the 7- and 28-report lookbacks.
+LATEST = DAILY + """,
 ranked AS (SELECT *, row_number() OVER (PARTITION BY Country_Region ORDER BY Date DESC) AS rn FROM daily),
 agg AS (
   SELECT Country_Region,
@@ -159,7 +160,8 @@ agg AS (
          max(CASE WHEN rn = 8 THEN Deaths END) AS Deaths_last_week,
          max(CASE WHEN rn = 29 THEN Confirmed END) AS Confirmed_last_month,
          max(CASE WHEN rn = 29 THEN Deaths END) AS Deaths_last_month
-  FROM ranked GROUP BY Country_Region)
+  FROM ranked GROUP BY Country_Region),
+latest AS (
 SELECT Country_Region, Confirmed, Deaths, Active,
        CASE WHEN Confirmed = 0 THEN NULL ELSE Deaths / (Confirmed / 100.0) END AS Deaths_per_100,
        iso3, Population, Lat, Long, Continent,
@@ -168,7 +170,10 @@ SELECT Country_Region, Confirmed, Deaths, Active,
        Confirmed - Confirmed_last_week AS New_cases_last_week, Deaths - Deaths_last_week AS New_deaths_last_week,
        Confirmed_last_month, Deaths_last_month,
        Confirmed - Confirmed_last_month AS New_cases_last_month, Deaths - Deaths_last_month AS New_deaths_last_month
-FROM agg"""
+FROM agg)
+"""
+
+COUNTRY_LATEST_SUMMARY = "WITH " + LATEST + "SELECT * FROM latest"
 
 WORLD_DAILY_TOTALS = "WITH " + DAILY + """
 SELECT Date, coalesce(sum(Confirmed), 0)::BIGINT AS Confirmed, coalesce(sum(Deaths), 0)::BIGINT AS Deaths,
@@ -268,17 +273,22 @@ SELECT Date, Rank, Country_Region, Confirmed, New_cases,
        CASE WHEN total = 0 THEN NULL ELSE 100.0 * Confirmed / total END AS Share_pct
 FROM r WHERE Rank <= 10"""
 
-CALENDAR_FILLED_COUNTRY_SERIES = "WITH " + DAILY + """,
+# Every calendar day of each country's span, counts carried forward, with deltas.
+CALENDAR = DAILY + """,
 span AS (SELECT Country_Region, min(Date) AS a, max(Date) AS b FROM daily GROUP BY Country_Region),
 days AS (SELECT Country_Region, unnest(generate_series(a, b, INTERVAL 1 DAY))::DATE AS Date FROM span),
 f AS (
   SELECT d.Country_Region, d.Date, x.Date IS NOT NULL AS Reported,
          last_value(x.Confirmed IGNORE NULLS) OVER w AS Confirmed, last_value(x.Deaths IGNORE NULLS) OVER w AS Deaths
   FROM days d LEFT JOIN daily x USING (Country_Region, Date)
-  WINDOW w AS (PARTITION BY d.Country_Region ORDER BY d.Date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
-SELECT Country_Region, Date, Reported, Confirmed, Deaths,
-       Confirmed - lag(Confirmed) OVER w AS New_cases, Deaths - lag(Deaths) OVER w AS New_deaths
-FROM f WINDOW w AS (PARTITION BY Country_Region ORDER BY Date)"""
+  WINDOW w AS (PARTITION BY d.Country_Region ORDER BY d.Date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+calendar AS (
+  SELECT Country_Region, Date, Reported, Confirmed, Deaths,
+         Confirmed - lag(Confirmed) OVER w AS New_cases, Deaths - lag(Deaths) OVER w AS New_deaths
+  FROM f WINDOW w AS (PARTITION BY Country_Region ORDER BY Date))
+"""
+
+CALENDAR_FILLED_COUNTRY_SERIES = "WITH " + CALENDAR + "SELECT * FROM calendar"
 
 CONTINENT_MONTHLY_PIVOT = "WITH " + DAILY + """
 SELECT date_trunc('month', Date)::DATE AS Month,
@@ -310,6 +320,253 @@ g AS (
 SELECT *, CASE WHEN Confirmed = 0 THEN NULL ELSE Deaths / (Confirmed / 100.0) END AS Deaths_per_100 FROM g"""
 
 
+# Data lines of current report files with their quarantine reason (NULL when the line is fine).
+REASONS = PARSED_ROWS + """,
+reasons AS (
+  SELECT source, file_name, fetched_at, line_no, line,
+    CASE WHEN len(fields) <> n_columns THEN 'field_count'
+         WHEN (c_conf IS NOT NULL AND NOT regexp_full_match(c_conf, '(|NA|N/A|n/a|NULL|null|NaN|nan|-NaN|-nan|None|<NA>|#N/A|#NA)')
+               AND TRY_CAST(CASE WHEN regexp_full_match(c_conf, '[+-]?[0-9]+(\\.0*)?') THEN regexp_extract(c_conf, '^([+-]?[0-9]+)', 1) END AS BIGINT) IS NULL)
+           OR (c_dead IS NOT NULL AND NOT regexp_full_match(c_dead, '(|NA|N/A|n/a|NULL|null|NaN|nan|-NaN|-nan|None|<NA>|#N/A|#NA)')
+               AND TRY_CAST(CASE WHEN regexp_full_match(c_dead, '[+-]?[0-9]+(\\.0*)?') THEN regexp_extract(c_dead, '^([+-]?[0-9]+)', 1) END AS BIGINT) IS NULL)
+           OR (c_act IS NOT NULL AND NOT regexp_full_match(c_act, '(|NA|N/A|n/a|NULL|null|NaN|nan|-NaN|-nan|None|<NA>|#N/A|#NA)')
+               AND TRY_CAST(CASE WHEN regexp_full_match(c_act, '[+-]?[0-9]+(\\.0*)?') THEN regexp_extract(c_act, '^([+-]?[0-9]+)', 1) END AS BIGINT) IS NULL)
+         THEN 'bad_number' END AS reason
+  FROM cells)
+"""
+
+VALIDATE_REPORT_FILES = "WITH " + REASONS + """,
+per_version AS (SELECT source, file_name, fetched_at, count(*) AS n_data_lines, count(reason) AS n_bad_lines
+                FROM reasons GROUP BY source, file_name, fetched_at)
+SELECT v.source, v.file_name, v.report_date, h.n_columns::INTEGER AS n_columns,
+       (h.p_prov > 0 AND h.p_ctry > 0 AND h.p_conf > 0 AND h.p_dead > 0) AS layout_ok,
+       (h.p_act > 0) AS has_active, v.report_date IS NOT NULL AS date_ok,
+       coalesce(p.n_data_lines, 0)::BIGINT AS n_data_lines, coalesce(p.n_bad_lines, 0)::BIGINT AS n_bad_lines
+FROM versions v LEFT JOIN layouts h USING (source, file_name, fetched_at)
+LEFT JOIN per_version p USING (source, file_name, fetched_at)"""
+
+DUPLICATE_REPORT_LINES = "WITH " + PARSED_ROWS + """
+SELECT source, file_name, line, count(*) AS n_copies, min(line_no)::INTEGER AS first_line_no
+FROM lines WHERE line_no > 1 AND line <> '' GROUP BY source, file_name, line HAVING count(*) > 1"""
+
+REPORT_ARRIVAL_LAG_STATS = "WITH " + CURRENT_EVENTS + """,
+firsts AS (SELECT source, file_name, min(fetched_at) AS first_at FROM events
+           WHERE action IN ('added', 'revised') GROUP BY source, file_name),
+lags AS (
+  SELECT i.source, (epoch_us(f.first_at) - epoch_us(i.report_date::TIMESTAMP)) / 3.6e9 AS lag_hours
+  FROM inventory i JOIN firsts f USING (source, file_name)
+  WHERE i.is_report AND i.report_date IS NOT NULL)
+SELECT source, count(*) AS Files, min(lag_hours) AS Min_lag, median(lag_hours) AS Median_lag,
+       max(lag_hours) AS Max_lag, count(*) FILTER (WHERE lag_hours > 48) AS Over_48h
+FROM lags GROUP BY source"""
+
+CROSS_SOURCE_DISAGREEMENT = "WITH " + PARSED_ROWS + """,
+per_source AS (
+  SELECT report_date, country_region, province_state, source,
+         coalesce(sum(confirmed), 0) AS c, coalesce(sum(deaths), 0) AS d
+  FROM parsed GROUP BY report_date, country_region, province_state, source)
+SELECT report_date, country_region, province_state, count(*) AS Sources,
+       min(c)::BIGINT AS Min_confirmed, max(c)::BIGINT AS Max_confirmed, min(d)::BIGINT AS Min_deaths, max(d)::BIGINT AS Max_deaths
+FROM per_source GROUP BY report_date, country_region, province_state
+HAVING count(*) >= 2 AND (min(c) <> max(c) OR min(d) <> max(d))"""
+
+EXCLUDED_SHIP_ROWS = "WITH " + CLEANED + """
+SELECT * FROM raw
+WHERE coalesce(Province_State LIKE '%Grand Princess%' OR Province_State LIKE '%Diamond Princess%'
+               OR Province_State LIKE '%Cruise Ship%', false)
+   OR coalesce(Country_Region LIKE '%Grand Princess%' OR Country_Region LIKE '%Diamond Princess%'
+               OR Country_Region LIKE '%MS Zaandam%' OR Country_Region LIKE '%Summer Olympics 2020%', false)"""
+
+PLACE_LABEL_MAPPING = "WITH " + CLEANED + """,
+pairs AS (SELECT Country_Region AS raw_country, Province_State AS raw_province, count(*) AS n_rows,
+                 min(Date) AS first_date, max(Date) AS last_date
+          FROM kept GROUP BY Country_Region, Province_State),
+mapped AS (
+  SELECT *,
+    CASE WHEN raw_country IN ('Mainland China', 'Macau', 'Hong Kong') THEN 'China'
+         WHEN raw_country = 'South Korea' THEN 'Korea, South'
+         WHEN raw_country = 'Iran (Islamic Republic of)' THEN 'Iran'
+         WHEN raw_country = 'UK' THEN 'United Kingdom' ELSE raw_country END AS country,
+    CASE WHEN raw_province IN ('Unknown', 'Recovered', 'Repatriated Travellers', 'Port Quarantine', 'External territories') THEN NULL
+         WHEN raw_province IN ('London, ON', 'Toronto, ON') THEN 'Ontario'
+         WHEN raw_province IN ('Denmark', 'France', 'Netherlands', 'Taiwan', 'UK', 'United Kingdom') THEN ''
+         ELSE raw_province END AS province
+  FROM pairs),
+keyed_pairs AS (SELECT *, CASE WHEN coalesce(province, '') = '' THEN country ELSE province || ', ' || country END AS Combined_Key FROM mapped),
+stats AS (SELECT Combined_Key, count(*) AS n, bool_or(Lat IS NOT NULL) AS loc FROM geo WHERE Combined_Key IS NOT NULL GROUP BY Combined_Key)
+SELECT k.raw_country, k.raw_province, k.country, k.province, k.Combined_Key,
+       coalesce(s.n, 0)::BIGINT AS n_lookup_rows, coalesce(s.loc, false) AS located, k.n_rows, k.first_date, k.last_date
+FROM keyed_pairs k LEFT JOIN stats s ON k.Combined_Key = s.Combined_Key"""
+
+UNLOCATED_REPORT_KEYS = "WITH " + CLEANED + """
+SELECT Combined_Key, count(*) AS n_rows, min(Date) AS first_date, max(Date) AS last_date, max(Confirmed) AS max_confirmed
+FROM keyed k
+WHERE NOT EXISTS (SELECT 1 FROM geo g WHERE g.Combined_Key = k.Combined_Key AND g.Lat IS NOT NULL)
+GROUP BY Combined_Key"""
+
+COUNTRIES_WITHOUT_GEOGRAPHY = "WITH " + DAILY + """,
+stats AS (SELECT Combined_Key, count(*) AS n_geo, count(Population) AS n_pop FROM geo WHERE Combined_Key IS NOT NULL GROUP BY Combined_Key),
+c AS (SELECT Country_Region, count(*) AS n_dates FROM daily GROUP BY Country_Region),
+r AS (SELECT c.Country_Region, CASE WHEN s.n_geo IS NULL THEN 'no_lookup_row' WHEN s.n_pop = 0 THEN 'no_population' END AS reason, c.n_dates
+      FROM c LEFT JOIN stats s ON c.Country_Region = s.Combined_Key)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+TOP_COUNTRIES_PER_CAPITA = "WITH " + LATEST + """
+SELECT (row_number() OVER (ORDER BY Cases_per_million DESC, Country_Region))::INTEGER AS rank,
+       Country_Region, Cases_per_million, Confirmed, Population
+FROM latest WHERE Cases_per_million IS NOT NULL
+ORDER BY Cases_per_million DESC, Country_Region LIMIT 10"""
+
+CONTINENT_TOP_INCIDENCE = "WITH " + LATEST + """,
+r AS (SELECT Continent, (row_number() OVER (PARTITION BY Continent ORDER BY Cases_per_million DESC, Country_Region))::INTEGER AS Rank,
+             Country_Region, Cases_per_million, Confirmed, Population
+      FROM latest WHERE Continent IS NOT NULL AND Cases_per_million IS NOT NULL)
+SELECT * FROM r WHERE Rank <= 5"""
+
+CONTINENT_LATEST_SUMMARY = "WITH " + LATEST + """
+SELECT Continent, coalesce(sum(Confirmed), 0)::BIGINT AS Confirmed, coalesce(sum(Deaths), 0)::BIGINT AS Deaths,
+       sum(Population)::BIGINT AS Population, count(*) AS No_countries,
+       CASE WHEN sum(Confirmed) = 0 THEN NULL ELSE sum(Deaths) / (sum(Confirmed) / 100.0) END AS Deaths_per_100
+FROM latest GROUP BY Continent"""
+
+COUNTRY_PEAK_NEW_CASES = "WITH " + DAILY + """
+SELECT Country_Region, max(New_cases) AS Peak_new_cases,
+       min(Date) FILTER (WHERE New_cases = pc) AS Peak_date,
+       max(New_deaths) AS Peak_new_deaths, min(Date) FILTER (WHERE New_deaths = pd) AS Peak_deaths_date
+FROM (SELECT *, max(New_cases) OVER (PARTITION BY Country_Region) AS pc,
+             max(New_deaths) OVER (PARTITION BY Country_Region) AS pd FROM daily)
+GROUP BY Country_Region"""
+
+DAYS_SINCE_FIRST_CASE_SERIES = "WITH " + DAILY + """,
+f AS (SELECT *, min(Date) FILTER (WHERE Confirmed > 0) OVER (PARTITION BY Country_Region) AS fc FROM daily)
+SELECT Country_Region, (Date - fc)::INTEGER AS Day_number, Date, Confirmed, Deaths,
+       CASE WHEN Population IS NULL OR Population = 0 THEN NULL ELSE Confirmed / (Population / 1000000.0) END AS Cases_per_million
+FROM f WHERE fc IS NOT NULL AND Date >= fc"""
+
+COUNTRY_WEEKLY_NEW_CASES = "WITH " + DAILY + """
+SELECT Country_Region, date_trunc('week', Date)::DATE AS Week_start, sum(New_cases)::BIGINT AS New_cases,
+       sum(New_deaths)::BIGINT AS New_deaths, arg_max(Confirmed, Date) AS Confirmed, arg_max(Deaths, Date) AS Deaths,
+       count(*)::INTEGER AS Report_days
+FROM daily GROUP BY Country_Region, date_trunc('week', Date)"""
+
+PROVINCE_LATEST_SUMMARY = "WITH " + CLEANED + """,
+per_day AS (
+  SELECT Combined_Key, Date, coalesce(sum(Confirmed), 0)::BIGINT AS Confirmed, coalesce(sum(Deaths), 0)::BIGINT AS Deaths,
+         coalesce(sum(Active), 0)::BIGINT AS Active, min({'p': Population, 'la': Lat, 'lo': Long}) AS g
+  FROM cleaned GROUP BY Combined_Key, Date),
+l AS (SELECT Combined_Key, max(Date) AS Last_date, arg_max(Confirmed, Date) AS Confirmed, arg_max(Deaths, Date) AS Deaths,
+             arg_max(Active, Date) AS Active, min(g) AS g FROM per_day GROUP BY Combined_Key)
+SELECT Combined_Key, Last_date, Confirmed, Deaths, Active, g.p AS Population, g.la AS Lat, g.lo AS Long,
+       CASE WHEN g.p IS NULL OR g.p = 0 THEN NULL ELSE Confirmed / (g.p / 100000.0) END AS Incidence_Rate,
+       CASE WHEN Confirmed = 0 THEN NULL ELSE Deaths / Confirmed * 100.0 END AS Case_Fatality_pc
+FROM l"""
+
+CONTINENT_SHARE_OF_CASES = "WITH " + DAILY + """,
+cd AS (SELECT Date, Continent, coalesce(sum(Confirmed), 0) AS Confirmed, coalesce(sum(Deaths), 0) AS Deaths FROM daily GROUP BY Date, Continent),
+w AS (SELECT Date, sum(Confirmed) AS wc, sum(Deaths) AS wd FROM daily GROUP BY Date)
+SELECT cd.Date, cd.Continent, cd.Confirmed::BIGINT AS Confirmed, cd.Deaths::BIGINT AS Deaths,
+       CASE WHEN w.wc = 0 THEN NULL ELSE cd.Confirmed / w.wc::DOUBLE END AS Share_confirmed,
+       CASE WHEN w.wd = 0 THEN NULL ELSE cd.Deaths / w.wd::DOUBLE END AS Share_deaths
+FROM cd JOIN w USING (Date)"""
+
+GROWTH_RATE_FIT = "WITH " + DAILY + """,
+m AS (SELECT *, max(Date) OVER (PARTITION BY Country_Region) AS last FROM daily),
+u AS (SELECT *, (Date >= last - INTERVAL 13 DAYS AND Confirmed > 0) AS used FROM m),
+fit AS (
+  SELECT Country_Region, (count(*) FILTER (WHERE used))::INTEGER AS Points,
+         regr_slope(ln(Confirmed::DOUBLE), epoch(Date::TIMESTAMP) / 86400.0) FILTER (WHERE used) AS s,
+         var_pop(epoch(Date::TIMESTAMP) / 86400.0) FILTER (WHERE used) AS vx
+  FROM u GROUP BY Country_Region)
+SELECT Country_Region, Points, CASE WHEN Points >= 2 AND vx > 0 THEN s END AS Growth_rate,
+       CASE WHEN Points >= 2 AND vx > 0 AND s > 0 THEN ln(2) / s END AS Doubling_days
+FROM fit"""
+
+POPULATION_REPORTING_COVERAGE = "WITH " + DAILY + """,
+world AS (SELECT coalesce(sum(population), 0) AS wp FROM place_lookup WHERE province_state IS NULL)
+SELECT Date, count(*) AS Reporting_countries, coalesce(sum(Population), 0)::BIGINT AS Covered_population,
+       CASE WHEN (SELECT wp FROM world) = 0 THEN NULL
+            ELSE 100.0 * coalesce(sum(Population), 0) / (SELECT wp FROM world) END AS Coverage_pct
+FROM daily GROUP BY Date"""
+
+WEEKDAY_REPORTING_PATTERN = "WITH " + DAILY + """,
+g AS (SELECT Country_Region, isodow(Date)::INTEGER AS Weekday, count(*) AS Reports, avg(New_cases) AS Mean_new_cases,
+             sum(New_cases) AS s
+      FROM daily WHERE New_cases IS NOT NULL GROUP BY Country_Region, isodow(Date))
+SELECT Country_Region, Weekday, Reports, Mean_new_cases,
+       CASE WHEN sum(s) OVER (PARTITION BY Country_Region) = 0 THEN NULL
+            ELSE 100.0 * s / sum(s) OVER (PARTITION BY Country_Region) END AS Share_pct
+FROM g"""
+
+COUNTRY_CHANGE_OVER_REPORTS = "WITH " + DAILY + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY Country_Region ORDER BY Date DESC) AS rn FROM daily),
+a AS (SELECT Country_Region, max(CASE WHEN rn = 15 THEN Date END) AS Back_date,
+             arg_max(Confirmed, Date) FILTER (WHERE Confirmed IS NOT NULL) AS Confirmed,
+             arg_max(Deaths, Date) FILTER (WHERE Deaths IS NOT NULL) AS Deaths,
+             max(CASE WHEN rn = 15 THEN Confirmed END) AS Confirmed_back, max(CASE WHEN rn = 15 THEN Deaths END) AS Deaths_back
+      FROM ranked GROUP BY Country_Region)
+SELECT Country_Region, Back_date, Confirmed, Deaths, Confirmed_back, Deaths_back,
+       Confirmed - Confirmed_back AS Change_cases, Deaths - Deaths_back AS Change_deaths
+FROM a"""
+
+WEEK_OVER_WEEK_CHANGE = "WITH " + CALENDAR + """,
+c AS (SELECT a.Country_Region, a.Date, a.Confirmed - b.Confirmed AS This_week, b.Confirmed - z.Confirmed AS Last_week
+      FROM calendar a JOIN calendar b ON a.Country_Region = b.Country_Region AND b.Date = a.Date - INTERVAL 7 DAYS
+      JOIN calendar z ON a.Country_Region = z.Country_Region AND z.Date = a.Date - INTERVAL 14 DAYS)
+SELECT Country_Region, Date, This_week, Last_week,
+       CASE WHEN Last_week > 0 THEN 100.0 * (This_week - Last_week) / Last_week END AS Change_pct,
+       CASE WHEN This_week > Last_week THEN 'rising' WHEN This_week < Last_week THEN 'falling' ELSE 'flat' END AS Trend
+FROM c"""
+
+CASE_DEATH_CORRELATION = "WITH " + CALENDAR + """,
+lags AS (SELECT unnest(range(0, 15)) AS Lag),
+pairs AS (SELECT a.Country_Region, l.Lag, a.New_cases::DOUBLE AS x, b.New_deaths::DOUBLE AS y
+          FROM calendar a CROSS JOIN lags l
+          JOIN calendar b ON a.Country_Region = b.Country_Region AND b.Date = a.Date + l.Lag * INTERVAL 1 DAY
+          WHERE a.New_cases IS NOT NULL AND b.New_deaths IS NOT NULL),
+stats AS (SELECT Country_Region, Lag, count(*) AS n, covar_pop(x, y) / nullif(stddev_pop(x) * stddev_pop(y), 0) AS r, stddev_pop(x) AS sx, stddev_pop(y) AS sy
+          FROM pairs GROUP BY Country_Region, Lag),
+grid AS (SELECT c.Country_Region, l.Lag FROM (SELECT DISTINCT Country_Region FROM calendar) c CROSS JOIN lags l),
+out AS (SELECT g.Country_Region, g.Lag::INTEGER AS Lag, coalesce(s.n, 0)::BIGINT AS Pairs,
+               CASE WHEN s.n >= 3 AND s.sx > 0 AND s.sy > 0 AND NOT isnan(s.r) THEN s.r END AS Pearson
+        FROM grid g LEFT JOIN stats s USING (Country_Region, Lag))
+SELECT *, (arg_max(Lag, struct_pack(p := Pearson, nl := -Lag)) FILTER (WHERE Pearson IS NOT NULL)
+             OVER (PARTITION BY Country_Region))::INTEGER AS Best_lag
+FROM out"""
+
+PROVINCE_SHARE_OF_COUNTRY = "WITH " + LATEST + """,
+per_day AS (SELECT Combined_Key, Date, coalesce(sum(Confirmed), 0) AS Confirmed, coalesce(sum(Deaths), 0) AS Deaths
+            FROM cleaned GROUP BY Combined_Key, Date),
+pl AS (SELECT Combined_Key, arg_max(Confirmed, Date) AS Confirmed, arg_max(Deaths, Date) AS Deaths FROM per_day GROUP BY Combined_Key),
+labels AS (SELECT Combined_Key, arg_max({'p': Province_State, 'c': Country_Region}, Date) AS l FROM cleaned GROUP BY Combined_Key)
+SELECT pl.Combined_Key, lb.l.p AS Province_State, lb.l.c AS Country_Region, pl.Confirmed::BIGINT AS Confirmed,
+       pl.Deaths::BIGINT AS Deaths,
+       CASE WHEN la.Confirmed IS NULL OR la.Confirmed = 0 THEN NULL ELSE 100.0 * pl.Confirmed / la.Confirmed END AS Confirmed_share_pct,
+       CASE WHEN la.Deaths IS NULL OR la.Deaths = 0 THEN NULL ELSE 100.0 * pl.Deaths / la.Deaths END AS Deaths_share_pct
+FROM pl JOIN labels lb USING (Combined_Key)
+LEFT JOIN latest la ON la.Country_Region = lb.l.c
+WHERE lb.l.p IS NOT NULL AND lb.l.p <> ''"""
+
+COUNTRY_INCIDENCE_SERIES = "WITH " + DAILY + """,
+w AS (SELECT *, last_value(Confirmed) OVER (PARTITION BY Country_Region ORDER BY Date
+                 RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 7 DAYS PRECEDING) AS wk FROM daily)
+SELECT Country_Region, Date, Population,
+       CASE WHEN Population IS NULL OR Population = 0 THEN NULL ELSE Confirmed / (Population / 100000.0) END AS Incidence_rate,
+       CASE WHEN Population IS NULL OR Population = 0 THEN NULL ELSE Deaths / (Population / 100000.0) END AS Deaths_per_100k,
+       CASE WHEN Confirmed = 0 THEN NULL ELSE 100.0 * Deaths / Confirmed END AS Case_fatality_pct,
+       Confirmed - wk AS Week_new_cases,
+       CASE WHEN Population IS NULL OR Population = 0 THEN NULL ELSE (Confirmed - wk) / (Population / 100000.0) END AS Week_per_100k
+FROM w"""
+
+DOUBLING_TIME_SERIES = "WITH " + DAILY + """,
+pos AS (SELECT Country_Region, Date, Confirmed FROM daily WHERE Confirmed > 0)
+SELECT a.Country_Region, a.Date, a.Confirmed,
+       (SELECT max(b.Date) FROM pos b WHERE b.Country_Region = a.Country_Region AND b.Date < a.Date
+                                      AND b.Confirmed <= a.Confirmed / 2.0) AS Base_date,
+       (a.Date - (SELECT max(b.Date) FROM pos b WHERE b.Country_Region = a.Country_Region AND b.Date < a.Date
+                                                  AND b.Confirmed <= a.Confirmed / 2.0))::INTEGER AS Doubling_days
+FROM pos a"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""
     return {
@@ -338,4 +595,29 @@ def all_queries() -> dict[str, str]:
         "calendar_filled_country_series": CALENDAR_FILLED_COUNTRY_SERIES,
         "continent_monthly_pivot": CONTINENT_MONTHLY_PIVOT,
         "continent_country_rollup": CONTINENT_COUNTRY_ROLLUP,
+        "validate_report_files": VALIDATE_REPORT_FILES,
+        "duplicate_report_lines": DUPLICATE_REPORT_LINES,
+        "report_arrival_lag_stats": REPORT_ARRIVAL_LAG_STATS,
+        "cross_source_disagreement": CROSS_SOURCE_DISAGREEMENT,
+        "excluded_ship_rows": EXCLUDED_SHIP_ROWS,
+        "place_label_mapping": PLACE_LABEL_MAPPING,
+        "unlocated_report_keys": UNLOCATED_REPORT_KEYS,
+        "countries_without_geography": COUNTRIES_WITHOUT_GEOGRAPHY,
+        "top_countries_per_capita": TOP_COUNTRIES_PER_CAPITA,
+        "continent_top_incidence": CONTINENT_TOP_INCIDENCE,
+        "continent_latest_summary": CONTINENT_LATEST_SUMMARY,
+        "country_peak_new_cases": COUNTRY_PEAK_NEW_CASES,
+        "days_since_first_case_series": DAYS_SINCE_FIRST_CASE_SERIES,
+        "country_weekly_new_cases": COUNTRY_WEEKLY_NEW_CASES,
+        "province_latest_summary": PROVINCE_LATEST_SUMMARY,
+        "continent_share_of_cases": CONTINENT_SHARE_OF_CASES,
+        "growth_rate_fit": GROWTH_RATE_FIT,
+        "population_reporting_coverage": POPULATION_REPORTING_COVERAGE,
+        "weekday_reporting_pattern": WEEKDAY_REPORTING_PATTERN,
+        "country_change_over_reports": COUNTRY_CHANGE_OVER_REPORTS,
+        "week_over_week_change": WEEK_OVER_WEEK_CHANGE,
+        "case_death_correlation": CASE_DEATH_CORRELATION,
+        "province_share_of_country": PROVINCE_SHARE_OF_COUNTRY,
+        "country_incidence_series": COUNTRY_INCIDENCE_SERIES,
+        "doubling_time_series": DOUBLING_TIME_SERIES,
     }
