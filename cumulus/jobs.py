@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cumulus.plans import analytics, audits, history, publish
 from cumulus.plans import dashboard as dash
 from cumulus.session import job_dir
-from cumulus.sources import report_files, report_lines
+from cumulus.sources import report_files, report_lines, sinks
 from cumulus.sources.tables import Feed
 from cumulus.streaming import feed_stream
 
@@ -75,8 +75,16 @@ def build_geo_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return Dashboard.load(spark, folder).geo()
 
 
+def stored(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
+    """Write `df` as the new current version of table `name` for this feed, and read it back."""
+    return spark.read.parquet(sinks.publish_version(spark, job_dir(spark, "tables", folder), name, df))
+
+
 def ingest_daily_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return Dashboard.load(spark, folder).raw()
+    """The raw report table; the unreadable and short lines are also written aside as table quarantine."""
+    d = Dashboard.load(spark, folder)
+    stored(spark, folder, "quarantine", report_lines.quarantine_bad_report_rows(d.feed.report_lines, d.feed.file_log))
+    return d.raw()
 
 
 def clean_daily_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,15 +92,18 @@ def clean_daily_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_daily_series(spark: SparkSession, folder: str) -> DataFrame:
-    return Dashboard.load(spark, folder).daily()
+    """Computed and written as table country_daily (a new version under the job folder)."""
+    return stored(spark, folder, "country_daily", Dashboard.load(spark, folder).daily())
 
 
 def country_latest_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return Dashboard.load(spark, folder).latest()
+    """Computed and written as table country_latest (a new version under the job folder)."""
+    return stored(spark, folder, "country_latest", Dashboard.load(spark, folder).latest())
 
 
 def world_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return Dashboard.load(spark, folder).totals()
+    """Computed and written as table daily_total (a new version under the job folder)."""
+    return stored(spark, folder, "daily_total", Dashboard.load(spark, folder).totals())
 
 
 def province_daily_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,8 +122,9 @@ def parse_report_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_report_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Bad lines of the current report files, written as the side table quarantine."""
     feed = Feed.load(spark, folder)
-    return report_lines.quarantine_bad_report_rows(feed.report_lines, feed.file_log)
+    return stored(spark, folder, "quarantine", report_lines.quarantine_bad_report_rows(feed.report_lines, feed.file_log))
 
 
 def validate_report_files(spark: SparkSession, folder: str) -> DataFrame:

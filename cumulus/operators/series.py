@@ -51,16 +51,17 @@ def lookback(df: DataFrame, entity: Sequence[str], offsets: dict[int, dict[str,
 
     `offsets` maps n to {source column: output column}; the value comes from the
     (n+1)-th row counting back from the entity's latest row.  `constant` columns
-    hold one value per entity and are carried through.  Everything is one window
-    plus one aggregate per entity; no self-join.
+    hold one value per entity; they join the grouping keys (which changes no
+    group) so the aggregate keeps fixed-width buffers and stays a hash
+    aggregate.  Everything is one window plus one aggregate per entity, and the
+    window's partitioning by entity already satisfies the aggregate.
     """
     ranked = df.withColumn("_rn", rows_from_end(entity, order))
     aggs = [last_non_null(c, order).alias(c) for c in latest]
-    aggs += [F.any_value(c).alias(c) for c in constant]
     for n, cols in offsets.items():
         for src, out in cols.items():
             aggs.append(value_at_row_from_end(src, "_rn", n + 1).alias(out))
-    return ranked.groupBy(*entity).agg(*aggs)
+    return ranked.groupBy(*entity, *constant).agg(*aggs)
 
 
 def first_date_where(cond: Column, order: str = "Date") -> Column:

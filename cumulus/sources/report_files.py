@@ -32,18 +32,25 @@ def distinct_events(file_log: DataFrame) -> DataFrame:
     return file_log.select("source", "file_name", "fetched_at", "action").dropDuplicates()
 
 
+ACTIONS_BY_PRIORITY = {2: "removed", 1: "revised", 0: "added"}
+
+
 def current_events(file_log: DataFrame) -> DataFrame:
     """Each file's current event: greatest fetched_at, ties broken by action priority.
 
-    One aggregate keyed by file; duplicates do not change a maximum, so the log is
-    not deduplicated first and the partial aggregate shrinks it before the shuffle.
+    One aggregate keyed by file.  The instant and the priority are packed into
+    one bigint (microseconds * 4 + priority + 1), so the maximum is a plain
+    hash aggregate with a partial step before the shuffle; duplicates do not
+    change a maximum, so the log is not deduplicated first.
     """
-    latest = F.max(F.struct(F.col("fetched_at"), action_priority(F.col("action")).alias("p"),
-                            F.col("action")))
-    return (
-        file_log.groupBy(*FILE_KEY)
-        .agg(latest.alias("e"))
-        .select(*FILE_KEY, F.col("e.fetched_at").alias("fetched_at"), F.col("e.action").alias("action"))
+    packed = F.unix_micros(F.col("fetched_at")) * 4 + (action_priority(F.col("action")) + 1)
+    best = file_log.groupBy(*FILE_KEY).agg(F.max(packed).alias("e"))
+    priority = F.pmod(F.col("e"), F.lit(4)) - 1
+    action = F.when(priority == 2, "removed").when(priority == 1, "revised").when(priority == 0, "added")
+    return best.select(
+        *FILE_KEY,
+        F.timestamp_micros(F.floor(F.col("e") / 4).cast("bigint")).alias("fetched_at"),
+        action.alias("action"),
     )
 
 
