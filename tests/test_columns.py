@@ -14,6 +14,9 @@ from cumulus.operators.cleaning import combined_key, exclude_ships, recode
 from cumulus.rules import COUNTRY_RECODES, PROVINCE_RECODES
 
 
+# All labels, lines and counts below are made up for the tests.
+
+
 def one_column(spark, values, kind="string"):
     return spark.createDataFrame([(v,) for v in values], f"c {kind}")
 
