@@ -10,7 +10,7 @@ validity among the versions contributing to it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions.ratios import sum0
@@ -58,9 +58,11 @@ def first_vs_final_country_counts(report_lines: DataFrame, file_log: DataFrame,
                                   daily: DataFrame) -> DataFrame:
     """Per (country, date) of the final series: the counts first published next to the final ones."""
     contrib = version_country_contributions(report_lines, file_log, geo)
-    first_seen = contrib.groupBy("Date", "Country_Region").agg(F.min("valid_from").alias("First_seen"))
+    # The window's partitioning by (Date, Country_Region) also serves the aggregate below,
+    # so the contributions shuffle once.
+    key = Window.partitionBy("Date", "Country_Region")
     at_first = (
-        contrib.join(first_seen, ["Date", "Country_Region"])
+        contrib.withColumn("First_seen", F.min("valid_from").over(key))
         .filter((F.col("valid_from") <= F.col("First_seen"))
                 & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("First_seen"))))
         .groupBy("Date", "Country_Region", "First_seen")
