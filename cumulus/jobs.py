@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cumulus.plans import analytics, audits, history, publish
 from cumulus.plans import dashboard as dash
+from cumulus.rules import DEFAULT_CONVENTIONS, Conventions
 from cumulus.session import job_dir
 from cumulus.sources import report_files, report_lines, sinks
 from cumulus.sources.tables import Feed
@@ -34,41 +35,42 @@ def _once(build):
 class Dashboard:
     """The pipeline's intermediate tables over one feed, built lazily and shared by the jobs."""
 
-    def __init__(self, feed: Feed):
+    def __init__(self, feed: Feed, conventions: Conventions = DEFAULT_CONVENTIONS):
         self.feed = feed
+        self.conventions = conventions
         self._plans: dict[str, DataFrame] = {}
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Dashboard":
-        return cls(Feed.load(spark, folder))
+    def load(cls, spark: SparkSession, folder: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> "Dashboard":
+        return cls(Feed.load(spark, folder), conventions)
 
     @_once
     def geo(self) -> DataFrame:
-        return dash.geo_lookup(self.feed.place_lookup, self.feed.continent_lookup)
+        return dash.geo_lookup(self.feed.place_lookup, self.feed.continent_lookup, conventions=self.conventions)
 
     @_once
     def raw(self) -> DataFrame:
-        return dash.ingest_reports(self.feed.report_lines, self.feed.file_log)
+        return dash.ingest_reports(self.feed.report_lines, self.feed.file_log, self.conventions)
 
     @_once
     def cleaned(self) -> DataFrame:
-        return dash.clean_reports(self.raw(), self.geo())
+        return dash.clean_reports(self.raw(), self.geo(), conventions=self.conventions)
 
     @_once
     def daily(self) -> DataFrame:
-        return dash.country_daily(self.cleaned(), self.geo())
+        return dash.country_daily(self.cleaned(), self.geo(), self.conventions)
 
     @_once
     def latest(self) -> DataFrame:
-        return dash.country_latest(self.daily())
+        return dash.country_latest(self.daily(), self.conventions)
 
     @_once
     def totals(self) -> DataFrame:
-        return dash.world_totals(self.daily())
+        return dash.world_totals(self.daily(), self.conventions)
 
     @_once
     def province_daily(self) -> DataFrame:
-        return dash.province_daily(self.cleaned())
+        return dash.province_daily(self.cleaned(), self.conventions)
 
 
 def build_geo_lookup(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,9 +17,11 @@ from cumulus.functions.ratios import sum0
 MEASURES = ("Confirmed", "Deaths", "Active")
 
 
-def grouped_sum0(df: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES) -> DataFrame:
-    """One row per key combination (NULL keys form their own group); sums are 0 when all values are NULL."""
-    return df.groupBy(*keys).agg(*[sum0(m).alias(m) for m in measures])
+def grouped_sum0(df: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES,
+                 zero_when_empty: bool = True) -> DataFrame:
+    """One row per key combination (NULL keys form their own group); sums are 0 when all values are NULL
+    (NULL if zero_when_empty is False)."""
+    return df.groupBy(*keys).agg(*[sum0(m, zero_when_empty).alias(m) for m in measures])
 
 
 def with_deltas(df: DataFrame, entity: Sequence[str], order: str = "Date",

@@ -10,6 +10,9 @@ labels), one for the country roll-up, one window per country (its rows are one
 per report date, so bounded by the calendar), and one aggregate each for the
 latest figures and the world totals.  Lookups join as broadcasts behind a
 row-count check.
+
+Every step takes `conventions` (see `cumulus.rules.Conventions`): how sums over
+only NULL counts, NULL continent codes and zero divisors are treated.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from cumulus.functions.ratios import per_scaled, percent_of, sum0
 from cumulus.operators.cleaning import exclude_ships, recode, recode_labels
 from cumulus.operators.joins import LOOKUP_MAX_ROWS, small_side
 from cumulus.operators.series import grouped_sum0, lookback, with_deltas
-from cumulus.rules import DEFAULT_RULES, CleaningRules
+from cumulus.rules import DEFAULT_CONVENTIONS, DEFAULT_RULES, CleaningRules, Conventions
 from cumulus.sources.report_lines import parse_report_rows
 
 GEO_COLUMNS = ["iso3", "Combined_Key", "Population", "Lat", "Long", "Continent"]
@@ -47,10 +50,12 @@ WEEK_REPORTS = 7
 MONTH_REPORTS = 28
 
 
-def geo_lookup(place_lookup: DataFrame, continent_lookup: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def geo_lookup(place_lookup: DataFrame, continent_lookup: DataFrame, rules: CleaningRules = DEFAULT_RULES,
+               conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """The place dimension: one row per lookup row (and per continent match), key repaired.
 
-    The continent join is on SQL equality, so a NULL iso3 matches nothing; a code
+    The continent join is on SQL equality, so a NULL iso3 matches nothing (with
+    `null_codes_match` it matches a NULL code of the continent list); a code
     listed twice gives two rows, as the lookup holds them.
     """
     places = place_lookup.select(
@@ -60,10 +65,12 @@ def geo_lookup(place_lookup: DataFrame, continent_lookup: DataFrame, rules: Clea
         F.col("lat").cast("double").alias("Lat"),
         F.col("long_").cast("double").alias("Long"),
     )
-    continents = continent_lookup.select("iso3", F.col("continent").alias("Continent")).filter(
-        F.col("iso3").isNotNull()
-    )
-    return places.join(small_side(continents, LOOKUP_MAX_ROWS), "iso3", "left").select(*GEO_COLUMNS)
+    continents = continent_lookup.select("iso3", F.col("continent").alias("Continent"))
+    if not conventions.null_codes_match:
+        continents = continents.filter(F.col("iso3").isNotNull())
+        return places.join(small_side(continents, LOOKUP_MAX_ROWS), "iso3", "left").select(*GEO_COLUMNS)
+    codes = small_side(continents.withColumnRenamed("iso3", "_code"), LOOKUP_MAX_ROWS)
+    return places.join(codes, places["iso3"].eqNullSafe(codes["_code"]), "left").select(*GEO_COLUMNS)
 
 
 def country_rows(geo: DataFrame) -> DataFrame:
@@ -80,13 +87,14 @@ def country_rows(geo: DataFrame) -> DataFrame:
     )
 
 
-def ingest_reports(report_lines: DataFrame, file_log: DataFrame) -> DataFrame:
+def ingest_reports(report_lines: DataFrame, file_log: DataFrame,
+                   conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """Raw reports: per report date and raw (country, province) labels, the counts summed over
     all current report files of that date.  NULL labels are groups of their own."""
-    return ingest_parsed(parse_report_rows(report_lines, file_log))
+    return ingest_parsed(parse_report_rows(report_lines, file_log), conventions)
 
 
-def ingest_parsed(parsed: DataFrame) -> DataFrame:
+def ingest_parsed(parsed: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """The raw report table from parsed report rows (see `ingest_reports`)."""
     renamed = parsed.select(
         F.col("report_date").alias("Date"),
@@ -96,7 +104,8 @@ def ingest_parsed(parsed: DataFrame) -> DataFrame:
         F.col("deaths").alias("Deaths"),
         F.col("active").alias("Active"),
     )
-    return grouped_sum0(renamed, ["Date", "Country_Region", "Province_State"]).select(*RAW_COLUMNS)
+    keys = ["Date", "Country_Region", "Province_State"]
+    return grouped_sum0(renamed, keys, zero_when_empty=conventions.all_null_sum_is_zero).select(*RAW_COLUMNS)
 
 
 def locate(df: DataFrame, geo: DataFrame) -> DataFrame:
@@ -105,7 +114,8 @@ def locate(df: DataFrame, geo: DataFrame) -> DataFrame:
     return df.join(small_side(located, LOOKUP_MAX_ROWS, bounded_by=geo), "Combined_Key", "inner")
 
 
-def clean_reports(raw: DataFrame, geo: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def clean_reports(raw: DataFrame, geo: DataFrame, rules: CleaningRules = DEFAULT_RULES,
+                  conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """Drop ships and events, recode labels, key and locate rows, add incidence and case fatality.
 
     Rows are not re-summed after recoding, so one date and key may appear more than once.
@@ -114,16 +124,17 @@ def clean_reports(raw: DataFrame, geo: DataFrame, rules: CleaningRules = DEFAULT
     return (
         locate(keyed, geo)
         .withColumns({
-            "Incidence_Rate": per_scaled(F.col("Confirmed"), F.col("Population"), 100_000),
-            "Case_Fatality_pc": percent_of(F.col("Deaths"), F.col("Confirmed")),
+            "Incidence_Rate": per_scaled(F.col("Confirmed"), F.col("Population"), 100_000, conventions.zero_divisor),
+            "Case_Fatality_pc": percent_of(F.col("Deaths"), F.col("Confirmed"), conventions.zero_divisor),
         })
         .select(*CLEAN_COLUMNS)
     )
 
 
-def country_daily(cleaned: DataFrame, geo: DataFrame) -> DataFrame:
+def country_daily(cleaned: DataFrame, geo: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """Per country and report date: summed counts, deltas since the previous report, and geography."""
-    summed = grouped_sum0(cleaned.filter(F.col("Country_Region").isNotNull()), ["Date", "Country_Region"])
+    summed = grouped_sum0(cleaned.filter(F.col("Country_Region").isNotNull()), ["Date", "Country_Region"],
+                          zero_when_empty=conventions.all_null_sum_is_zero)
     deltas = with_deltas(summed, ["Country_Region"])
     countries = small_side(country_rows(geo), LOOKUP_MAX_ROWS, bounded_by=geo)
     return (
@@ -132,7 +143,7 @@ def country_daily(cleaned: DataFrame, geo: DataFrame) -> DataFrame:
     )
 
 
-def country_latest(daily: DataFrame) -> DataFrame:
+def country_latest(daily: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """One row per country: latest non-null counts, rates, and change over the last 7 and 28 reports."""
     latest = lookback(
         daily,
@@ -145,8 +156,9 @@ def country_latest(daily: DataFrame) -> DataFrame:
     )
     return (
         latest.withColumns({
-            "Deaths_per_100": per_scaled(F.col("Deaths"), F.col("Confirmed"), 100),
-            "Cases_per_million": per_scaled(F.col("Confirmed"), F.col("Population"), 1_000_000),
+            "Deaths_per_100": per_scaled(F.col("Deaths"), F.col("Confirmed"), 100, conventions.zero_divisor),
+            "Cases_per_million": per_scaled(F.col("Confirmed"), F.col("Population"), 1_000_000,
+                                            conventions.zero_divisor),
             "New_cases_last_week": F.col("Confirmed") - F.col("Confirmed_last_week"),
             "New_deaths_last_week": F.col("Deaths") - F.col("Deaths_last_week"),
             "New_cases_last_month": F.col("Confirmed") - F.col("Confirmed_last_month"),
@@ -156,18 +168,19 @@ def country_latest(daily: DataFrame) -> DataFrame:
     )
 
 
-def world_totals(daily: DataFrame) -> DataFrame:
+def world_totals(daily: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """Worldwide totals per report date; New_cases is the sum of country deltas."""
+    zero = conventions.all_null_sum_is_zero
     return (
         daily.groupBy("Date")
-        .agg(*[sum0(c).alias(c) for c in ("Confirmed", "Deaths", "Active", "New_cases", "New_deaths")],
+        .agg(*[sum0(c, zero).alias(c) for c in ("Confirmed", "Deaths", "Active", "New_cases", "New_deaths")],
              F.count(F.lit(1)).alias("No_countries"))
-        .withColumn("Deaths_per_100", per_scaled(F.col("Deaths"), F.col("Confirmed"), 100))
+        .withColumn("Deaths_per_100", per_scaled(F.col("Deaths"), F.col("Confirmed"), 100, conventions.zero_divisor))
         .select(*TOTAL_COLUMNS)
     )
 
 
-def province_daily(cleaned: DataFrame) -> DataFrame:
+def province_daily(cleaned: DataFrame, conventions: Conventions = DEFAULT_CONVENTIONS) -> DataFrame:
     """Per place key and report date: summed counts and deltas since that place's previous report."""
-    summed = grouped_sum0(cleaned, ["Date", "Combined_Key"])
+    summed = grouped_sum0(cleaned, ["Date", "Combined_Key"], zero_when_empty=conventions.all_null_sum_is_zero)
     return with_deltas(summed, ["Combined_Key"]).select(*PROVINCE_DAILY_COLUMNS)

@@ -54,3 +54,27 @@ class CleaningRules:
 
 
 DEFAULT_RULES = CleaningRules()
+
+
+@dataclass(frozen=True)
+class Conventions:
+    """Choices the feed leaves open, with the dashboard's defaults.
+
+    all_null_sum_is_zero: a sum over only NULL counts is 0 (False keeps NULL, so
+        "not reported" stays apart from "zero").
+    null_codes_match: the continent join treats a NULL iso3 as equal to a NULL
+        code in the continent list (False: SQL equality, the continent is NULL).
+    zero_divisor: "null" makes a rate with a zero divisor NULL; "inf" gives +inf
+        or -inf, and NaN for 0/0, as floating-point division does.
+    """
+
+    all_null_sum_is_zero: bool = True
+    null_codes_match: bool = False
+    zero_divisor: str = "null"
+
+    def __post_init__(self):
+        if self.zero_divisor not in ("null", "inf"):
+            raise ValueError(f"zero_divisor must be 'null' or 'inf', not {self.zero_divisor!r}")
+
+
+DEFAULT_CONVENTIONS = Conventions()
