@@ -24,8 +24,8 @@ inventory AS (
 versions AS (SELECT source, file_name, fetched_at, report_date FROM inventory WHERE is_report)
 """
 
-# Lines of current report files split into unquoted fields; headers bound by name.
-PARSED_ROWS = CURRENT_EVENTS + """,
+# Lines of the file versions in `versions` split into unquoted fields; headers bound by name.
+LINE_PARSE = """
 lines AS (
   SELECT l.source, l.file_name, l.fetched_at, l.line_no, l.line, v.report_date,
          list_transform(regexp_extract_all(',' || l.line, ',("(?:[^"]|"")*"|[^,]*)', 1),
@@ -56,7 +56,7 @@ cells AS (
   FROM lines d JOIN layouts h USING (source, file_name, fetched_at)
   WHERE d.line_no > 1 AND d.line <> ''),
 parsed AS (
-  SELECT source, file_name, line_no::INTEGER AS line_no, report_date,
+  SELECT source, file_name, fetched_at, line_no::INTEGER AS line_no, report_date,
     CASE WHEN c_prov IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', '<NA>', '#N/A', '#NA') THEN NULL ELSE c_prov END AS province_state,
     CASE WHEN c_ctry IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', '<NA>', '#N/A', '#NA') THEN NULL ELSE c_ctry END AS country_region,
     TRY_CAST(CASE WHEN regexp_full_match(c_conf, '[+-]?[0-9]+(\\.0*)?') THEN regexp_extract(c_conf, '^([+-]?[0-9]+)', 1) END AS BIGINT) AS confirmed,
@@ -65,6 +65,28 @@ parsed AS (
   FROM cells)
 """
 
+# Lines of current report files, parsed.
+PARSED_ROWS = CURRENT_EVENTS + "," + LINE_PARSE
+
+# Every added or revised version of a report file (name ending in .csv), each instant once.
+REPORT_VERSIONS = """
+events AS (SELECT DISTINCT source, file_name, fetched_at, action FROM file_log),
+versions AS (
+  SELECT source, file_name, fetched_at, bool_or(action = 'revised') AS is_revision,
+         CASE WHEN regexp_full_match(file_name, '[0-9]{2}-[0-9]{2}-[0-9]{4}\\.csv')
+              THEN try_strptime(substr(file_name, 1, 10), '%m-%d-%Y')::DATE END AS report_date
+  FROM events WHERE action IN ('added', 'revised') AND ends_with(file_name, '.csv')
+  GROUP BY source, file_name, fetched_at)
+"""
+
+# Per parsed version: summed counts (0 when none) and data rows.
+VERSION_TOTALS = REPORT_VERSIONS + "," + LINE_PARSE + """,
+totals AS (
+  SELECT source, file_name, fetched_at, coalesce(sum(confirmed), 0) AS c, coalesce(sum(deaths), 0) AS d,
+         count(*) AS n
+  FROM parsed GROUP BY source, file_name, fetched_at)
+"""
+
 # The place dimension with the key repair and the continent join.
 GEO = """
 geo AS (
@@ -567,6 +589,41 @@ SELECT a.Country_Region, a.Date, a.Confirmed,
 FROM pos a"""
 
 
+FILE_REVISION_CHANGES = "WITH " + VERSION_TOTALS + """,
+chained AS (
+  SELECT source, file_name, fetched_at, is_revision,
+         lag(fetched_at) OVER (PARTITION BY source, file_name ORDER BY fetched_at) AS prev_fetched_at
+  FROM versions)
+SELECT r.source, r.file_name, r.fetched_at, r.prev_fetched_at,
+       CASE WHEN r.prev_fetched_at IS NOT NULL THEN coalesce(b.c, 0) END AS confirmed_before,
+       coalesce(a.c, 0) AS confirmed_after,
+       CASE WHEN r.prev_fetched_at IS NOT NULL THEN coalesce(b.d, 0) END AS deaths_before,
+       coalesce(a.d, 0) AS deaths_after,
+       CASE WHEN r.prev_fetched_at IS NOT NULL THEN coalesce(b.n, 0) END AS rows_before,
+       coalesce(a.n, 0) AS rows_after
+FROM chained r
+LEFT JOIN totals a ON a.source = r.source AND a.file_name = r.file_name AND a.fetched_at = r.fetched_at
+LEFT JOIN totals b ON b.source = r.source AND b.file_name = r.file_name AND b.fetched_at = r.prev_fetched_at
+WHERE r.is_revision"""
+
+WITHDRAWN_REPORT_FILES = "WITH " + VERSION_TOTALS + """,
+ranked_all AS (
+  SELECT *, row_number() OVER (PARTITION BY source, file_name ORDER BY fetched_at DESC,
+    CASE action WHEN 'removed' THEN 2 WHEN 'revised' THEN 1 WHEN 'added' THEN 0 ELSE -1 END DESC) AS rn
+  FROM events),
+removed AS (SELECT source, file_name, fetched_at AS Removed_at FROM ranked_all WHERE rn = 1 AND action = 'removed'),
+last AS (
+  SELECT r.source, r.file_name, r.Removed_at,
+         (SELECT max(e.fetched_at) FROM events e
+          WHERE e.source = r.source AND e.file_name = r.file_name AND e.action IN ('added', 'revised')
+            AND e.fetched_at < r.Removed_at) AS Last_version_at
+  FROM removed r)
+SELECT l.source, l.file_name, ends_with(l.file_name, '.csv') AS is_report, l.Removed_at, l.Last_version_at,
+       coalesce(t.n, 0) AS Data_rows, coalesce(t.c, 0) AS Confirmed_sum, coalesce(t.d, 0) AS Deaths_sum
+FROM last l
+LEFT JOIN totals t ON t.source = l.source AND t.file_name = l.file_name AND t.fetched_at = l.Last_version_at"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""
     return {
@@ -620,4 +677,6 @@ def all_queries() -> dict[str, str]:
         "province_share_of_country": PROVINCE_SHARE_OF_COUNTRY,
         "country_incidence_series": COUNTRY_INCIDENCE_SERIES,
         "doubling_time_series": DOUBLING_TIME_SERIES,
+        "file_revision_changes": FILE_REVISION_CHANGES,
+        "withdrawn_report_files": WITHDRAWN_REPORT_FILES,
     }
