@@ -624,6 +624,18 @@ FROM last l
 LEFT JOIN totals t ON t.source = l.source AND t.file_name = l.file_name AND t.fetched_at = l.Last_version_at"""
 
 
+# The feed as it stood halfway between the first and last logged events: the log and the
+# lines fetched by then, under their own names, feeding the same daily series.
+AS_OF_MIDPOINT = """
+moment AS (SELECT make_timestamp((epoch_us(min(fetched_at)) + epoch_us(max(fetched_at))) // 2) AS t FROM file_log),
+log_as_of AS (SELECT * FROM file_log WHERE fetched_at <= (SELECT t FROM moment)),
+lines_as_of AS (SELECT * FROM report_lines WHERE fetched_at <= (SELECT t FROM moment)),
+"""
+
+AS_OF_COUNTRY_DAILY = "WITH " + AS_OF_MIDPOINT + DAILY.replace(
+    "FROM file_log", "FROM log_as_of").replace("FROM report_lines l", "FROM lines_as_of l") + "SELECT * FROM daily"
+
+
 def all_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""
     return {
@@ -679,4 +691,5 @@ def all_queries() -> dict[str, str]:
         "doubling_time_series": DOUBLING_TIME_SERIES,
         "file_revision_changes": FILE_REVISION_CHANGES,
         "withdrawn_report_files": WITHDRAWN_REPORT_FILES,
+        "as_of_country_daily": AS_OF_COUNTRY_DAILY,
     }
