@@ -147,3 +147,51 @@ def test_no_countries_sums_to_daily_rows(spark):
     folder = data_dir("sf0.01")
     totals = jobs.world_daily_totals(spark, folder)
     assert totals.agg(F.sum("No_countries")).first()[0] == jobs.country_daily_series(spark, folder).count()
+
+
+def brute_waves(days, values, smooth_days=7, threshold=0.1):
+    """Waves of one country's calendar series, by plain loops."""
+    smoothed = []
+    for i in range(len(values)):
+        window = [v for v in values[max(0, i - smooth_days + 1):i + 1] if v is not None]
+        smoothed.append(sum(window) / len(window) if window else None)
+    known = [s for s in smoothed if s is not None]
+    peak = max(known) if known else None
+    inside = [s is not None and s > 0 and s >= threshold * peak for s in smoothed]
+    waves, i = [], 0
+    while i < len(values):
+        if not inside[i]:
+            i += 1
+            continue
+        j = i
+        while j + 1 < len(values) and inside[j + 1]:
+            j += 1
+        top = max(smoothed[i:j + 1])
+        peak_day = next(days[k] for k in range(i, j + 1) if smoothed[k] == top)
+        cases = sum(v for v in values[i:j + 1] if v is not None)
+        waves.append((len(waves) + 1, days[i], peak_day, days[j], top, cases))
+        i = j + 1
+    return waves
+
+
+def test_epidemic_waves_match_brute_force(spark):
+    # Made-up calendar series: two outbreaks, a quiet stretch with nulls and zeros, a negative correction.
+    rng = random.Random(7)
+    start = dt.date(2021, 1, 1)
+    series = {
+        "Aland": [0] * 5 + [rng.randint(50, 400) for _ in range(30)] + [0, None, 0, None] * 5
+                 + [rng.randint(100, 900) for _ in range(25)] + [-40] + [rng.randint(0, 3) for _ in range(20)],
+        "Borduria": [None, None] + [rng.randint(0, 20) for _ in range(60)],
+        "Carpania": [None] * 10,
+    }
+    rows = [(c, start + dt.timedelta(days=i), v) for c, vals in series.items() for i, v in enumerate(vals)]
+    calendar = spark.createDataFrame(rows, "Country_Region string, Date date, New_cases bigint")
+    got = sorted(tuple(r) for r in analytics.epidemic_wave_periods(calendar).collect())
+    want = sorted(
+        (c, *w) for c, vals in series.items()
+        for w in brute_waves([start + dt.timedelta(days=i) for i in range(len(vals))], vals)
+    )
+    assert len(got) == len(want) and len(want) >= 3
+    for g, w in zip(got, want):
+        assert g[:5] == w[:5] and g[6] == w[6]
+        assert g[5] == pytest.approx(w[5])
