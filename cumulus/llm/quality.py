@@ -36,11 +36,13 @@ class QualityLimits:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    # Distances from the language, from 0 to 1, beyond which a document is rejected.
-    max_character_distance: float = 0.25
-    max_word_distance: float = 0.6
-    # Documents with fewer words are not compared with their language.
-    min_compared_words: int = 50
+    # Distances from the language, from 0 to 1, beyond which a document is rejected: of its
+    # characters alone, and the mean of characters and words.
+    max_character_distance: float = 0.3
+    max_mean_distance: float = 0.19
+    # Documents with fewer words are not held against these distances.
+    min_words_characters: int = 50
+    min_words_mean: int = 100
 
 
 def repeated_word_count(words_: Column, window: int = WINDOW_WORDS) -> Column:
@@ -143,17 +145,15 @@ def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> D
     """
     measures = stored(text_measures(docs, limits), "quality")
     references = language_references(measures)
-    far = (
-        (_distance("characters", {k: v[0] for k, v in references.items()}) > limits.max_character_distance)
-        | (_distance("common", {k: v[1] for k, v in references.items()}) > limits.max_word_distance)
+    n, characters, common = F.col("n_words"), F.col("character_distance"), F.col("word_distance")
+    far = ((n >= limits.min_words_characters) & (characters > limits.max_character_distance)) | (
+        (n >= limits.min_words_mean) & ((characters + common) / 2 > limits.max_mean_distance)
     )
-    kept = F.when(F.col("base_failed"), F.lit(False)).when(F.col("n_words") < limits.min_compared_words, F.lit(True))
     return measures.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        kept.otherwise(~far).alias("kept"),
         _distance("characters", {k: v[0] for k, v in references.items()}).alias("character_distance"),
         _distance("common", {k: v[1] for k, v in references.items()}).alias("word_distance"),
-    )
+    ).select("*", (~F.col("base_failed") & ~far).alias("kept"))
 
 
 def drop_low_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
