@@ -24,14 +24,16 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cumulus.llm.columns import let
 from cumulus.llm.storage import stored
 
 LENGTH = 100
 GRAM = 48
 CHUNK = 1 << 18
+PLACE_BITS = np.uint64(20)
 # Strings put in suffix order at a time, and places that one anchor may bring into a task.
 SORTED_STRINGS = 150_000
 MOST_PLACES = 300_000
@@ -62,9 +64,12 @@ def anchors(text: bytes, length: int, gram: int) -> Iterator[tuple[np.ndarray, n
     """Anchors of all strings of `length` bytes: (anchor, first start, number of starts) for each run that shares one."""
     letters = np.frombuffer(text, dtype=np.uint8)
     for at in range(0, len(letters) - length + 1, CHUNK):
-        smallest = _over_runs(_run_hashes(letters[at:at + CHUNK + length - 1], gram), length - gram + 1, np.minimum)
+        hashes = _run_hashes(letters[at:at + CHUNK + length - 1], gram)
+        # The low bits hold the place, so the first of equal hashes is the smallest.
+        placed = hashes >> PLACE_BITS << PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
+        smallest = _over_runs(placed, length - gram + 1, np.minimum) & np.uint64((1 << int(PLACE_BITS)) - 1)
         first = np.concatenate(([0], np.flatnonzero(smallest[1:] != smallest[:-1]) + 1))
-        yield smallest[first].view(np.int64), first + at, np.diff(first, append=len(smallest))
+        yield hashes[smallest[first]].view(np.int64), first + at, np.diff(first, append=len(smallest))
 
 
 def nearest_smaller(values: np.ndarray) -> np.ndarray:
@@ -118,29 +123,21 @@ def _find_anchors(length: int, gram: int):
     return run
 
 
-def _keep_shared(windows: int):
-    """A function for mapInArrow over rows sorted by anchor: those whose anchor occurs more than once.
-
-    One occurrence is the anchor of at most `windows` neighbouring starts, so a
-    longer run has several, as text that repeats itself at once does.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            # The last row waits for the first of the next batch.
-            table = pa.Table.from_batches([batch] if held is None else [held[0], batch]).combine_chunks()
-            anchor = table.column("anchor").to_numpy()
-            same = anchor[1:] == anchor[:-1]
-            shared = np.concatenate((same, [False])) | np.concatenate(([held is not None and held[1]], same))
-            shared |= table.column("n").to_numpy() > windows
-            held = (table.slice(table.num_rows - 1).to_batches()[0], bool(shared[-1]))
-            yield from table.slice(0, table.num_rows - 1).filter(pa.array(shared[:-1])).to_batches()
-        if held is not None and held[1]:
-            yield held[0]
-
-    return run
+def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by anchor, those whose anchor occurs more than once."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        # The last row waits for the first of the next batch.
+        table = pa.Table.from_batches([batch] if held is None else [held[0], batch]).combine_chunks()
+        anchor = table.column("anchor").to_numpy()
+        same = anchor[1:] == anchor[:-1]
+        shared = np.concatenate((same, [False])) | np.concatenate(([held is not None and held[1]], same))
+        held = (table.slice(table.num_rows - 1).to_batches()[0], bool(shared[-1]))
+        yield from table.slice(0, table.num_rows - 1).filter(pa.array(shared[:-1])).to_batches()
+    if held is not None and held[1]:
+        yield held[0]
 
 
 def _cut_places(length: int):
@@ -273,9 +270,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, most
     """Byte spans that repeat earlier text: doc_id and an array of (begin, end), in order and apart from each other."""
     texts = docs.select("doc_id", "text").filter("doc_id is not null")
     anchored = texts.mapInArrow(_find_anchors(length, gram), "anchor bigint, doc_id bigint, first bigint, n int")
-    shared = anchored.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _keep_shared(length - gram + 1), anchored.schema
-    )
+    shared = anchored.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_keep_shared, anchored.schema)
     by_doc = stored(shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "n")).alias("places")), "anchors")
     places = texts.join(by_doc, "doc_id").mapInArrow(_cut_places(length), "anchor bigint, doc_id bigint, first bigint, part binary")
     sorted_places = places.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "first")
@@ -296,19 +291,33 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, most
     return spans.groupBy("doc_id").agg(merged.alias("spans"))
 
 
-def without_repeats(docs: DataFrame, **options) -> DataFrame:
+def _rest_of_character(text: Column, at: Column) -> Column:
+    """How many bytes from `at` on belong to a character that starts before it."""
+    rest = F.regexp_extract(F.hex(F.substring(text, at.cast("int") + 1, F.lit(3))), "^(?:[89AB][0-9A-F])*", 0)
+    return F.length(rest) / 2
+
+
+def without_repeats(docs: DataFrame, whole_characters: bool = False, **options) -> DataFrame:
     """All rows of `docs` with two more columns: `removed`, the spans cut, and `kept`, the remaining bytes.
 
     A null text counts as empty.  Rows without doc_id are not compared and stay
-    whole.  Rows that share a doc_id are taken for one document.  A cut may fall
-    inside a character; `kept` is binary for that reason.
+    whole.  Rows that share a doc_id are taken for one document.  A span may begin
+    or end inside a character.  With `whole_characters`, it keeps the character in
+    which it begins and takes all of the one in which it ends.
     """
-    spans = repeated_spans(docs, **options).select(F.col("doc_id").alias("span_doc"), "spans")
-    joined = docs.join(spans, F.col("doc_id") == F.col("span_doc"), "left")
+    spans = repeated_spans(docs, **options).select(F.col("doc_id").alias("span_doc"), F.col("spans").alias("span_list"))
     text = F.coalesce(F.encode(docs["text"], "UTF-8"), F.lit(b""))
-    removed = F.coalesce("spans", F.array().cast("array<struct<begin:bigint,end:bigint>>"))
-    begins = F.concat(F.array(F.lit(0).cast("bigint")), F.transform(removed, lambda s: s["end"]))
-    ends = F.concat(F.transform(removed, lambda s: s["begin"]), F.array(F.octet_length(text).cast("bigint")))
-    pieces = F.zip_with(begins, ends, lambda a, b: F.substring(text, a.cast("int") + 1, (b - a).cast("int")))
-    kept = F.aggregate(pieces, F.lit(b""), lambda done, piece: F.concat(done, piece))
-    return joined.select(*[docs[c] for c in docs.columns], removed.alias("removed"), F.when(F.size(removed) == 0, text).otherwise(kept).alias("kept"))
+    joined = docs.join(spans, docs["doc_id"] == F.col("span_doc"), "left")
+    removed = F.coalesce(F.col("span_list"), F.array().cast("array<struct<begin:bigint,end:bigint>>"))
+    if whole_characters:
+        moved = lambda at: (at + _rest_of_character(text, at)).cast("bigint")
+        removed = F.transform(removed, lambda s: F.struct(moved(s["begin"]).alias("begin"), moved(s["end"]).alias("end")))
+
+    def rest(spans: Column) -> Column:
+        begins = F.concat(F.array(F.lit(0).cast("bigint")), F.transform(spans, lambda s: s["end"]))
+        ends = F.concat(F.transform(spans, lambda s: s["begin"]), F.array(F.octet_length(text).cast("bigint")))
+        pieces = F.zip_with(begins, ends, lambda a, b: F.substring(text, a.cast("int") + 1, (b - a).cast("int")))
+        return F.aggregate(pieces, F.lit(b""), lambda done, piece: F.concat(done, piece))
+
+    kept = F.when(F.col("span_list").isNull(), text).otherwise(let(removed, rest))
+    return joined.select(*[docs[c] for c in docs.columns], removed.alias("removed"), kept.alias("kept"))

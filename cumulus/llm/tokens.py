@@ -93,3 +93,10 @@ class TokenEncoder:
         if None in ids or (words and (not first or first[-1].isspace())):
             return self._whole([text])[0] + end
         return self._whole([first])[0] + b"".join(ids) + end
+
+
+def vocabulary_size(tokenizer_file: str) -> int:
+    """The number of ids of a tokenizer file."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_file).get_vocab_size()
