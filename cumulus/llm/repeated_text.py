@@ -166,6 +166,12 @@ def _repeated_spans(places: pa.Table, length: int) -> pa.RecordBatch:
     ends = ends - ends[0]
     n = np.maximum(np.diff(ends) - length + 1, 0)
     doc, first = places.column("doc_id").to_numpy(), places.column("first").to_numpy()
+    # A place whose whole text stands at an earlier one repeats throughout and needs no sorting.
+    text = parts.dictionary_encode().indices.to_numpy()
+    earliest = np.unique(text, return_index=True)[1][text]
+    copy = (n > 0) & ((doc != doc[earliest]) | (first != first[earliest]))
+    copied = doc[copy], first[copy], first[copy] + np.diff(ends)[copy]
+    n = np.where(copy, 0, n)
     part = np.repeat(np.arange(len(n)), n)
     offset = np.arange(len(part)) - np.repeat(np.cumsum(n) - n, n)
     starts = ends[:-1][part] + offset
@@ -188,7 +194,8 @@ def _repeated_spans(places: pa.Table, length: int) -> pa.RecordBatch:
     new = np.concatenate(([True], (np.diff(hit) != 1) | (np.diff(part[hit]) != 0))) if len(hit) else np.zeros(0, dtype=bool)
     last = np.concatenate((np.flatnonzero(new)[1:] - 1, [len(hit) - 1])) if len(hit) else np.zeros(0, dtype=np.int64)
     at = (first[part] + offset)[hit]
-    return _span_rows(doc[part[hit[new]]], at[new], at[last] + length)
+    found = doc[part[hit[new]]], at[new], at[last] + length
+    return _span_rows(*map(np.concatenate, zip(copied, found)))
 
 
 SPAN_SCHEMA = "doc_id bigint, begin bigint, end bigint, part binary"
