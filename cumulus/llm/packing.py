@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.llm.tokens import END_ID, TokenEncoder
+from cumulus.llm.tokens import END_ID, shared_encoder
 
 SEQUENCE_TOKENS = 2048
 # Pieces that are packed together; more of them fill sequences no better.
@@ -106,7 +106,7 @@ def token_pieces(
         tokenizer_json = f.read()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TokenEncoder(tokenizer_json)
+        encoder = shared_encoder(tokenizer_json)
         for rows in batches:
             out = []
             for doc_id, text in zip(rows["doc_id"], rows["text"]):

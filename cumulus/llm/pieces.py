@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ WORD = re.compile(rf"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+")
 # What an unknown character costs beside the least likely piece.
 UNKNOWN_PENALTY = 10.0
 # Distinct words remembered per Python worker.
-MEMORY = 300_000
+MEMORY = 800_000
 
 
 def default_model() -> str:
@@ -53,7 +54,13 @@ class PieceCoder:
             ranked = sorted(self.plain, key=lambda i: (-scores[i], i))
             scores = {i: -math.log(rank + 1) for rank, i in enumerate(ranked, 1)}
         self.scores = {pieces.id_to_piece(i): (scores[i], i) for i in self.plain}
-        self._longest = max(map(len, self.scores))
+        # Pieces by their letters from the last to the first; "" holds the score and id of a whole piece.
+        self._endings: dict = {}
+        for piece, found in self.scores.items():
+            node = self._endings
+            for letter in reversed(piece):
+                node = node.setdefault(letter, {})
+            node[""] = found
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._text = {i: pieces.id_to_piece(i).encode() for i in self.plain}
         self._text |= {i: bytes([int(p[3:5], 16)]) for p, i in self.bytes.items()}
@@ -64,7 +71,7 @@ class PieceCoder:
 
     def _search(self, words: list[str]) -> None:
         """Find the best segmentation of each word; `words` are sorted."""
-        pieces, longest, before = self.scores, self._longest, ""
+        endings, before = self._endings, ""
         # For each prefix of the word: its best score, the start of its last piece, and that piece.
         best: list[tuple[float, int, int]] = [(0.0, 0, 0)]
         for word in words:
@@ -72,11 +79,14 @@ class PieceCoder:
             del best[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 top = (best[end - 1][0] + self._unknown_score, end - 1, -1)
-                for start in range(max(0, end - longest), end):
-                    if found := pieces.get(word[start:end]):
-                        score = best[start][0] + found[0]
+                node, start = endings, end
+                while start and (node := node.get(word[start - 1])):
+                    start -= 1
+                    if "" in node:
+                        score, piece = node[""]
+                        score += best[start][0]
                         if score > top[0]:
-                            top = (score, start, found[1])
+                            top = (score, start, piece)
                 best.append(top)
             ids, end = [], len(word)
             while end:
@@ -100,17 +110,15 @@ class PieceCoder:
         return text.replace(SPACE, " ").removeprefix(" ")
 
 
-def _coder(model_file: str):
-    with open(model_file, "rb") as f:
-        model = f.read()
-    made: list[PieceCoder] = []
+@lru_cache(maxsize=1)
+def shared_coder(model: bytes) -> PieceCoder:
+    """The coder of this process, so that tasks after the first find its words remembered."""
+    return PieceCoder(model)
 
-    def get() -> PieceCoder:
-        if not made:
-            made.append(PieceCoder(model))
-        return made[0]
 
-    return get
+def _read(model_file: str) -> bytes:
+    with open(model_file, "rb") as f:
+        return f.read()
 
 
 # Texts that are searched together.
@@ -119,20 +127,20 @@ BATCH_TEXTS = 2_000
 
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """All rows of `docs` with doc_id, text and `pieces`, the ids of the whole text.  A null text has none."""
-    coder = _coder(model_file)
+    model = _read(model_file)
 
     def encode(texts: pd.Series) -> pd.Series:
         parts = [texts.iloc[i:i + BATCH_TEXTS] for i in range(0, len(texts), BATCH_TEXTS)]
-        return pd.Series([ids for part in parts for ids in coder().encode(part.tolist())], dtype=object)
+        return pd.Series([ids for part in parts for ids in shared_coder(model).encode(part.tolist())], dtype=object)
 
     return docs.select("doc_id", "text", F.pandas_udf(encode, "array<int>")("text").alias("pieces"))
 
 
 def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
     """`encoded` with `decoded`, the text of its `pieces`."""
-    coder = _coder(model_file)
+    model = _read(model_file)
 
     def decode(pieces: pd.Series) -> pd.Series:
-        return pieces.map(lambda ids: coder().decode(np.asarray(ids)))
+        return pieces.map(lambda ids: shared_coder(model).decode(np.asarray(ids)))
 
     return encoded.withColumn("decoded", F.pandas_udf(decode, "string")("pieces"))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cumulus.llm.tokens import END_ID, TokenEncoder
+from cumulus.llm.tokens import END_ID, shared_encoder
 
 SCALE_BITS = 20
 LOWEST = 1 << 31
@@ -119,7 +119,7 @@ def _rows(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple]:
 
 def _write_blocks(tokenizer_json: str, end_id: int, block_ids: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(tokenizer_json)
+        encoder = shared_encoder(tokenizer_json)
         table = FrequencyTable.by_rank(encoder.n_ids)
         schema = None
         before, docs, size = 0, [], 0

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha())
 WORD = re.compile(f"[{LETTERS}]+")
 # Distinct words remembered per Python worker.
-MEMORY = 600_000
+MEMORY = 1_500_000
 
 
 def default_tokenizer() -> str:
@@ -95,6 +96,12 @@ class TokenEncoder:
         return self._whole([first])[0] + b"".join(ids) + end
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> TokenEncoder:
+    """The encoder of this process, so that tasks after the first find its words remembered."""
+    return TokenEncoder(tokenizer_json)
+
+
 def vocabulary_size(tokenizer_file: str) -> int:
     """The number of ids of a tokenizer file."""
     from tokenizers import Tokenizer
