@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 # One field after its comma: either a double-quoted text ("" is an escaped
 # quote, commas are literal) or a run of non-commas.  The line is read with a
 # comma put in front, so every field has one; matching fields left to right
-# reads a line in one linear pass and never yields an empty match.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# reads a line in one linear pass and never yields an empty match.  The quoted
+# runs are possessive, so a field of any length takes no stack.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 # Cell texts read as missing, as the pandas CSV reader does by default.
 NULL_TOKENS = (
@@ -50,10 +51,10 @@ def field_count(line: Column) -> Column:
 
 
 # A whole cell equal to one of the null tokens.
-NULL_TOKEN_PATTERN = "^(?:" + "|".join(re.escape(t) for t in NULL_TOKENS) + ")$"
+NULL_TOKEN_PATTERN = "^(?:" + "|".join(re.escape(t) for t in NULL_TOKENS) + r")\z"
 
 # The digits of a count cell, captured only when the whole cell is a count.
-COUNT_DIGITS = r"^([+-]?[0-9]+)(?:\.0*)?$"
+COUNT_DIGITS = r"^([+-]?[0-9]+)(?:\.0*)?\z"
 
 
 def null_if_token(text: Column) -> Column:
@@ -71,7 +72,7 @@ def parse_count(text: Column) -> Column:
 
 
 # A cell that reads as missing (empty or a null token) or as a count.
-READABLE_CELL = "^(?:" + "|".join(re.escape(t) for t in NULL_TOKENS) + r"|[+-]?[0-9]+(?:\.0*)?)?$"
+READABLE_CELL = "^(?:" + "|".join(re.escape(t) for t in NULL_TOKENS) + r"|[+-]?[0-9]+(?:\.0*)?)?\z"
 
 
 def is_bad_count(raw: Column) -> Column:

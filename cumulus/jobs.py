@@ -95,17 +95,17 @@ def clean_daily_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_daily_series(spark: SparkSession, folder: str) -> DataFrame:
     """Computed and written as table country_daily (a new version under the job folder)."""
-    return stored(spark, folder, "country_daily", Dashboard.load(spark, folder).daily())
+    return stored(spark, folder, "country_daily", Dashboard.load(spark, folder).daily()).orderBy("Country_Region", "Date")
 
 
 def country_latest_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Computed and written as table country_latest (a new version under the job folder)."""
-    return stored(spark, folder, "country_latest", Dashboard.load(spark, folder).latest())
+    return stored(spark, folder, "country_latest", Dashboard.load(spark, folder).latest()).orderBy("Country_Region")
 
 
 def world_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Computed and written as table daily_total (a new version under the job folder)."""
-    return stored(spark, folder, "daily_total", Dashboard.load(spark, folder).totals())
+    return stored(spark, folder, "daily_total", Dashboard.load(spark, folder).totals()).orderBy("Date")
 
 
 def province_daily_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Writers for the published tables: Parquet tables and dashboard CSV folders.
 
 Outputs are small next to the input (one row per country and date at most), so
-they are written whole.  Every write goes to a fresh folder, and a small
-Parquet manifest records which folder is current; a run that stops part-way
-leaves the previous complete version in place, and the next run writes a new
-one.  Nothing already written is deleted.
+they are written whole.  Every write goes to a fresh folder.  A table that a job
+builds on later is recorded in a small Parquet manifest, so a run that stops
+part-way leaves the previous version current.  A table for readers is then moved
+to the folder of its own name, and the one it replaces is set aside.  Nothing
+already written is deleted.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
@@ -39,25 +42,50 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back a folder written by `write_csv` with its declared schema."""
+    # An empty field is NULL and a quoted empty one is not, so NULL needs a sign that no cell holds.
     return (
         spark.read.option("header", True).option("quote", '"').option("escape", '"')
-        .option("nullValue", "").option("emptyValue", "").option("dateFormat", "yyyy-MM-dd")
+        .option("nullValue", "\u0000").option("emptyValue", "").option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .schema(schema).csv(path)
     )
 
 
-def publish_version(spark: SparkSession, root: str, name: str, df: DataFrame, fmt: str = "parquet") -> str:
-    """Write `df` as a new version of table `name` under `root` and make it current."""
-    folder = f"{root}/{name}/{fresh_name('v')}"
+def write_version(root: str, name: str, df: DataFrame, fmt: str = "parquet") -> str:
+    """Write `df` to a fresh folder for table `name` under `root`, without making it current."""
+    folder = f"{root}/_versions/{name}/{fresh_name('v')}"
     (write_csv if fmt == "csv" else write_parquet)(df, folder)
-    entry = spark.range(1).select(
-        F.lit(name).alias("table_name"), F.lit(folder).alias("folder"), F.lit(fmt).alias("format"),
-        F.current_timestamp().alias("written_at"),
-    )
-    entry.write.mode("append").parquet(f"{root}/{MANIFEST}")
     return folder
 
 
+def make_current(spark: SparkSession, root: str, name: str, folder: str) -> None:
+    """Record a written folder as the current version of table `name`."""
+    spark.range(1).select(
+        F.lit(name).alias("table_name"), F.lit(folder).alias("folder"), F.current_timestamp().alias("written_at"),
+    ).write.mode("append").parquet(f"{root}/{MANIFEST}")
+
+
+def publish_version(spark: SparkSession, root: str, name: str, df: DataFrame) -> str:
+    """Write `df` as a new version of table `name` under `root` and make it current."""
+    folder = write_version(root, name, df)
+    make_current(spark, root, name, folder)
+    return folder
+
+
+def publish_folder(spark: SparkSession, root: str, name: str, folder: str) -> str:
+    """Move a written folder to `root`/`name`, where any reader finds it; what was there is set aside."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    target = path(f"{root}/{name}")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target):
+        aside = path(f"{root}/_replaced/{name}")
+        fs.mkdirs(aside)
+        fs.rename(target, path(aside, fresh_name("v")))
+    if not fs.rename(path(folder), target):
+        raise OSError(f"can't move {folder} to {root}/{name}")
+    return f"{root}/{name}"
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the latest completed version of table `name`, if any."""
     try:

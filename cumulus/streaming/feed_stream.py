@@ -7,9 +7,10 @@ point into; each micro-batch looks up the lines of its own file versions.
 
 State lives in the job's folder: the stream checkpoint (offsets and commits),
 append-only row tables tagged with the write attempt that produced them, and
-small "current" tables published as new versions through a manifest.  A batch
-that is re-run after a failure writes under a new attempt id and only the
-attempt recorded in the current table is visible, so no event is lost or
+small "current" tables published as new versions through a manifest.  The events
+of a batch count as applied only once everything that follows from them has been
+published.  A batch that stops before that is applied again from the start, under
+a new attempt id, and replaces what the stopped one left, so no event is lost or
 applied twice.  There is no watermark: events of any age are applied.
 """
 
@@ -23,7 +24,7 @@ from cumulus.functions.dates import report_date, utc_hour
 from cumulus.operators.joins import FILE_TABLE_MAX_ROWS, small_side
 from cumulus.plans import audits
 from cumulus.plans import dashboard as dash
-from cumulus.plans.publish import merge_touched_dates
+from cumulus.plans.publish import PUBLISHED, merge_touched_dates
 from cumulus.session import fresh_name
 from cumulus.sources import sinks
 from cumulus.sources.report_files import FILE_KEY, VERSION_KEY, action_priority
@@ -80,8 +81,14 @@ FILES = "files"
 ROWS = "rows"
 
 
-def _apply_file_events(spark: SparkSession, batch: DataFrame, report_lines: DataFrame, out_dir: str) -> DataFrame:
-    """Apply one batch of log events to the staged tables; returns the report dates it touched."""
+def _apply_file_events(
+    spark: SparkSession, batch: DataFrame, report_lines: DataFrame, out_dir: str,
+) -> tuple[DataFrame, str]:
+    """Stage one batch of log events.
+
+    Returns the report dates it touched and the folder of the new files table, which
+    the caller makes current when the batch is done.
+    """
     events = (
         batch.select("source", "file_name", "fetched_at", "action").dropDuplicates()
         .filter(F.col("file_name").endswith(".csv"))
@@ -109,15 +116,18 @@ def _apply_file_events(spark: SparkSession, batch: DataFrame, report_lines: Data
     current = applied.select(*FILE_KEY, "fetched_at", "p", "action", "report_date", "attempt")
     if files is not None:
         current = files.join(applied.select(*FILE_KEY), FILE_KEY, "left_anti").unionByName(current)
-    sinks.publish_version(spark, out_dir, FILES, current)
-    return applied.select(F.col("report_date").alias("Date")).unionByName(
+    touched = applied.select(F.col("report_date").alias("Date")).unionByName(
         applied.select(F.col("d0").alias("Date"))
     ).filter(F.col("Date").isNotNull()).distinct()
+    return touched, sinks.write_version(out_dir, FILES, current)
 
 
-def staged_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The staged report rows: rows of each file's applied version (removed files have none)."""
-    files = _current_or_none(spark, out_dir, FILES)
+def staged_rows(spark: SparkSession, out_dir: str, files_folder: str | None = None) -> DataFrame:
+    """The staged report rows: rows of each file's applied version (removed files have none).
+
+    The versions are those of the files table in `files_folder`, by default the current one.
+    """
+    files = _current_or_none(spark, out_dir, FILES) if files_folder is None else spark.read.parquet(files_folder)
     try:
         rows = spark.read.parquet(f"{out_dir}/{ROWS}")
     except AnalysisException:
@@ -137,7 +147,8 @@ def stream_stage_report_files(spark: SparkSession, folder: str, out_dir: str) ->
     report_lines = read_table(spark, folder, "report_lines")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _apply_file_events(spark, batch, report_lines, out_dir)
+        _, files = _apply_file_events(spark, batch, report_lines, out_dir)
+        sinks.make_current(spark, out_dir, FILES, files)
 
     run_available(table_stream(spark, folder, "file_log").writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
     return staged_rows(spark, out_dir)
@@ -157,8 +168,8 @@ def stream_refresh_dashboard(spark: SparkSession, folder: str, out_dir: str) ->
     geo = dash.geo_lookup(feed.place_lookup, feed.continent_lookup)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = _apply_file_events(spark, batch, feed.report_lines, out_dir)
-        staged = staged_rows(spark, out_dir).join(
+        touched, files = _apply_file_events(spark, batch, feed.report_lines, out_dir)
+        staged = staged_rows(spark, out_dir, files).join(
             small_side(touched.withColumnRenamed("Date", "report_date"), FILE_TABLE_MAX_ROWS), "report_date", "left_semi"
         )
         cleaned = dash.clean_reports(dash.ingest_parsed(staged), geo)
@@ -169,8 +180,13 @@ def stream_refresh_dashboard(spark: SparkSession, folder: str, out_dir: str) ->
         daily = spark.read.parquet(daily_path)
         sinks.publish_version(spark, out_dir, "country_latest", dash.country_latest(daily))
         sinks.publish_version(spark, out_dir, "daily_total", dash.world_totals(daily))
+        sinks.make_current(spark, out_dir, FILES, files)
 
     run_available(table_stream(spark, folder, "file_log").writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
+    for name in PUBLISHED:
+        table = _current_or_none(spark, out_dir, name)
+        if table is not None:
+            sinks.publish_folder(spark, out_dir, name, sinks.write_version(out_dir, name, table))
     totals = _current_or_none(spark, out_dir, "daily_total")
     return totals if totals is not None else dash.world_totals(_empty_daily(spark))
 
@@ -197,7 +213,7 @@ def stream_arrival_monitor(spark: SparkSession, folder: str, out_dir: str) -> Da
         if seen is not None:
             events = events.join(seen, ["source", "file_name", "fetched_at", "action"], "left_anti")
         all_seen = events if seen is None else seen.unionByName(events)
-        seen_path = sinks.publish_version(spark, out_dir, SEEN, all_seen)
+        seen_path = sinks.write_version(out_dir, SEEN, all_seen)
         all_seen = spark.read.parquet(seen_path).withColumn("Hour", utc_hour(F.col("fetched_at")))
         hours = events.select("source", utc_hour(F.col("fetched_at")).alias("Hour")).distinct()
         in_hours = all_seen.join(hours, ["source", "Hour"], "left_semi")
@@ -215,6 +231,7 @@ def stream_arrival_monitor(spark: SparkSession, folder: str, out_dir: str) -> Da
         prior = _current_or_none(spark, out_dir, COUNTS)
         merged = fresh if prior is None else prior.join(hours, ["source", "Hour"], "left_anti").unionByName(fresh)
         sinks.publish_version(spark, out_dir, COUNTS, merged.select("source", "Hour", "Added", "Revised", "Removed", "Lines"))
+        sinks.make_current(spark, out_dir, SEEN, seen_path)
 
     run_available(table_stream(spark, folder, "file_log").writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
     out = _current_or_none(spark, out_dir, COUNTS)

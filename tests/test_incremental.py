@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cumulus import jobs
 from cumulus.plans import publish
+from cumulus.sources import sinks
 from cumulus.sources.tables import FEED_TABLES
 from conftest import data_dir
 
@@ -50,6 +51,34 @@ def test_stream_refresh_equals_rebuild(spark, split_feed):
     assert same_rows(again, totals)
 
 
+class Stopped(Exception):
+    """Stands for a cluster that goes away in the middle of a batch."""
+
+
+@pytest.mark.parametrize("job", [jobs.stream_refresh_dashboard, jobs.stream_arrival_monitor])
+def test_stream_stopped_before_each_publish_step_loses_nothing(spark, sf001, job, monkeypatch):
+    want = job(spark, sf001, tempfile.mkdtemp(prefix="cumulus-clean-"))
+    make_current, out, step = sinks.make_current, tempfile.mkdtemp(prefix="cumulus-stopped-"), 0
+    while True:
+        seen = []
+
+        def stop_at_step(*args):
+            seen.append(args)
+            if len(seen) > step:
+                raise Stopped
+            make_current(*args)
+
+        monkeypatch.setattr(sinks, "make_current", stop_at_step)
+        try:
+            got = job(spark, sf001, out)
+            break
+        except Exception as stopped:
+            assert "Stopped" in str(stopped)
+        step += 1
+    assert step > 1
+    assert same_rows(got, want)
+
+
 def test_stream_stage_equals_parse(spark, split_feed):
     out = tempfile.mkdtemp(prefix="cumulus-stage-")
     staged = jobs.stream_stage_report_files(spark, split_feed, out)
@@ -110,11 +139,10 @@ def test_refresh_twice_same_tables(spark, sf001):
 def test_csv_round_trip_in_order(spark, sf001):
     out = tempfile.mkdtemp(prefix="cumulus-csv-")
     counts = {r.table_name: r.row_count for r in jobs.publish_dashboard_csv(spark, sf001, out).collect()}
-    from cumulus.sources import sinks
     for name, source in (("country_daily", jobs.country_daily_series(spark, sf001)),
                          ("country_latest", jobs.country_latest_summary(spark, sf001)),
                          ("daily_total", jobs.world_daily_totals(spark, sf001))):
-        folder = sinks.current_version(spark, out, name)
+        folder = os.path.join(out, name)
         back = sinks.read_csv(spark, folder, source.schema)
         assert counts[name] == source.count()
         assert same_rows(back, source)
@@ -123,3 +151,17 @@ def test_csv_round_trip_in_order(spark, sf001):
         keys = publish.SORT_KEYS[name]
         ordered = [tuple(r) for r in back.select(*keys).collect()]
         assert ordered == sorted(ordered)
+
+
+def test_csv_keeps_edge_spaces_and_empty_strings(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="cumulus-csv-"), "labels")
+    labels = spark.createDataFrame([(1, " A "), (2, ""), (3, None), (4, 'say "hi", twice')], "n int, label string")
+    sinks.write_csv(labels, path)
+    assert same_rows(sinks.read_csv(spark, path, labels.schema), labels)
+
+
+def test_series_come_in_order(spark, sf001):
+    for name, job in (("country_daily", jobs.country_daily_series), ("country_latest", jobs.country_latest_summary),
+                      ("daily_total", jobs.world_daily_totals)):
+        keys = [tuple(r) for r in job(spark, sf001).select(*publish.SORT_KEYS[name]).collect()]
+        assert keys == sorted(keys)
