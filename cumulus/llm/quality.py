@@ -2,8 +2,8 @@
 
 A document is described by two histograms: characters by class, and words by
 whether they are one of the commonest words of some language.  The references are
-the same histograms summed over all documents of a language that pass the
-repetition rules.  A document whose histograms lie too far from its language's,
+the mean histograms of all documents of a language that pass the repetition
+rules.  A document whose histograms lie too far from its language's,
 by the Jensen-Shannon distance, is rejected.  Documents too short to tell are kept.
 """
 
@@ -114,15 +114,18 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 
 
 def language_references(measures: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
-    """For each language with common words, the shares of its two histograms over all sound documents."""
+    """For each language with common words, the mean shares of both histograms over all sound documents.
+
+    Every document counts the same, so a few very long ones don't set the norm.
+    """
     sizes = {"characters": len(CHARACTER_CLASSES) + 1, "common": sum(map(len, COMMON_WORDS.values())) + 1}
-    sums = [F.sum(F.col(c)[i]).alias(f"{c}{i}") for c, n in sizes.items() for i in range(n)]
+    means = [F.avg(F.col(c)[i]).alias(f"{c}{i}") for c, n in sizes.items() for i in range(n)]
     sound = measures.filter(F.col("lang").isin(list(COMMON_WORDS)) & ~F.col("base_failed"))
-    out = {}
-    for row in sound.groupBy("lang").agg(*sums).collect():  # at most one row for each language in COMMON_WORDS
-        hist = [[row[f"{c}{i}"] for i in range(n)] for c, n in sizes.items()]
-        out[row["lang"]] = tuple([x / max(1, sum(h)) for x in h] for h in hist)
-    return out
+    shares = sound.select("lang", *[_shares(F.col(c)).alias(c) for c in sizes])
+    return {  # at most one row for each language in COMMON_WORDS
+        row["lang"]: tuple([row[f"{c}{i}"] for i in range(n)] for c, n in sizes.items())
+        for row in shares.groupBy("lang").agg(*means).collect()
+    }
 
 
 def _distance(column: str, references: dict[str, list[float]]) -> Column:

@@ -80,7 +80,8 @@ def encode_block(ids: np.ndarray, table: FrequencyTable, lanes: int = LANES) ->
         share = state // freq
         state = (share << scale) + (state - share * freq) + table.below[grid[step]]
         if step % CHECKPOINT_STEPS == 0:
-            states.append(state)
+            # The next step changes `state` in place.
+            states.append(state.copy())
             offsets.append(written)
     return {
         "lanes": lanes,
