@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.columns import let
+from cumulus.llm.hot_keys import join_in_parts
 from cumulus.llm.storage import stored
 
 LENGTH = 100
@@ -269,7 +270,9 @@ def _settle_crowded(places: DataFrame, length: int) -> DataFrame:
     """Repeated strings of crowded anchors, one span each, by the first place of every digest."""
     strings = places.select("doc_id", "begin", "part").mapInArrow(_digests(length), "doc_id bigint, begin bigint, digest binary")
     firsts = strings.groupBy("digest").agg(F.min(F.struct("doc_id", "begin")).alias("first"), F.count(F.lit(1)).alias("n"))
-    later = strings.join(firsts.filter("n > 1"), "digest").filter(F.struct("doc_id", "begin") > F.col("first"))
+    # A very common passage may bring a large part of all strings.
+    shared = stored(firsts.filter("n > 1"), "digests")
+    later = join_in_parts(strings, shared, "digest", F.xxhash64("doc_id", "begin")).filter(F.struct("doc_id", "begin") > F.col("first"))
     return later.select("doc_id", "begin", (F.col("begin") + length).alias("end"))
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.components import connected_components
+from cumulus.llm.hot_keys import join_in_parts
 from cumulus.llm.storage import stored
 
 SHINGLE_WORDS = 3
@@ -179,7 +180,8 @@ def near_duplicate_groups(
     """
     of = F.pandas_udf(lambda texts: texts.map(lambda t: fingerprint(t, shingle_words)).astype("int64"), "bigint")
     prints = stored(docs.select("doc_id", of("text").alias("print")), "prints")
-    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("doc")).filter("doc is not null")
+    all_firsts = prints.groupBy("print").agg(F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("n"))
+    firsts = all_firsts.filter("doc is not null")
     tables = F.array(*[
         F.struct(F.lit(t).alias("table_no"), F.col("print").bitwiseAND(F.lit(_signed(m))).alias("key"))
         for t, m in enumerate(covering_masks(radius))
@@ -194,10 +196,11 @@ def near_duplicate_groups(
     if not crowd.isEmpty():
         links = links.union(_crowd_links(crowd, radius))
     roots = connected_components(links)
-    groups = firsts.join(roots, firsts["doc"] == roots["node"], "left").select(
-        "print", F.coalesce("root", "doc").alias("component_id")
+    groups = all_firsts.join(roots, all_firsts["doc"] == roots["node"], "left").select(
+        "print", F.coalesce("root", "doc").alias("component_id"), "n"
     )
-    return prints.join(groups, "print", "left").select(
+    # Copies of one text may be a large part of all documents.
+    return join_in_parts(prints, stored(groups, "groups"), "print", F.xxhash64("doc_id")).select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
     )
 
