@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from cumulus.plans import analytics, audits, history, publish
 from cumulus.plans import dashboard as dash
-from cumulus.rules import DEFAULT_CONVENTIONS, Conventions
+from cumulus.rules import DEFAULT_CONVENTIONS, DEFAULT_RULES, CleaningRules, Conventions
 from cumulus.session import job_dir
-from cumulus.sources import report_files, report_lines, sinks
+from cumulus.sources import report_files, report_folder, report_lines, sinks
 from cumulus.sources.tables import Feed
 from cumulus.streaming import feed_stream
 
@@ -35,18 +35,20 @@ def _once(build):
 class Dashboard:
     """The pipeline's intermediate tables over one feed, built lazily and shared by the jobs."""
 
-    def __init__(self, feed: Feed, conventions: Conventions = DEFAULT_CONVENTIONS):
+    def __init__(self, feed: Feed, conventions: Conventions = DEFAULT_CONVENTIONS, rules: CleaningRules = DEFAULT_RULES):
         self.feed = feed
         self.conventions = conventions
+        self.rules = rules
         self._plans: dict[str, DataFrame] = {}
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, conventions: Conventions = DEFAULT_CONVENTIONS) -> "Dashboard":
-        return cls(Feed.load(spark, folder), conventions)
+    def load(cls, spark: SparkSession, folder: str, conventions: Conventions = DEFAULT_CONVENTIONS,
+             rules: CleaningRules = DEFAULT_RULES) -> "Dashboard":
+        return cls(Feed.load(spark, folder), conventions, rules)
 
     @_once
     def geo(self) -> DataFrame:
-        return dash.geo_lookup(self.feed.place_lookup, self.feed.continent_lookup, conventions=self.conventions)
+        return dash.geo_lookup(self.feed.place_lookup, self.feed.continent_lookup, self.rules, self.conventions)
 
     @_once
     def raw(self) -> DataFrame:
@@ -54,7 +56,7 @@ class Dashboard:
 
     @_once
     def cleaned(self) -> DataFrame:
-        return dash.clean_reports(self.raw(), self.geo(), conventions=self.conventions)
+        return dash.clean_reports(self.raw(), self.geo(), self.rules, self.conventions)
 
     @_once
     def daily(self) -> DataFrame:
@@ -362,6 +364,21 @@ def publish_dashboard_csv(spark: SparkSession, folder: str, out_dir: str | None
     return publish.publish_dashboard_csv(spark, Feed.load(spark, folder), out)
 
 
+def dashboard_from_report_folders(spark: SparkSession, folders: dict[str, str], place_file: str, continent_file: str,
+                                  out_dir: str, strict: bool = False) -> DataFrame:
+    """Build the three published tables in `out_dir` from CSV files alone; returns country_daily.
+
+    `folders` maps the name of each desk to the folder of its reports.  With
+    `strict`, a report without a needed column or a real date in its name stops
+    the job before any table is written.
+    """
+    feed = report_folder.read_report_folders(spark, folders, place_file, continent_file)
+    if strict:
+        report_folder.refuse_faulty_reports(spark, feed, folders)
+    publish.refresh_dashboard_tables(spark, feed, out_dir)
+    return publish.published_table(spark, out_dir, "country_daily")
+
+
 def upsert_country_daily(spark: SparkSession, folder: str, state_dir: str | None = None, start=None) -> DataFrame:
     """Merge new events into the stored country daily table.
 

@@ -263,15 +263,16 @@ def country_change_over_reports(daily: DataFrame, n: int) -> DataFrame:
 
 def calendar_filled_country_series(daily: DataFrame) -> DataFrame:
     """Per country, every calendar day from first to last report, counts carried forward."""
-    span = daily.groupBy("Country_Region").agg(F.min("Date").alias("a"), F.max("Date").alias("b"))
-    days = span.select("Country_Region", F.explode(F.sequence("a", "b")).alias("Date"))
-    reported = daily.select("Country_Region", "Date", "Confirmed", "Deaths", F.lit(True).alias("Reported"))
-    filled_w = _by_country().rowsBetween(Window.unboundedPreceding, 0)
-    filled = days.join(reported, ["Country_Region", "Date"], "left").select(
-        "Country_Region", "Date",
-        F.coalesce(F.col("Reported"), F.lit(False)).alias("Reported"),
-        F.last("Confirmed", ignorenulls=True).over(filled_w).alias("Confirmed"),
-        F.last("Deaths", ignorenulls=True).over(filled_w).alias("Deaths"),
+    so_far = _by_country().rowsBetween(Window.unboundedPreceding, 0)
+    # Each report stands for the days up to the one before the next report.
+    reports = daily.filter(F.col("Date").isNotNull()).select(
+        "Country_Region", F.col("Date").alias("First_day"),
+        F.coalesce(F.date_sub(F.lead("Date").over(_by_country()), 1), F.col("Date")).alias("Last_day"),
+        F.last("Confirmed", ignorenulls=True).over(so_far).alias("Confirmed"),
+        F.last("Deaths", ignorenulls=True).over(so_far).alias("Deaths"),
+    )
+    filled = reports.withColumn("Date", F.explode(F.sequence("First_day", "Last_day"))).select(
+        "Country_Region", "Date", (F.col("Date") == F.col("First_day")).alias("Reported"), "Confirmed", "Deaths",
     )
     return with_deltas(filled, ["Country_Region"])
 

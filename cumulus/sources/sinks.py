@@ -40,15 +40,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read back a folder written by `write_csv` with its declared schema."""
+def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read CSV as `write_csv` writes it; without a schema, columns are text named by the header."""
     # An empty field is NULL and a quoted empty one is not, so NULL needs a sign that no cell holds.
-    return (
+    reader = (
         spark.read.option("header", True).option("quote", '"').option("escape", '"')
         .option("nullValue", "\u0000").option("emptyValue", "").option("dateFormat", "yyyy-MM-dd")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .schema(schema).csv(path)
     )
+    return (reader if schema is None else reader.schema(schema)).csv(path)
 
 
 def write_version(root: str, name: str, df: DataFrame, fmt: str = "parquet") -> str:
