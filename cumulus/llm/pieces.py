@@ -64,10 +64,14 @@ class PieceCoder:
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._text = {i: pieces.id_to_piece(i).encode() for i in self.plain}
         self._text |= {i: bytes([int(p[3:5], 16)]) for p, i in self.bytes.items()}
-        self._known: dict[str, list[int]] = {}
+        # Words with their ids, as 32-bit integers in a row.
+        self._known: dict[str, bytes] = {}
+        self._packed = [i.to_bytes(4, "little") for i in ids]
 
-    def _spelled(self, letter: str) -> list[int]:
-        return [self.bytes[f"<0x{b:02X}>"] for b in letter.encode("utf-8", "replace")] if self.bytes else [self.unknown]
+    def _spelled(self, letter: str) -> bytes:
+        """The ids of a character without a piece."""
+        ids = [self.bytes[f"<0x{b:02X}>"] for b in letter.encode("utf-8", "replace")] if self.bytes else [self.unknown]
+        return b"".join([self._packed[i] for i in ids])
 
     def _search(self, words: list[str]) -> None:
         """Find the best segmentation of each word; `words` are sorted."""
@@ -91,9 +95,9 @@ class PieceCoder:
             ids, end = [], len(word)
             while end:
                 _, start, piece = best[end]
-                ids += [piece] if piece >= 0 else self._spelled(word[start:end])[::-1]
+                ids.append(self._packed[piece] if piece >= 0 else self._spelled(word[start:end]))
                 end = start
-            self._known[word] = ids[::-1]
+            self._known[word] = b"".join(reversed(ids))
             before = word
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -102,7 +106,7 @@ class PieceCoder:
         if len(self._known) > MEMORY:
             self._known.clear()
         self._search(sorted({w for words in cut for w in words}.difference(self._known)))
-        return [np.array([i for w in words for i in self._known[w]], dtype=np.int32) for words in cut]
+        return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), dtype="<i4") for words in cut]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids."""
