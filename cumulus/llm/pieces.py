@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import os
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,7 +29,7 @@ WORD = re.compile(rf"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+")
 # What an unknown character costs beside the least likely piece.
 UNKNOWN_PENALTY = 10.0
 # Distinct words remembered per Python worker.
-MEMORY = 800_000
+MEMORY = 250_000
 
 
 def default_model() -> str:
@@ -54,13 +54,6 @@ class PieceCoder:
             ranked = sorted(self.plain, key=lambda i: (-scores[i], i))
             scores = {i: -math.log(rank + 1) for rank, i in enumerate(ranked, 1)}
         self.scores = {pieces.id_to_piece(i): (scores[i], i) for i in self.plain}
-        # Pieces by their letters from the last to the first; "" holds the score and id of a whole piece.
-        self._endings: dict = {}
-        for piece, found in self.scores.items():
-            node = self._endings
-            for letter in reversed(piece):
-                node = node.setdefault(letter, {})
-            node[""] = found
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._text = {i: pieces.id_to_piece(i).encode() for i in self.plain}
         self._text |= {i: bytes([int(p[3:5], 16)]) for p, i in self.bytes.items()}
@@ -68,6 +61,17 @@ class PieceCoder:
         self._known: dict[str, bytes] = {}
         self._packed = [i.to_bytes(4, "little") for i in ids]
 
+    @cached_property
+    def _endings(self) -> dict:
+        """Pieces by their letters from the last to the first; "" holds the score and id of a whole piece."""
+        endings: dict = {}
+        for piece, found in self.scores.items():
+            node = endings
+            for letter in reversed(piece):
+                node = node.setdefault(letter, {})
+            node[""] = found
+        return endings
+
     def _spelled(self, letter: str) -> bytes:
         """The ids of a character without a piece."""
         ids = [self.bytes[f"<0x{b:02X}>"] for b in letter.encode("utf-8", "replace")] if self.bytes else [self.unknown]
