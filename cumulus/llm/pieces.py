@@ -16,12 +16,13 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -129,26 +130,43 @@ def _read(model_file: str) -> bytes:
         return f.read()
 
 
-# Texts that are searched together.
-BATCH_TEXTS = 2_000
+# Texts that are coded together, which bounds the ids held at a time.
+BATCH_TEXTS = 500
+
+
+def _with_column(rows: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*rows.columns, values], [*rows.schema.names, name])
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_TEXTS):
+            yield batch.slice(at, BATCH_TEXTS)
 
 
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """All rows of `docs` with doc_id, text and `pieces`, the ids of the whole text.  A null text has none."""
     model = _read(model_file)
 
-    def encode(texts: pd.Series) -> pd.Series:
-        parts = [texts.iloc[i:i + BATCH_TEXTS] for i in range(0, len(texts), BATCH_TEXTS)]
-        return pd.Series([ids for part in parts for ids in shared_coder(model).encode(part.tolist())], dtype=object)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _parts(batches):
+            ids = shared_coder(model).encode(rows.column(1).to_pylist())
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield _with_column(rows, "pieces", pa.ListArray.from_arrays(ends, np.concatenate(ids)))
 
-    return docs.select("doc_id", "text", F.pandas_udf(encode, "array<int>")("text").alias("pieces"))
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, text string, pieces array<int>")
 
 
 def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
-    """`encoded` with `decoded`, the text of its `pieces`."""
-    model = _read(model_file)
-
-    def decode(pieces: pd.Series) -> pd.Series:
-        return pieces.map(lambda ids: shared_coder(model).decode(np.asarray(ids)))
-
-    return encoded.withColumn("decoded", F.pandas_udf(decode, "string")("pieces"))
+    """`encoded` with `decoded`, the text of its `pieces`; null pieces give an empty text."""
+    model, column = _read(model_file), encoded.columns.index("pieces")
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _parts(batches):
+            pieces = rows.column(column)
+            ids = pieces.flatten().to_numpy()
+            ends = np.cumsum([0, *pieces.value_lengths().fill_null(0).to_pylist()]).tolist()
+            texts = [shared_coder(model).decode(ids[a:b]) for a, b in zip(ends, ends[1:])]
+            yield _with_column(rows, "decoded", pa.array(texts, pa.string()))
+
+    return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("decoded", StringType())]))
