@@ -1,23 +1,25 @@
 """Quality rules: repetition, and divergence from how a language is normally written.
 
 A document is described by two histograms: characters by class, and words by
-whether they are one of the commonest words of some language.  The references are
-the mean histograms of all documents of a language that pass the repetition
-rules.  A document whose histograms lie too far from its language's,
-by the Jensen-Shannon distance, is rejected.  Documents too short to tell are kept.
+whether they are one of the commonest words of its language, or of another one.  The
+references are the mean histograms of all documents of a language that pass the
+repetition rules, for every language of the corpus.  A document whose histograms
+lie too far from its language's, by the Jensen-Shannon distance, is rejected.
+Documents too short to tell, or in a language with too few documents, are kept.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.llm.columns import let, total, words
 from cumulus.llm.storage import stored
 
-# Frequent function words of each language.
+# Frequent function words of some languages; those of all others are counted in the corpus.
 COMMON_WORDS = {
     "en": ("the", "of", "and", "to", "in", "is", "that", "for", "it", "with", "was", "by"),
     "fr": ("de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "dans"),
@@ -26,7 +28,9 @@ COMMON_WORDS = {
 }
 SYMBOLS = r"[#*$%&|<>]"
 # Character classes in the order of the histogram; whatever none of them holds comes last.
-CHARACTER_CLASSES = (r"\p{Ll}", r"\p{Lu}", r"\p{N}", r"\s", r"[.,;:!?'\"()-]", SYMBOLS)
+# Scripts without capitals have letters of class Lo, and many of them vowel signs of class M.
+CHARACTER_CLASSES = (r"\p{Ll}", r"\p{Lu}", r"[\p{Lo}\p{M}]", r"\p{N}", r"\s", r"[.,;:!?'\"()-]", SYMBOLS)
+LISTED_WORDS = 12
 WINDOW_WORDS = 8
 
 
@@ -43,6 +47,8 @@ class QualityLimits:
     # Documents with fewer words are not held against these distances.
     min_words_characters: int = 50
     min_words_mean: int = 100
+    # Languages with fewer sound documents have no reference, and words in fewer documents are not common.
+    min_documents: int = 10
 
 
 def repeated_word_count(words_: Column, window: int = WINDOW_WORDS) -> Column:
@@ -76,16 +82,37 @@ def _character_histogram(text: Column) -> Column:
     return let(F.array(*counts), lambda c: F.concat(c, F.array(F.length(text) - total(c, F.lit(0)))))
 
 
-def _word_histogram(words_: Column) -> Column:
-    listed = [w for ws in COMMON_WORDS.values() for w in ws]
-    common = F.filter(words_, lambda w: w.isin(listed))
-    return let(common, lambda c: F.array(
-        *[F.size(c) - F.size(F.array_remove(c, w)) for w in listed], F.size(words_) - F.size(c)
+def common_words(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> dict[str, list[str]]:
+    """The commonest words of each language: those of COMMON_WORDS, else the words that most of its documents use."""
+    other = docs.filter(F.col("lang").isNotNull() & ~F.col("lang").isin(list(COMMON_WORDS)))
+    used = other.select("lang", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+    counts = used.groupBy("lang", "word").agg(F.count("*").alias("n")).filter(F.col("n") >= limits.min_documents)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    out = {lang: list(listed) for lang, listed in COMMON_WORDS.items()}
+    for row in counts.withColumn("place", place).filter(F.col("place") <= LISTED_WORDS).collect():  # a few words a language
+        out.setdefault(row["lang"], []).append(row["word"])
+    return out
+
+
+def _listed_counts(words_: Column, listed: dict[str, list[str]]) -> Column:
+    """How often each word that is common in some language occurs, as a map without zeros."""
+    every = sorted({w for ws in listed.values() for w in ws})
+    return let(F.filter(words_, lambda w: w.isin(every)), lambda c: F.map_from_entries(
+        F.transform(F.array_distinct(c), lambda w: F.struct(w, F.size(c) - F.size(F.array_remove(c, w))))
     ))
 
 
-def text_measures(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """The figures of each document that the rules use, with its two histograms."""
+def _word_histogram(listed: Column) -> Column:
+    """Words that are not common anywhere, words common in other languages only, and each of the `listed` words."""
+    def histogram(own: Column) -> Column:
+        known = total(F.map_values("common"), F.lit(0))
+        return F.concat(F.array(F.col("n_words").cast("int") - known, known - total(own, F.lit(0))), own)
+
+    return let(F.transform(listed, lambda w: F.coalesce(F.try_element_at("common", w), F.lit(0))), histogram)
+
+
+def text_measures(docs: DataFrame, listed: dict[str, list[str]], limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """The figures of each document that the rules use, with its characters by class and its `listed` words."""
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     return (
         docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
@@ -95,7 +122,7 @@ def text_measures(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> D
             F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("bigint").alias("n_symbols"),
             let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
             repeated_word_count(F.col("words")).cast("bigint").alias("n_repeat_words"),
-            _character_histogram(F.col("text")).alias("characters"), _word_histogram(F.col("words")).alias("common"),
+            _character_histogram(F.col("text")).alias("characters"), _listed_counts(F.col("words"), listed).alias("common"),
         )
         .withColumn("base_failed", (F.col("n_words") < limits.min_words)
                     | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")))
@@ -113,49 +140,52 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(total(terms, F.lit(0.0)) / 2, F.lit(0.0)))
 
 
-def language_references(measures: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
-    """For each language with common words, the mean shares of both histograms over all sound documents.
+def language_references(
+    measures: DataFrame, listed: dict[str, list[str]], limits: QualityLimits = QualityLimits()
+) -> DataFrame:
+    """One row per language with its common words and the mean shares of both histograms over all sound documents.
 
     Every document counts the same, so a few very long ones don't set the norm.
     """
-    sizes = {"characters": len(CHARACTER_CLASSES) + 1, "common": sum(map(len, COMMON_WORDS.values())) + 1}
-    means = [F.avg(F.col(c)[i]).alias(f"{c}{i}") for c, n in sizes.items() for i in range(n)]
-    sound = measures.filter(F.col("lang").isin(list(COMMON_WORDS)) & ~F.col("base_failed"))
-    shares = sound.select("lang", *[_shares(F.col(c)).alias(c) for c in sizes])
-    return {  # at most one row for each language in COMMON_WORDS
-        row["lang"]: tuple([row[f"{c}{i}"] for i in range(n)] for c, n in sizes.items())
-        for row in shares.groupBy("lang").agg(*means).collect()
-    }
-
-
-def _distance(column: str, references: dict[str, list[float]]) -> Column:
-    """The distance to the document's language; without a reference for it, to the nearest one."""
-    if not references:
-        return F.lit(0.0)
-    to = {lang: jensen_shannon(_shares(F.col(column)), F.array(*map(F.lit, r))) for lang, r in references.items()}
-    out = F.least(*to.values(), F.lit(1.0))
-    for lang, distance in to.items():
-        out = F.when(F.col("lang") == lang, distance).otherwise(out)
-    return out
+    by_language = F.create_map(*[x for lang, ws in listed.items() for x in (F.lit(lang), F.array(*map(F.lit, ws)))])
+    own = F.coalesce(F.try_element_at(by_language, F.col("lang")), F.array().cast("array<string>"))
+    sizes = {"characters": len(CHARACTER_CLASSES) + 1, "common": LISTED_WORDS + 2}
+    means = lambda c: F.array_compact(F.array(*[F.avg(F.get(c, F.lit(i))) for i in range(sizes[c])])).alias(c)
+    return (
+        measures.filter(F.col("lang").isNotNull() & ~F.col("base_failed")).withColumn("listed", own)
+        .select("lang", "listed", _shares(F.col("characters")).alias("characters"), _shares(_word_histogram(F.col("listed"))).alias("common"))
+        .groupBy("lang").agg(F.first("listed").alias("listed"), means("characters"), means("common"), F.count("*").alias("n"))
+        .filter(F.col("n") >= limits.min_documents).drop("n")
+    )
+
+
+def _distance(histogram: Callable[[Column], Column], column: str) -> Column:
+    """The distance to the document's language, to the nearest one if it is null; 0 without a reference."""
+    candidates = F.filter("references", lambda r: F.col("lang").isNull() | (r["lang"] == F.col("lang")))
+    distances = F.transform(candidates, lambda r: jensen_shannon(_shares(histogram(r)), r[column]))
+    return F.coalesce(F.array_min(distances), F.lit(0.0))
 
 
 def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """One row per document with its figures, base_failed and kept.
 
-    A null text counts as empty and fails.  A document of an unknown or null
-    language is held against the nearest reference.  Columns other than doc_id,
-    text and lang are ignored.
+    A null text counts as empty and fails.  A document of a null language is held
+    against the nearest reference.  Columns other than doc_id, text and lang are ignored.
     """
-    measures = stored(text_measures(docs, limits), "quality")
-    references = language_references(measures)
+    listed = common_words(docs, limits)
+    measures = stored(text_measures(docs, listed, limits), "quality")
+    # A single row that holds a few numbers for each language.
+    references = language_references(measures, listed, limits).agg(
+        F.collect_list(F.struct("lang", "listed", "characters", "common")).alias("references")
+    )
     n, characters, common = F.col("n_words"), F.col("character_distance"), F.col("word_distance")
     far = ((n >= limits.min_words_characters) & (characters > limits.max_character_distance)) | (
         (n >= limits.min_words_mean) & ((characters + common) / 2 > limits.max_mean_distance)
     )
-    return measures.select(
+    return measures.crossJoin(F.broadcast(references)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        _distance("characters", {k: v[0] for k, v in references.items()}).alias("character_distance"),
-        _distance("common", {k: v[1] for k, v in references.items()}).alias("word_distance"),
+        _distance(lambda r: F.col("characters"), "characters").alias("character_distance"),
+        _distance(lambda r: _word_histogram(r["listed"]), "common").alias("word_distance"),
     ).select("*", (~F.col("base_failed") & ~far).alias("kept"))
 
 

@@ -66,3 +66,19 @@ def test_null_language_and_empty_table(spark):
     rows = [(i, prose(random.Random(i))) for i in range(20)]
     assert quality.judge_quality(frame(spark, rows, lang=None)).filter("kept").count() == 20
     assert quality.judge_quality(frame(spark, [])).count() == 0
+
+
+def test_clean_text_of_any_language_stays(spark):
+    """Texts are made up from letters of each script; ten documents are too few to tell."""
+    rng = random.Random(11)
+    letters = {"ko": (0xAC00, 900), "ar": (0x0627, 20), "hi": (0x0915, 36), "ru": (0x0430, 32), "pl": (0x61, 26)}
+    docs, junk = frame(spark, [(i, prose(rng)) for i in range(40)]), []
+    for k, (lang, (first, n)) in enumerate(letters.items()):
+        vocabulary = ["".join(chr(first + rng.randrange(n)) for _ in range(rng.randrange(2, 8))) for _ in range(400)]
+        texts = [" ".join(vocabulary[min(int(rng.paretovariate(0.6)) - 1, 399)] for _ in range(150)) + "." for _ in range(40)]
+        docs = docs.union(frame(spark, [(1_000 * (k + 1) + i, t) for i, t in enumerate(texts)], lang))
+        junk.append((90_000 + k, " ".join("".join(rng.choices("#$%&|<>*0123456789", k=6)) for _ in range(120)), lang))
+        docs = docs.union(frame(spark, [junk[-1][:2]], lang))
+    docs = docs.union(frame(spark, [(80_000, " ".join(chr(0x10D0 + rng.randrange(33)) * 3 + str(i) for i in range(150)))], "ka"))
+    verdicts = {r.doc_id: r.kept for r in quality.judge_quality(docs).collect()}
+    assert {i for i, kept in verdicts.items() if not kept} == {i for i, _, _ in junk}
