@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from cumulus.llm.decision_tree import Node, fit, predict
 
 # Blocks as they occur on common page layouts, typed by hand for training.  section: 1 in an article or main
-# section, -1 in a menu, header, footer, sidebar, notice, advert, form or comment section, 0 elsewhere.
+# section, -2 in a menu, header, footer, aside, form, comment or advert section, -1 where only a class or id such as
+# "sidebar" or "notice" hints at one, 0 elsewhere.
 LABELLED_BLOCKS = """
 main section words links  before_words before_links  after_words after_links
 1  1   8 0.0    0 0.0   60 0.0
@@ -28,21 +29,54 @@ main section words links  before_words before_links  after_words after_links
 1  1   1 0.0   60 0.0   30 0.0
 1  1   2 0.0    9 0.0    0 0.0
 1  1  12 1.0   40 0.0   35 0.0
-1  1   3 1.0   50 0.0    4 1.0
+1  1   3 1.0   50 0.0   40 0.0
 1  1  90 0.2    0 0.0    0 0.0
 1  1   5 0.0   12 0.0   12 1.0
-0 -1   1 1.0    0 0.0    1 1.0
-0 -1   2 1.0    1 1.0    2 1.0
-0 -1   9 0.0    1 1.0   10 0.0
-0 -1  70 0.0   50 0.0   40 0.0
-0 -1  25 0.0   80 0.0    0 0.0
+1  1  30 0.0    3 1.0   25 0.0
+1  1  92 0.0   70 0.0   98 0.0
+1  1  26 0.0   98 0.0    8 0.0
+1  1  40 0.0  110 0.0    2 0.0
+1  1  23 0.0   75 0.0   23 0.0
+1  1 160 0.0   90 0.0   20 0.0
+1  1  25 0.0  150 0.0    1 0.0
+1  1   5 0.0  120 0.0   80 0.0
+1  1   3 0.0    4 0.0    5 0.0
+1  1  10 0.0    6 0.0    9 0.0
+0  1   3 1.0   50 0.0    4 1.0
+0  1   4 1.0    3 1.0    5 1.0
+0  1   8 1.0    7 1.0    9 1.0
+0  1   2 1.0    2 1.0    2 1.0
+0  1   5 1.0    3 0.0    6 1.0
+0 -2   1 1.0    0 0.0    1 1.0
+0 -2   2 1.0    1 1.0    2 1.0
+0 -2   9 0.0    1 1.0   10 0.0
+0 -2  70 0.0   50 0.0   40 0.0
+0 -2  25 0.0   80 0.0    0 0.0
+0 -2  90 0.0   60 0.0   70 0.0
+0 -2  14 0.0   60 0.0   14 0.0
+0 -2  40 0.1   40 0.1   40 0.1
+0 -2   6 0.0    0 0.0   45 0.0
+0 -2  55 0.0    8 0.0   60 0.0
 0 -1   4 0.5   30 0.0    0 0.0
-0 -1  14 0.0   60 0.0   14 0.0
-0 -1  40 0.1   40 0.1   40 0.1
 0 -1   9 0.0    2 1.0   60 0.0
-0 -1   6 0.0    0 0.0   45 0.0
 0 -1  12 0.2    1 1.0   90 0.0
 0 -1   2 0.0    2 1.0   35 0.1
+0 -1  14 0.0   60 0.0   14 0.0
+0 -1  25 0.0    3 1.0    8 0.0
+0 -1  30 0.9   40 0.0   25 0.9
+0 -1  24 0.0   70 0.0    3 0.0
+0 -1  60 0.0    3 0.0    4 1.0
+0 -1  50 0.0    2 1.0    2 1.0
+0 -1  70 0.1    0 0.0    7 0.0
+1 -1  60 0.0   45 0.0   70 0.0
+1 -1  48 0.0    9 0.0   55 0.0
+1 -1  58 0.0   60 0.0    2 0.0
+1 -1  50 0.0   48 0.0    0 0.0
+1 -1  75 0.0   70 0.0    3 0.0
+1 -1  58 0.0    0 0.0   60 0.0
+1 -1  70 0.0    2 0.0   55 0.0
+1 -1  80 0.1   60 0.0    5 0.0
+1 -1  55 0.0    4 1.0   50 0.0
 1  0  55 0.0    7 0.0   48 0.0
 1  0  30 0.1   45 0.0   62 0.0
 1  0   6 0.0    2 1.0   70 0.0
@@ -53,6 +87,10 @@ main section words links  before_words before_links  after_words after_links
 1  0  45 0.3   30 0.0   20 0.0
 1  0  22 0.0    5 0.0   28 0.0
 1  0  16 0.0   12 0.0   13 0.0
+1  0  20 0.0    1 1.0   18 0.0
+1  0  19 0.0   20 0.0    1 1.0
+1  0  60 0.0  120 0.0   70 0.0
+1  0  35 0.0   90 0.0    0 0.0
 0  0   2 1.0    0 0.0    2 1.0
 0  0   1 1.0    3 1.0    8 0.0
 0  0   4 1.0    2 1.0   55 0.0
@@ -74,12 +112,36 @@ ASIDE_NAME = re.compile(
     r"footer|header|masthead|cookies?|consent|notice|newsletter|subscribe|popup|modal|comments?|disqus|replies|"
     r"related|recommended|share|sharing|social|widget|toolbar)(?:$|[\s_-])", re.I,
 )
+# Of these, sections of comments, teasers, adverts and requests, which may hold articles of their own.
+OTHERS_NAME = re.compile(
+    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|comments?|disqus|replies|related|recommended|"
+    r"cookies?|consent|newsletter|subscribe|popup|modal)(?:$|[\s_-])", re.I,
+)
 UNSEEN = {"script", "style", "head", "title", "noscript", "template", "iframe", "svg", "select", "button", "textarea", "object"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
     "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+# Start tags that end an open paragraph.
+BLOCKS = {
+    "address", "article", "aside", "blockquote", "center", "details", "dialog", "dir", "div", "dl", "dd", "dt", "fieldset",
+    "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main",
+    "menu", "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul",
+}
+TABLE_PARTS = {"caption", "thead", "tbody", "tfoot"}
+# Elements whose end tag may be left out: by start tag, those that it ends, and those that it does not look beyond.
+IMPLIED_ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu", "table"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl", "table"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"tr", "table"})),
+    "tr": ({"tr", "caption"}, {"table"}),
+    **dict.fromkeys(TABLE_PARTS, (TABLE_PARTS, {"table"})),
+}
+PARAGRAPH_BOUNDS = (BLOCKS - {"p"}) | TABLE_PARTS | {"td", "th", "button", "object", "template"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+# Kinds of section while a page is read, besides 0 and 1: named by class or id, by tag or role, one that may hold articles
+# of its own, and an article in such a one.
+NAMED, ASIDE_TAG, OTHERS, LIFTED = -1, -2, -3, -4
 
 
 class _Blocks(HTMLParser):
@@ -98,6 +160,14 @@ class _Blocks(HTMLParser):
             self.blocks.append((text, self._linked, sum(map(len, text.split())), self._open[-1][1]))
         self._parts, self._linked = [], 0
 
+    def _end_implied(self, ended: set[str], bounds: set[str]) -> None:
+        for i in range(len(self._open) - 1, 0, -1):
+            if self._open[i][0] in ended:
+                del self._open[i:]
+            elif self._open[i][0] not in bounds:
+                continue
+            break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self._links = 1
@@ -106,6 +176,10 @@ class _Blocks(HTMLParser):
         if tag in INLINE:
             return
         self._end_block()
+        if tag in BLOCKS:
+            self._end_implied({"p"}, PARAGRAPH_BOUNDS)
+        if tag in IMPLIED_ENDS:
+            self._end_implied(*IMPLIED_ENDS[tag])
         if tag in VOID:
             return
         if tag == "body":
@@ -113,11 +187,19 @@ class _Blocks(HTMLParser):
             self._open = self._open[:1]
         names = dict(attrs)
         _, section, unseen = self._open[-1]
-        named = ASIDE_NAME.search(f"{names.get('class') or ''} {names.get('id') or ''}") and tag not in ("html", "body")
+        name = f"{names.get('class') or ''} {names.get('id') or ''}"
+        named = tag not in ("html", "body") and ASIDE_NAME.search(name)
         if tag in MAIN or names.get("role") == "main":
-            section = -1 if section < 0 else 1
-        elif (tag in ASIDE and not (tag in ("header", "figcaption") and section == 1)) or named or names.get("role") in ASIDE_ROLES:
-            section = -1
+            # A class or id around an article says less than the article; one that names comments or teasers
+            # counts unless the page has no other article.
+            if section in (OTHERS, LIFTED) or (section == NAMED and named and OTHERS_NAME.search(name)):
+                section = LIFTED
+            elif section != ASIDE_TAG:
+                section = 1
+        elif (tag in ASIDE and not (tag in ("header", "figcaption") and section in (1, LIFTED))) or names.get("role") in ASIDE_ROLES:
+            section = ASIDE_TAG
+        elif named and section != ASIDE_TAG:
+            section = OTHERS if section in (OTHERS, LIFTED) or OTHERS_NAME.search(name) else NAMED
         self._open.append((tag, section, unseen or tag in UNSEEN))
 
     def handle_endtag(self, tag: str) -> None:
@@ -147,7 +229,9 @@ def page_blocks(html: str | None) -> list[tuple[str, int, int, int]]:
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    return parser.blocks
+    lifted = ASIDE_TAG if any(b[3] == 1 for b in parser.blocks) else 1
+    settled = {OTHERS: ASIDE_TAG, LIFTED: lifted}
+    return [(*b[:3], settled.get(b[3], b[3])) for b in parser.blocks]
 
 
 @cache

@@ -31,3 +31,24 @@ def test_odd_pages(spark):
     assert len(got) == len(rows) and got[1].text == "" == got[2].text and got[1].n_chars == 0
     assert got[6].text == "\n".join([STORY] * 2_000)
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_article_in_a_wrapper_named_like_an_aside():
+    for name in ("content has-sidebar", "header-wrap", "share", "notice", "comments-open"):
+        page = f"<div class='{name}'><article><h1>High water</h1><p>{STORY}</p></article></div><footer>All rights reserved</footer>"
+        assert html_text.main_text(page) == f"High water\n{STORY}", name
+    page = f"<article><p>{STORY}</p></article><div id=comments><article class=comment><p>{MORE}</p></article></div>"
+    assert html_text.main_text(page) == STORY
+    assert html_text.main_text(f"<aside><article><p>{MORE}</p></article></aside><main><p>{STORY}</p></main>") == STORY
+
+
+def test_left_out_end_tags():
+    assert html_text.main_text(f"<article><p class=ad>Buy now<p>{STORY}<p>{MORE}</article>") == f"{STORY}\n{MORE}"
+    assert html_text.main_text(f"<article><ul><li class=promo>Buy now<li>{STORY}<li>{MORE}</ul></article>") == f"{STORY}\n{MORE}"
+
+
+def test_words_and_links_decide_inside_sections():
+    links = "".join(f"<li><a href=/{i}>Other story {i}</a></li>" for i in range(5))
+    assert html_text.main_text(f"<article><p>{STORY}</p><p>{MORE}</p><ul>{links}</ul></article>") == f"{STORY}\n{MORE}"
+    long = f"{STORY} {MORE} {STORY}"
+    assert html_text.main_text(f"<div class=widget><p>{long}</p><p>{long}</p><p>Share this</p></div>") == f"{long}\n{long}"
