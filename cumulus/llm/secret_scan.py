@@ -4,7 +4,9 @@ Candidate strings are long runs of key characters that mix letters and digits.
 window slides over each; its Shannon entropy follows from the number of times
 the entering and the leaving character occur in it, so a step costs the same for
 any window.  A candidate is reported when its most random window exceeds the
-limit for its character class, unless an allow-list pattern covers it.
+limit for its character class, unless it reads as a path of words.  Credentials found
+by pattern, placeholders and UUIDs are cut out first, so what stands next to them is
+still scanned.
 """
 
 from __future__ import annotations
@@ -26,11 +28,13 @@ WINDOW = 20
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 # Bits per character above which a window looks random, by the narrowest class that holds the candidate.
 ENTROPY_LIMITS = ((r"^[0-9a-fA-F]+$", 3.0), (r"^(?:[0-9a-z]+|[0-9A-Z]+)$", 3.6), (r"", 3.8))
-# Long strings that are no secrets: plain UUIDs, paths and hyphenated words, runs of the alphabet, placeholders.
-ALLOWED = (
-    r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^[A-Za-z]*(?:[/_=-]+(?:[A-Za-z]+|[0-9]+))+[/_=-]*$",
-    r"(?i)abcdefgh|01234567|example|placeholder|xxxx",
+# Paths and hyphenated words are no secrets.
+WORDY = r"^[A-Za-z]*(?:[/_=-]+(?:[A-Za-z]+|[0-9]+))+[/_=-]*$"
+# Parts of long strings that are no secrets: UUIDs, the sample key of a cloud provider's manuals, and parts between
+# separators that hold a placeholder or a run of the alphabet.
+HARMLESS = (
+    r"(?<![A-Za-z0-9+])(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9+])|wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY|"
+    r"[A-Za-z0-9+]*(?i:abcdefgh|01234567|example|placeholder|xxxx)[A-Za-z0-9+]*)"
 )
 MASK = "[REDACTED]"
 
@@ -80,12 +84,24 @@ def _looks_random(value: Column) -> Column:
     limit = F.lit(ENTROPY_LIMITS[-1][1])
     for pattern, bits in reversed(ENTROPY_LIMITS[:-1]):
         limit = F.when(value.rlike(pattern), bits).otherwise(limit)
-    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
-    for pattern in ALLOWED:
-        mixed = mixed & ~value.rlike(pattern)
+    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~value.rlike(WORDY)
     return F.when(mixed, window_entropy(value) > limit).otherwise(F.lit(False))
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the characters of sorted spans."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+
+    def step(done: Column, s: Column) -> Column:
+        begin = F.greatest(done["at"], s["start"])
+        clear = F.substring(text, done["at"] + 1, begin - done["at"])
+        blank = F.repeat(F.lit(" "), F.greatest(s["end"] - begin, F.lit(0)))
+        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["text"], clear, blank).alias("text"))
+
+    rest = let(F.aggregate(spans, start, step), lambda e: F.concat(e["text"], F.substring(text, e["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) == 0, text).otherwise(rest)
+
+
 def secret_spans(text: Column) -> Column:
     """All secrets of a text as an array of Span, sorted; positions are in code points, end exclusive.
 
@@ -95,11 +111,14 @@ def secret_spans(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     base = F.concat(*[_spans(text, kind, p) for kind, p in PATTERNS.items()])
 
+    def random(rest: Column) -> Column:
+        return F.filter(
+            _spans(rest, "entropy", CANDIDATE), lambda s: _looks_random(F.substring(rest, s["start"] + 1, s["end"] - s["start"]))
+        )
+
     def with_random(known: Column) -> Column:
-        random = F.filter(_spans(text, "entropy", CANDIDATE), lambda s: ~F.exists(
-            known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])
-        ) & _looks_random(F.substring(text, s["start"] + 1, s["end"] - s["start"])))
-        return F.concat(known, random)
+        cut = F.sort_array(F.concat(known, _spans(text, "entropy", HARMLESS)))
+        return F.concat(known, let(let(cut, lambda c: _blanked(text, c)), random))
 
     return F.sort_array(let(base, with_random))
 
