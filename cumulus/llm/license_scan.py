@@ -4,19 +4,23 @@ Every run of `GRAM_WORDS` words of a document is hashed and joined to the places
 where license texts have the same run.  A match at word p of the document and
 word q of a template lies on diagonal p - q; a copied passage puts all its matches
 on one diagonal, and an inserted or left-out word moves the rest to a neighbouring
-one.  Matches are counted by diagonal, neighbouring diagonals are merged, and a span
-is reported when enough of the template's runs are found in it.
+one.  Matches are counted by diagonal, and neighbouring diagonals are merged.  A short
+notice is reported when enough of its runs are found, a passage of a whole license
+text when its matches are many and dense, however small its share of the license.
 """
 
 from __future__ import annotations
 
 import re
+from importlib.resources import files
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cumulus.llm.storage import stored
+
 # Phrases that name a license wherever their words stand in a row.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -24,7 +28,7 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-# Customary notices and license texts, by label.
+# Customary notices, by label; whole license texts are in the folder `licenses`.
 TEMPLATES = (
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
@@ -47,6 +51,11 @@ GRAM_WORDS = 3
 DRIFT = 3
 # Share of a template's runs that a span must hold.
 MIN_SHARE = 0.6
+# A passage of a license text has at least so many of its runs, and so large a share of the passage's own runs is found.
+MIN_RUNS = 8
+MIN_DENSITY = 0.6
+# Matches further apart, in words, belong to different passages.
+GAP = 10
 
 NOT_WORD = re.compile(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 FIELDS = "n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels array<string>"
@@ -106,27 +115,27 @@ def _grams(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: gram_hashes(license_words(t)))
 
 
+def license_texts() -> list[tuple[str, str]]:
+    """Whole license texts as (label, text); the label is the first part of the file name."""
+    found = [f for f in files("cumulus.llm").joinpath("licenses").iterdir() if f.name.endswith(".txt")]
+    return [(f.name.removesuffix(".txt").split("-")[0], f.read_text("utf-8")) for f in sorted(found, key=lambda f: f.name)]
+
+
 def _template_grams(docs: DataFrame) -> DataFrame:
+    templates = [(False, *t) for t in TEMPLATES] + [(True, *t) for t in license_texts()]
     rows = [
-        (int(h), template, place, label, len(hashes))
-        for template, (label, text) in enumerate(TEMPLATES)
+        (int(h), template, place, label, len(hashes), whole)
+        for template, (whole, label, text) in enumerate(templates)
         for hashes in [gram_hashes(license_words(text))]
         for place, h in enumerate(hashes)
     ]
-    return docs.sparkSession.createDataFrame(rows, "gram bigint, template int, place int, label string, n_grams int")
+    return docs.sparkSession.createDataFrame(rows, "gram bigint, template int, place int, label string, n_grams int, whole boolean")
 
 
-def license_spans(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """Verified spans: doc_id, label, first_word, last_word (starts of its first and last run), score.
-
-    The score is the share of the template's runs that the span holds.
-    """
-    # The templates are a few hundred runs, whatever the size of the corpus.
-    hits = docs.select("doc_id", F.posexplode(F.pandas_udf(_grams, "array<bigint>")("text")).alias("at", "gram")).join(
-        F.broadcast(_template_grams(docs)), "gram"
-    )
+def _notices(hits: DataFrame, min_share: float) -> DataFrame:
+    """Spans that hold at least `min_share` of a notice's runs, which is their score."""
     key = ["doc_id", "template", "label", "n_grams"]
-    diagonals = hits.groupBy(*key, (F.col("at") - F.col("place")).alias("diagonal")).agg(
+    diagonals = hits.groupBy(*key, "diagonal").agg(
         F.min("at").alias("first_word"), F.max("at").alias("last_word"), F.collect_set("place").alias("places")
     )
     by_diagonal = Window.partitionBy("doc_id", "template").orderBy("diagonal")
@@ -138,11 +147,51 @@ def license_spans(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
             F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
         )
     )
-    return spans.withColumn("score", F.col("found") / F.col("n_grams")).filter(F.col("score") >= min_share).select(
-        "doc_id", "label", "first_word", "last_word", "score"
+    return spans.withColumn("score", F.col("found") / F.col("n_grams")).filter(F.col("score") >= min_share)
+
+
+def _passages(hits: DataFrame) -> DataFrame:
+    """Passages of whole license texts; the score is the share of their runs that the license has.
+
+    Licenses share sentences: a passage that lies in a longer one of another license is left out.
+    """
+    key = ["doc_id", "template", "label"]
+    along = Window.partitionBy("doc_id", "template", "diagonal").orderBy("at")
+    parts = (
+        hits.withColumn("new", F.coalesce(F.col("at") - F.lag("at").over(along) > GAP, F.lit(True)).cast("int"))
+        .withColumn("part", F.sum("new").over(along)).groupBy(*key, "diagonal", "part")
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.size(F.collect_set("at")).alias("found"))
+        .filter(F.col("found") > 1)  # single runs are chance matches of common words
+    )
+    across = Window.partitionBy("doc_id", "template").orderBy("first", "diagonal")
+    apart = (F.abs(F.col("diagonal") - F.lag("diagonal").over(across)) > DRIFT) | (F.col("first") - F.lag("last").over(across) > GAP)
+    spans = (
+        parts.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("span", F.sum("new").over(across))
+        .groupBy(*key, "span").agg(F.min("first").alias("first_word"), F.max("last").alias("last_word"), F.sum("found").alias("found"))
+        .withColumn("score", F.least(F.lit(1.0), F.col("found") / (F.col("last_word") - F.col("first_word") + 1)))
+        .filter((F.col("found") >= MIN_RUNS) & (F.col("score") >= MIN_DENSITY))
+    )
+
+    def longer(s: Column, o: Column) -> Column:
+        shared = F.least(s["last_word"], o["last_word"]) - F.greatest(s["first_word"], o["first_word"]) + 1
+        return (o["label"] != s["label"]) & (o["found"] > s["found"]) & (2 * shared > s["last_word"] - s["first_word"] + 1)
+
+    all_spans = F.collect_list(F.struct("label", "first_word", "last_word", "score", "found"))
+    return spans.groupBy("doc_id").agg(all_spans.alias("spans")).select(
+        "doc_id", F.inline(F.filter("spans", lambda s: ~F.exists("spans", lambda o: longer(s, o))))
     )
 
 
+def license_spans(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+    """Verified spans: doc_id, label, first_word, last_word (starts of its first and last run), score."""
+    # The templates are some thousand runs, whatever the size of the corpus.
+    hits = stored(docs.select("doc_id", F.posexplode(F.pandas_udf(_grams, "array<bigint>")("text")).alias("at", "gram")).join(
+        F.broadcast(_template_grams(docs)), "gram"
+    ).drop("gram").withColumn("diagonal", F.col("at") - F.col("place")), "license-runs")
+    columns = ["doc_id", "label", "first_word", "last_word", "score"]
+    return _notices(hits.filter("not whole"), min_share).select(columns).union(_passages(hits.filter("whole")).select(columns))
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """One row per document: its words, places of license phrases, labels and score.
 

@@ -42,5 +42,21 @@ def test_changed_quotes_are_found_and_others_not(spark):
     assert got[2] == ("", 0.0) and got[3] == ("", 0.0)
 
 
+def test_passages_of_whole_licenses(spark):
+    texts = dict(license_scan.license_texts())
+    assert set(texts) == {"apache", "boost", "bsd", "gpl", "isc", "mit", "mpl", "unlicense", "zlib"}
+    whole = {label: i for i, label in enumerate(texts)}
+    later = {label: 100 + i for i, label in enumerate(("apache", "gpl", "bsd", "mpl"))}
+    rows = [(i, f"before it {texts[label]} after it") for label, i in whole.items()]
+    rows += [(i, " ".join(["some words", *texts[label].split()[120:170], "and more"])) for label, i in later.items()]
+    mit = texts["mit"].split()
+    rows += [(200, " ".join([*mit[60:85], "six words that are not there", *mit[85:110]])), (201, "in the case of the terms of use " * 9)]
+    got = {r.doc_id: (r.labels.split(","), r.score) for r in license_scan.scan_licenses(frame(spark, rows)).collect()}
+    for label, i in [*whole.items(), *later.items()]:
+        assert label in got[i][0] and got[i][1] >= 0.6, (label, got[i])
+    assert all(got[whole[x]][0] == [x] for x in ("mit", "boost", "isc", "zlib", "unlicense", "bsd"))
+    assert "mit" in got[200][0] and got[201] == ([""], 0.0)
+
+
 def test_empty_table(spark):
     assert license_scan.scan_licenses(frame(spark, [])).count() == 0
