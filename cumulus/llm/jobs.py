@@ -1,7 +1,7 @@
-"""Ready-to-run jobs over a folder of corpus tables, with one row per document or page.
+"""Ready-to-run jobs over a folder of corpus tables, mostly with one row per document or page.
 
-Each takes a SparkSession and the folder that holds `documents.parquet` or
-`pages.parquet`, works on whole tables and whole texts, and returns a DataFrame.
+Each takes a SparkSession and the folder that holds `documents.parquet`,
+`pages.parquet`, `labels.parquet` or `embeddings.parquet`, works on whole tables and whole texts, and returns a DataFrame.
 Intermediate tables go to the folder named by the session's `spark.checkpoint.dir`.
 """
 
@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.llm import (
-    fingerprints, html_text, license_scan, packing, pieces, quality, repeated_text, secret_scan, simhash, token_files, tokens,
+    centroids, filter_audit, fingerprints, html_text, license_scan, packing, pieces, quality, repeated_text, secret_scan,
+    simhash, token_counts, token_files, tokens,
 )
 from cumulus.llm.storage import fresh_folder
 from cumulus.sources.tables import read_table
@@ -92,3 +93,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.aggregate(sizes, F.lit(0).cast("bigint"), lambda a, n: a + n).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest centroid of every embedding, and how tight the clusters are."""
+    return centroids.cluster_vectors(read_table(spark, folder, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove per language, in every order, and the fair share of each."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return filter_audit.audit_filters(filter_audit.count_failures(docs, labels))
+
+
+def token_counts_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for one sequence."""
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), token_counts.default_tokenizer())
