@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.plans import analytics, audits, history, publish
+from cumulus.plans import analytics, audits, forecast, history, hotspots, publish, rule_impact
 from cumulus.plans import dashboard as dash
 from cumulus.rules import DEFAULT_CONVENTIONS, DEFAULT_RULES, CleaningRules, Conventions
 from cumulus.session import job_dir
@@ -70,6 +70,13 @@ class Dashboard:
     def totals(self) -> DataFrame:
         return dash.world_totals(self.daily(), self.conventions)
 
+    @_once
+    def history(self) -> DataFrame:
+        feed = self.feed
+        return history.country_daily_history(
+            history.version_country_contributions(feed.report_lines, feed.file_log, self.geo(), self.rules)
+        )
+
     @_once
     def province_daily(self) -> DataFrame:
         return dash.province_daily(self.cleaned(), self.conventions)
@@ -337,6 +344,37 @@ def epidemic_wave_periods(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.epidemic_wave_periods(calendar_filled_country_series(spark, folder))
 
 
+def reproduction_number_series(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.reproduction_number_series(calendar_filled_country_series(spark, folder))
+
+
+def forecast_country_cases(spark: SparkSession, folder: str) -> DataFrame:
+    calendar = stored(spark, folder, "calendar_filled_series", calendar_filled_country_series(spark, folder))
+    return forecast.forecast_country_cases(calendar)
+
+
+def regional_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dashboard.load(spark, folder)
+    return hotspots.regional_hotspots(stored(spark, folder, "province_daily", d.province_daily()), d.geo())
+
+
+# --- review of the cleaning rules -------------------------------------------------------------
+
+def suggest_place_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The unlocated keys with the most similar key of the lookup; the keys are first written as table unlocated_keys."""
+    d = Dashboard.load(spark, folder)
+    return audits.suggest_place_matches(
+        stored(spark, folder, "unlocated_keys", audits.unlocated_with_plain_form(d.raw(), d.geo(), d.rules)),
+        stored(spark, folder, "located_keys", audits.located_with_plain_form(d.geo())),
+    )
+
+
+def cleaning_rule_impact(spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """What each of `rules` does to the published figures."""
+    d = Dashboard.load(spark, folder, rules=rules)
+    return rule_impact.cleaning_rule_impact(d.raw(), d.geo(), rules)
+
+
 # --- point-in-time views --------------------------------------------------------------------
 
 def as_of_country_daily(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -346,9 +384,14 @@ def as_of_country_daily(spark: SparkSession, folder: str, as_of=None) -> DataFra
     return history.as_of_country_daily(d.feed.report_lines, d.feed.file_log, d.geo(), moment)
 
 
-def first_vs_final_country_counts(spark: SparkSession, folder: str) -> DataFrame:
+def country_daily_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value the country daily table ever showed, and when; written as table country_daily_history."""
     d = Dashboard.load(spark, folder)
-    return history.first_vs_final_country_counts(d.feed.report_lines, d.feed.file_log, d.geo(), d.daily())
+    return stored(spark, folder, "country_daily_history", d.history())
+
+
+def first_vs_final_country_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return history.first_vs_final_country_counts(Dashboard.load(spark, folder).history())
 
 
 # --- publishing and streaming ---------------------------------------------------------------

@@ -69,3 +69,9 @@ def lookback(df: DataFrame, entity: Sequence[str], offsets: dict[int, dict[str,
 def first_date_where(cond: Column, order: str = "Date") -> Column:
     """Aggregate: the smallest `order` among rows where `cond` holds."""
     return F.min(F.when(cond, F.col(order)))
+
+
+def first_nulls_last(columns: Sequence[str]) -> Column:
+    """Aggregate: the row that comes first by `columns`, each ascending with nulls last, as a struct of them."""
+    keys = [k for c in columns for k in (F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c))]
+    return F.min(F.struct(*keys))

@@ -435,3 +435,34 @@ def epidemic_wave_periods(calendar: DataFrame, smooth_days: int = 7, threshold:
                 "Peak_7d_avg", "Wave_cases")
     )
 
+
+
+# Days from one case to those it infects, by this many days back, weighted by s^2 * exp(-0.6 * s).
+GENERATION_DAYS = 14
+GENERATION_DECAY = 0.6
+
+
+def generation_weights(days: int = GENERATION_DAYS, decay: float = GENERATION_DECAY) -> list[float]:
+    """The share of infections that follow a case after 1, 2, ... days; they sum to 1."""
+    raw = [s * s * math.exp(-decay * s) for s in range(1, days + 1)]
+    return [w / sum(raw) for w in raw]
+
+
+def reproduction_number_series(calendar: DataFrame, days: int = 7) -> DataFrame:
+    """Per country and calendar day: new cases of the last `days` days over those that earlier cases led to expect.
+
+    Missing and negative daily cases count as none.  R is NULL where no earlier case could have infected anyone.
+    All figures come from one window per country, whose rows are its calendar days.
+    """
+    weights = generation_weights()
+    w = _by_country()
+    cases = calendar.select(
+        "Country_Region", "Date", F.greatest(F.coalesce("New_cases", F.lit(0)), F.lit(0)).cast("bigint").alias("cases")
+    )
+    expected = sum((F.lag("cases", s, 0).over(w) * F.lit(x) for s, x in enumerate(weights, 1)), F.lit(0.0))
+    recent = w.rowsBetween(-(days - 1), 0)
+    infecting = F.sum("cases").over(w.rowsBetween(-(days - 1) - len(weights), -1))
+    return cases.withColumn("expected", expected).select(
+        "Country_Region", "Date", F.sum("cases").over(recent).alias("Cases_7d"),
+        F.when(infecting > 0, F.sum("cases").over(recent) / F.sum("expected").over(recent)).alias("R"),
+    )

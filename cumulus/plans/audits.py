@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cumulus.functions.dates import REPORT_NAME, report_date, utc_date, utc_midnight_micros
 from cumulus.functions.ratios import sum0
 from cumulus.operators.cleaning import excluded_rows, exclude_ships, recode, recode_labels
+from cumulus.operators.text_match import nearest_texts, plain_form
 from cumulus.operators.joins import FILE_TABLE_MAX_ROWS, LOOKUP_MAX_ROWS, small_side
 from cumulus.rules import DEFAULT_RULES, CleaningRules
 from cumulus.sources.report_files import (
@@ -271,6 +272,31 @@ def unlocated_report_keys(raw: DataFrame, geo: DataFrame, rules: CleaningRules =
     )
 
 
+def unlocated_with_plain_form(raw: DataFrame, geo: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The unlocated keys with their rows, largest confirmed count and plain form; a NULL key is left out."""
+    return unlocated_report_keys(raw, geo, rules).filter(F.col("Combined_Key").isNotNull()).select(
+        F.col("Combined_Key").alias("text"), plain_form(F.col("Combined_Key")).alias("plain"), "n_rows", "max_confirmed"
+    )
+
+
+def located_with_plain_form(geo: DataFrame) -> DataFrame:
+    """The distinct place keys with a latitude, and their plain form."""
+    keys = geo.filter(F.col("Lat").isNotNull() & F.col("Combined_Key").isNotNull()).select("Combined_Key").distinct()
+    return keys.select(F.col("Combined_Key").alias("key"), plain_form(F.col("Combined_Key")).alias("form"))
+
+
+def suggest_place_matches(unlocated: DataFrame, located: DataFrame) -> DataFrame:
+    """Each unlocated key with the lookup key that needs the fewest edits, to find missing cleaning rules.
+
+    Takes the two tables that `unlocated_with_plain_form` and `located_with_plain_form` return.
+    """
+    matches = nearest_texts(unlocated.select("text", "plain"), located)
+    return unlocated.join(matches, "text", "left").select(
+        F.col("text").alias("Combined_Key"), F.col("key").alias("Suggested_key"), F.col("distance").alias("Distance"),
+        "n_rows", "max_confirmed",
+    )
+
+
 def duplicate_lookup_keys(place_lookup: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Place keys carried by two or more lookup rows."""
     keyed = place_lookup.withColumn("Combined_Key", recode(F.col("combined_key"), rules.lookup_key_fixes))

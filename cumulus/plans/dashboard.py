@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cumulus.functions.ratios import per_scaled, percent_of, sum0
 from cumulus.operators.cleaning import exclude_ships, recode, recode_labels
 from cumulus.operators.joins import LOOKUP_MAX_ROWS, small_side
-from cumulus.operators.series import grouped_sum0, lookback, with_deltas
+from cumulus.operators.series import first_nulls_last, grouped_sum0, lookback, with_deltas
 from cumulus.rules import DEFAULT_CONVENTIONS, DEFAULT_RULES, CleaningRules, Conventions
 from cumulus.sources.report_lines import parse_report_rows
 
@@ -78,10 +78,10 @@ def country_rows(geo: DataFrame) -> DataFrame:
 
     The dimension may repeat a key (a code listed twice in the continent list, or
     a place entered twice); repeated identical rows collapse, and where they
-    differ the smallest (Population, Lat, Long, Continent, iso3) row is taken so
-    that the joined series keeps one row per country and date.
+    differ the first by (Population, Lat, Long, Continent, iso3), nulls last, is
+    taken so that the joined series keeps one row per country and date.
     """
-    best = F.min(F.struct("Population", "Lat", "Long", "Continent", "iso3")).alias("g")
+    best = first_nulls_last(("Population", "Lat", "Long", "Continent", "iso3")).alias("g")
     return geo.filter(F.col("Combined_Key").isNotNull()).groupBy("Combined_Key").agg(best).select(
         "Combined_Key", "g.iso3", "g.Population", "g.Lat", "g.Long", "g.Continent"
     )

@@ -1,11 +1,10 @@
 """Point-in-time views of the country series, rebuilt from the arrival log.
 
 `as_of_country_daily` restricts both inputs to what was fetched by a moment and
-runs the normal pipeline.  `first_vs_final_country_counts` avoids replaying the
-pipeline once per event: a country's total for a date is a sum over the file
-versions current for that date, so each version's contribution is computed once
-and the first moment a (country, date) row exists is the earliest start of
-validity among the versions contributing to it.
+runs the normal pipeline.  `country_daily_history` avoids replaying the pipeline
+once per event: a country's total for a date is a sum over the file versions
+current for that date, so each version's contribution is computed once, and added
+and taken back when the version starts and ends to be current.
 """
 
 from __future__ import annotations
@@ -13,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cumulus.functions.ratios import sum0
 from cumulus.operators.cleaning import exclude_ships, recode_labels
+from cumulus.operators.joins import FILE_TABLE_MAX_ROWS, small_side
+from cumulus.operators.series import MEASURES, grouped_sum0
 from cumulus.plans import dashboard as dash
 from cumulus.rules import DEFAULT_RULES, CleaningRules
 from cumulus.sources.report_files import VERSION_KEY, restrict_log, version_intervals
@@ -45,33 +45,52 @@ def version_country_contributions(report_lines: DataFrame, file_log: DataFrame,
         F.col("province_state").alias("Province_State"),
         F.col("confirmed").alias("Confirmed"),
         F.col("deaths").alias("Deaths"),
+        F.col("active").alias("Active"),
     )
     keyed = recode_labels(exclude_ships(parsed, rules), rules)
     located = dash.locate(keyed, geo).filter(F.col("Country_Region").isNotNull())
-    per_version = located.groupBy(*VERSION_KEY, "Date", "Country_Region").agg(
-        sum0("Confirmed").alias("c"), sum0("Deaths").alias("d")
+    per_version = grouped_sum0(located, [*VERSION_KEY, "Date", "Country_Region"])
+    spans = small_side(versions.select(*VERSION_KEY, "valid_from", "valid_to"), FILE_TABLE_MAX_ROWS)
+    return per_version.join(spans, VERSION_KEY)
+
+
+def country_daily_history(contributions: DataFrame) -> DataFrame:
+    """Every value of the country daily table with the span of time in which it held.
+
+    A version adds its counts when it becomes current and takes them back when it
+    is replaced or removed.  A sweep over these moments, per country and date,
+    gives the state after each; neighbouring equal states are one span.  Valid_to
+    is NULL while a span lasts.
+    """
+    key = ["Country_Region", "Date"]
+    start = F.struct(F.col("valid_from").alias("at"), F.lit(1).cast("bigint").alias("sign"))
+    end = F.struct(F.col("valid_to").alias("at"), F.lit(-1).cast("bigint").alias("sign"))
+    moves = contributions.select(*key, *MEASURES, F.inline(F.array(start, end))).filter("at IS NOT NULL")
+    steps = moves.groupBy(*key, "at").agg(
+        F.sum("sign").alias("versions"), *[F.sum(F.col("sign") * F.col(m)).alias(m) for m in MEASURES]
     )
-    return per_version.join(versions.select(*VERSION_KEY, "valid_from", "valid_to"), VERSION_KEY)
-
-
-def first_vs_final_country_counts(report_lines: DataFrame, file_log: DataFrame, geo: DataFrame,
-                                  daily: DataFrame) -> DataFrame:
-    """Per (country, date) of the final series: the counts first published next to the final ones."""
-    contrib = version_country_contributions(report_lines, file_log, geo)
-    # The window's partitioning by (Date, Country_Region) also serves the aggregate below,
-    # so the contributions shuffle once.
-    key = Window.partitionBy("Date", "Country_Region")
-    at_first = (
-        contrib.withColumn("First_seen", F.min("valid_from").over(key))
-        .filter((F.col("valid_from") <= F.col("First_seen"))
-                & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("First_seen"))))
-        .groupBy("Date", "Country_Region", "First_seen")
-        .agg(F.sum("c").alias("First_confirmed"), F.sum("d").alias("First_deaths"))
+    by_time = Window.partitionBy(*key).orderBy("at")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, 0)
+    states = steps.select(
+        *key, "at", (F.sum("versions").over(so_far) > 0).alias("present"), *[F.sum(m).over(so_far).alias(m) for m in MEASURES]
+    )
+    state = F.struct("present", *MEASURES)
+    changes = states.withColumn("same", state.eqNullSafe(F.lag(state).over(by_time))).filter("NOT same")
+    return changes.withColumn("Valid_to", F.lead("at").over(by_time)).filter("present").select(
+        *key, F.col("at").alias("Valid_from"), "Valid_to", *MEASURES
+    )
+
+
+def first_vs_final_country_counts(history: DataFrame) -> DataFrame:
+    """Per (country, date) that the daily table now holds: the counts first published next to the current ones."""
+    lasting = F.col("Valid_to").isNull()
+    published = history.groupBy("Country_Region", "Date").agg(
+        F.min("Valid_from").alias("First_seen"),
+        *[F.min_by(m, "Valid_from").alias(f"First_{m.lower()}") for m in ("Confirmed", "Deaths")],
+        *[F.max(F.when(lasting, F.col(m))).alias(f"Final_{m.lower()}") for m in ("Confirmed", "Deaths")],
     )
-    final = daily.select("Country_Region", "Date", F.col("Confirmed").alias("Final_confirmed"),
-                         F.col("Deaths").alias("Final_deaths"))
-    return final.join(at_first, ["Country_Region", "Date"], "left").select(
-        "Country_Region", "Date", "First_seen", "First_confirmed", "First_deaths", "Final_confirmed", "Final_deaths",
+    return published.filter(F.col("Final_confirmed").isNotNull()).select(
+        "*",
         (F.col("Final_confirmed") - F.col("First_confirmed")).alias("Confirmed_change"),
         (F.col("Final_deaths") - F.col("First_deaths")).alias("Deaths_change"),
     )

@@ -141,8 +141,8 @@ summed AS (
   FROM cleaned WHERE Country_Region IS NOT NULL GROUP BY Date, Country_Region),
 country_geo AS (
   SELECT Combined_Key, iso3, Population, Lat, Long, Continent FROM (
-    SELECT *, row_number() OVER (PARTITION BY Combined_Key ORDER BY Population NULLS FIRST, Lat NULLS FIRST,
-                                 Long NULLS FIRST, Continent NULLS FIRST, iso3 NULLS FIRST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY Combined_Key ORDER BY Population NULLS LAST, Lat NULLS LAST,
+                                 Long NULLS LAST, Continent NULLS LAST, iso3 NULLS LAST) AS rn
     FROM geo WHERE Combined_Key IS NOT NULL) WHERE rn = 1),
 daily AS (
   SELECT s.Date, s.Country_Region, s.Confirmed, s.Deaths, s.Active,
