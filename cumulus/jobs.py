@@ -1,8 +1,10 @@
 """Ready-to-run jobs: each takes a SparkSession and the folder holding the feed tables.
 
 Every job reads the four feed tables (report_lines, file_log, place_lookup,
-continent_lookup) from `folder` as Parquet and returns a lazy DataFrame; nothing
-runs until the caller writes or collects it.
+continent_lookup) from `folder` as Parquet and returns a DataFrame.  The report lines are
+parsed once: the first job stores the parsed rows under the session's shared folder,
+and later ones parse only what has arrived since.  Jobs that say so write tables of
+their own there as well.
 """
 
 from __future__ import annotations
@@ -13,9 +15,9 @@ from pyspark.sql import functions as F
 from cumulus.plans import analytics, audits, forecast, history, hotspots, publish, rule_impact
 from cumulus.plans import dashboard as dash
 from cumulus.rules import DEFAULT_CONVENTIONS, DEFAULT_RULES, CleaningRules, Conventions
-from cumulus.session import job_dir
-from cumulus.sources import report_files, report_folder, report_lines, sinks
-from cumulus.sources.tables import Feed
+from cumulus.session import has_shared_dir, job_dir
+from cumulus.sources import parsed_store, report_files, report_folder, report_lines, sinks
+from cumulus.sources.tables import Feed, table_path
 from cumulus.streaming import feed_stream
 
 
@@ -35,8 +37,10 @@ def _once(build):
 class Dashboard:
     """The pipeline's intermediate tables over one feed, built lazily and shared by the jobs."""
 
-    def __init__(self, feed: Feed, conventions: Conventions = DEFAULT_CONVENTIONS, rules: CleaningRules = DEFAULT_RULES):
+    def __init__(self, feed: Feed, conventions: Conventions = DEFAULT_CONVENTIONS, rules: CleaningRules = DEFAULT_RULES,
+                 folder: str | None = None):
         self.feed = feed
+        self.folder = folder
         self.conventions = conventions
         self.rules = rules
         self._plans: dict[str, DataFrame] = {}
@@ -44,7 +48,22 @@ class Dashboard:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, conventions: Conventions = DEFAULT_CONVENTIONS,
              rules: CleaningRules = DEFAULT_RULES) -> "Dashboard":
-        return cls(Feed.load(spark, folder), conventions, rules)
+        return cls(Feed.load(spark, folder), conventions, rules, folder)
+
+    @_once
+    def parsed(self) -> DataFrame:
+        """The typed report rows: the stored table, brought up to date first.
+
+        A feed without a folder, or a session without a shared one, has no place for the table, so its lines
+        are parsed on the spot.
+        """
+        feed, spark = self.feed, self.feed.report_lines.sparkSession
+        if self.folder is None or not has_shared_dir(spark):
+            return report_lines.parse_report_rows(feed.report_lines, feed.file_log)
+        return parsed_store.refresh_parsed_reports(
+            spark, feed.report_lines, feed.file_log, job_dir(spark, "parsed_reports", self.folder),
+            table_path(self.folder, "report_lines"),
+        )
 
     @_once
     def geo(self) -> DataFrame:
@@ -52,7 +71,7 @@ class Dashboard:
 
     @_once
     def raw(self) -> DataFrame:
-        return dash.ingest_reports(self.feed.report_lines, self.feed.file_log, self.conventions)
+        return dash.ingest_parsed(self.parsed(), self.conventions)
 
     @_once
     def cleaned(self) -> DataFrame:
@@ -128,8 +147,13 @@ def report_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_report_rows(spark: SparkSession, folder: str) -> DataFrame:
-    feed = Feed.load(spark, folder)
-    return report_lines.parse_report_rows(feed.report_lines, feed.file_log)
+    return Dashboard.load(spark, folder).parsed()
+
+
+def store_parsed_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the stored table of parsed reports up to date; returns its report dates."""
+    d = Dashboard.load(spark, folder)
+    return parsed_store.stored_dates(d.parsed(), d.feed.file_log)
 
 
 def quarantine_bad_report_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -399,12 +423,12 @@ def first_vs_final_country_counts(spark: SparkSession, folder: str) -> DataFrame
 def refresh_dashboard_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the three published tables; by default under the session's shared checkpoint folder."""
     out = out_dir or job_dir(spark, "dashboard_tables", folder)
-    return publish.refresh_dashboard_tables(spark, Feed.load(spark, folder), out)
+    return publish.refresh_dashboard_tables(spark, Dashboard.load(spark, folder).daily(), out)
 
 
 def publish_dashboard_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or job_dir(spark, "dashboard_csv", folder)
-    return publish.publish_dashboard_csv(spark, Feed.load(spark, folder), out)
+    return publish.publish_dashboard_csv(spark, Dashboard.load(spark, folder).daily(), out)
 
 
 def dashboard_from_report_folders(spark: SparkSession, folders: dict[str, str], place_file: str, continent_file: str,
@@ -418,7 +442,7 @@ def dashboard_from_report_folders(spark: SparkSession, folders: dict[str, str],
     feed = report_folder.read_report_folders(spark, folders, place_file, continent_file)
     if strict:
         report_folder.refuse_faulty_reports(spark, feed, folders)
-    publish.refresh_dashboard_tables(spark, feed, out_dir)
+    publish.refresh_dashboard_tables(spark, Dashboard(feed).daily(), out_dir)
     return publish.published_table(spark, out_dir, "country_daily")
 
 

@@ -23,6 +23,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    """Whether the session names a shared checkpoint folder."""
+    return bool(spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir())
+
+
 def job_dir(spark: SparkSession, job: str, source_folder: str) -> str:
     """A stable folder for one job over one input folder (same input, same folder)."""
     digest = hashlib.sha1(source_folder.rstrip("/").encode()).hexdigest()[:16]

@@ -51,10 +51,13 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return (reader if schema is None else reader.schema(schema)).csv(path)
 
 
-def write_version(root: str, name: str, df: DataFrame, fmt: str = "parquet") -> str:
+def write_version(root: str, name: str, df: DataFrame, fmt: str = "parquet", partition_by: str | None = None) -> str:
     """Write `df` to a fresh folder for table `name` under `root`, without making it current."""
     folder = f"{root}/_versions/{name}/{fresh_name('v')}"
-    (write_csv if fmt == "csv" else write_parquet)(df, folder)
+    if partition_by is not None:
+        df.write.mode("errorifexists").partitionBy(partition_by).parquet(folder)
+    else:
+        (write_csv if fmt == "csv" else write_parquet)(df, folder)
     return folder
 
 
@@ -72,8 +75,8 @@ def publish_version(spark: SparkSession, root: str, name: str, df: DataFrame) ->
     return folder
 
 
-def publish_folder(spark: SparkSession, root: str, name: str, folder: str) -> str:
-    """Move a written folder to `root`/`name`, where any reader finds it; what was there is set aside."""
+def _move_in(spark: SparkSession, root: str, name: str, folder: str | None) -> None:
+    """Put a written folder at `root`/`name`, and what was there aside; without a folder, the place stays empty."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     target = path(f"{root}/{name}")
     fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -81,11 +84,26 @@ def publish_folder(spark: SparkSession, root: str, name: str, folder: str) -> st
         aside = path(f"{root}/_replaced/{name}")
         fs.mkdirs(aside)
         fs.rename(target, path(aside, fresh_name("v")))
-    if not fs.rename(path(folder), target):
+    if folder is not None and fs.exists(path(folder)) and not fs.rename(path(folder), target):
         raise OSError(f"can't move {folder} to {root}/{name}")
+
+
+def publish_folder(spark: SparkSession, root: str, name: str, folder: str) -> str:
+    """Move a written folder to `root`/`name`, where any reader finds it; what was there is set aside."""
+    _move_in(spark, root, name, folder)
     return f"{root}/{name}"
 
 
+def replace_partitions(spark: SparkSession, root: str, name: str, folder: str, partitions: list[tuple[str, object]]) -> None:
+    """Replace single partitions, given as (column, value), of a table by those written to `folder`.
+
+    A partition that `folder` lacks is taken out of the table.
+    """
+    for column, value in partitions:
+        part = f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+        _move_in(spark, root, f"{name}/{part}", f"{folder}/{part}")
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the latest completed version of table `name`, if any."""
     try:

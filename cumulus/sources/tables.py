@@ -9,9 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 FEED_TABLES = ("report_lines", "file_log", "place_lookup", "continent_lookup")
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where the Parquet table `name` lies inside `folder`."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table named `name` inside `folder`."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 @dataclass(frozen=True)

@@ -46,7 +46,7 @@ def test_tables_from_both_layouts(spark, folder):
 
 def test_lookups_with_missing_value_tokens_and_floating_counts(spark, folder):
     with open(f"{folder}/places.csv", "w", encoding="utf-8") as f:
-        f.write("uid,iso3,combined_key,population,lat,long_\n1.0,NA,Aland,1000.0,1.5,NA\n2,BBB,Bland,N/A,3.0,4\n3,BBB,Bland,7E1,3,4\n")
+        f.write("uid,iso3,combined_key,population,lat,long_\n1.0,NA,Aland,1000.0,1.5,NA\n2,BBB,Bland,N/A,3.0,4\n3,BBB,Bland,7E1,3,4\n4,BBB,\"North, Bland\",,3,4\n")
     latest = {r.Country_Region: r for r in build(spark, folder).collect()}
     assert (latest["Aland"].iso3, latest["Aland"].Population, latest["Aland"].Long, latest["Aland"].Continent) == (None, 1000, None, None)
     # Of two rows for one country, the one with a population is taken.
