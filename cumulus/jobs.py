@@ -62,7 +62,7 @@ class Dashboard:
             return report_lines.parse_report_rows(feed.report_lines, feed.file_log)
         return parsed_store.refresh_parsed_reports(
             spark, feed.report_lines, feed.file_log, job_dir(spark, "parsed_reports", self.folder),
-            table_path(self.folder, "report_lines"),
+            {name: table_path(self.folder, name) for name in (parsed_store.LINES, parsed_store.LOG)},
         )
 
     @_once

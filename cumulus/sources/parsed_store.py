@@ -13,80 +13,97 @@ date, and it is built anew.  One run at a time may write to a table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.functions.dates import is_report_file, report_date
 from cumulus.operators.joins import FILE_TABLE_MAX_ROWS, small_side
+from cumulus.session import fresh_name
 from cumulus.sources import sinks
 from cumulus.sources.report_files import current_report_versions, distinct_events
 from cumulus.sources.report_lines import PARSED_COLUMNS, parse_versions
 
 TABLE = "parsed_reports"
-EVENTS = "seen_events"
-FILES = "seen_line_files"
+SEEN = "seen_inputs"
+LINES, LOG = "report_lines", "file_log"
 SCHEMA = (
     "source string, file_name string, line_no int, province_state string, country_region string, "
     "confirmed bigint, deaths bigint, active bigint, report_date date"
 )
 
 
+# Listing the folders of a table takes longer than reading a small one, so each state of a table is listed once.
+_listed: dict[tuple[str, str], DataFrame] = {}
+
+
 def read_parsed_reports(spark: SparkSession, root: str) -> DataFrame:
     """The stored table as it is now."""
-    return spark.read.schema(SCHEMA).parquet(f"{root}/{TABLE}").select(*PARSED_COLUMNS)
+    state = (spark.sparkContext.applicationId, sinks.current_version(spark, root, SEEN) or "")
+    if state not in _listed:
+        _listed[state] = spark.read.schema(SCHEMA).parquet(f"{root}/{TABLE}").select(*PARSED_COLUMNS)
+    return _listed[state]
 
 
-def _dates_of_new_lines(report_lines: DataFrame, files: DataFrame, seen: DataFrame) -> DataFrame | None:
-    """Report dates named in line files that arrived since `seen`; None if a file seen before has changed or gone."""
+def _input_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The files of each table in `paths`, with their size and time; none is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reduce(DataFrame.unionByName, [
+        listing.load(path).select(F.lit(table).alias("table"), "path", "length", "modificationTime") for table, path in paths.items()
+    ])
+
+
+def _what_changed(files: DataFrame, seen: DataFrame) -> tuple[bool, bool, object]:
+    """Whether any input file is new or gone, whether lines read before have changed or gone, and since when there are new lines."""
     both = files.withColumn("now", F.lit(True)).join(seen.withColumn("before", F.lit(True)), files.columns, "full")
-    new = both.filter("before IS NULL").select("path", "modificationTime")
-    gone = both.filter("now IS NULL").select("path")
-    if not gone.isEmpty():
-        return None
-    since = new.select(F.min("modificationTime")).first()[0]
-    # Files are passed over by their time, without opening them.
-    lines = report_lines.filter(F.lit(False)) if since is None else report_lines.filter(
-        F.col("_metadata.file_modification_time") >= F.lit(since)
-    )
-    return lines.select("file_name").distinct()
+    lines = F.col("table") == LINES
+    row = both.filter("now IS NULL OR before IS NULL").agg(
+        F.count(F.lit(1)), F.count(F.when(lines & F.col("now").isNull(), 1)),
+        F.min(F.when(lines & F.col("before").isNull(), F.col("modificationTime"))),
+    ).first()
+    return row[0] > 0, row[1] > 0, row[2]
 
 
 def refresh_parsed_reports(
-    spark: SparkSession, report_lines: DataFrame, file_log: DataFrame, root: str, lines_path: str | None = None,
+    spark: SparkSession, report_lines: DataFrame, file_log: DataFrame, root: str, paths: dict[str, str] | None = None,
 ) -> DataFrame:
     """Bring the table under `root` up to date with the log and return it.
 
-    `lines_path` is where `report_lines` is read from; without it, changes of the line files go unnoticed.
+    `paths` names where the two inputs are read from, by the keys LINES and LOG.  With it, a run over
+    unchanged files ends at once, and changes of the line files are noticed.
     """
-    events = distinct_events(file_log)
-    files = None if lines_path is None else spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
-        lines_path
-    ).select("path", "length", "modificationTime")
-    seen_folder = sinks.current_version(spark, root, EVENTS)
-    names = None
-    if seen_folder is not None:
-        new_events = events.join(spark.read.parquet(seen_folder), events.columns, "left_anti")
-        names = new_events.select("file_name")
-        if files is not None:
-            arrived = _dates_of_new_lines(report_lines, files, spark.read.parquet(sinks.current_version(spark, root, FILES)))
-            names = None if arrived is None else names.unionByName(arrived)
-    versions = current_report_versions(file_log)
-    if names is None:
+    seen = sinks.current_version(spark, root, SEEN)
+    files = None if paths is None else _input_files(spark, paths)
+    changed, rebuild, since = True, seen is None, None
+    if seen is not None and files is not None:
+        changed, rebuild, since = _what_changed(files, spark.read.parquet(f"{seen}/files"))
+    if not changed:
+        return read_parsed_reports(spark, root)
+
+    events, versions = distinct_events(file_log), current_report_versions(file_log)
+    if rebuild:
         sinks.publish_folder(spark, root, TABLE, _write(report_lines, versions, root))
     else:
-        dates = names.filter(is_report_file(F.col("file_name"))).select(report_date(F.col("file_name")).alias("date")).distinct()
+        names = events.join(spark.read.parquet(f"{seen}/events"), events.columns, "left_anti").select("file_name")
+        if since is not None:
+            # Line files are passed over by their time, without opening them.
+            arrived = report_lines.filter(F.col("_metadata.file_modification_time") >= F.lit(since))
+            names = names.unionByName(arrived.select("file_name").distinct())
+        reports = names.filter(is_report_file(F.col("file_name"))).select(report_date(F.col("file_name")).alias("date"))
         # One value per calendar day at most.
-        touched = [r["date"] for r in dates.collect()]
+        touched = [r["date"] for r in reports.distinct().collect()]
         if touched:
-            is_touched = F.col("report_date").isin([d for d in touched if d is not None])
-            is_touched = F.coalesce(is_touched, F.lit(None in touched))
+            is_touched = F.coalesce(F.col("report_date").isin([d for d in touched if d is not None]), F.lit(None in touched))
             folder = _write(report_lines, versions.filter(is_touched), root)
             sinks.replace_partitions(spark, root, TABLE, folder, [("report_date", d) for d in touched])
-        elif new_events.isEmpty():
+        elif files is None:
             return read_parsed_reports(spark, root)
+    now = f"{root}/_versions/{SEEN}/{fresh_name('v')}"
+    sinks.write_parquet(events, f"{now}/events")
     if files is not None:
-        sinks.publish_version(spark, root, FILES, files)
-    sinks.publish_version(spark, root, EVENTS, events)
+        sinks.write_parquet(files, f"{now}/files")
+    sinks.make_current(spark, root, SEEN, now)
     return read_parsed_reports(spark, root)
 
 

@@ -60,7 +60,7 @@ def test_only_changed_dates_are_replaced_and_empty_ones_removed(spark, feed):
     assert gone in before and partition_files(root) == {d: f for d, f in before.items() if d != gone}
 
 
-@pytest.mark.parametrize("step", [0, 1, 4])
+@pytest.mark.parametrize("step", [0, 2])
 def test_stopped_run_is_made_good(spark, feed, step, monkeypatch):
     lines, log = feed
     root = tempfile.mkdtemp(prefix="cumulus-parsed-")
@@ -88,7 +88,7 @@ def test_late_and_changed_line_files_are_noticed(spark, feed):
     lines, log = feed
     folder, root = tempfile.mkdtemp(prefix="cumulus-feed-"), tempfile.mkdtemp(prefix="cumulus-parsed-")
     path = f"{folder}/report_lines.parquet"
-    refresh = lambda: parsed_store.refresh_parsed_reports(spark, spark.read.parquet(path), log, root, path)
+    refresh = lambda: parsed_store.refresh_parsed_reports(spark, spark.read.parquet(path), log, root, {parsed_store.LINES: path})
     late = F.col("line_no") % 5 == 3
     lines.filter(~late).coalesce(1).write.parquet(path)
     assert same_rows(refresh(), parse_report_rows(lines.filter(~late), log))
