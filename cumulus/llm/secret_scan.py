@@ -100,18 +100,22 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     return let(_codes(value), lambda codes: _largest_entropy(codes, window))
 
 
+def _has_random_window(value: Column, limit: Column) -> Column:
+    def search(x: Column) -> Column:
+        # Neighbouring stretches share all but one character of a window; the search ends with the first random one.
+        starts = F.sequence(F.lit(1), F.size(x["codes"]), F.lit(STRETCH))
+        entropy = lambda at: let(F.slice(x["codes"], at, STRETCH + WINDOW - 1), lambda part: _largest_entropy(part, WINDOW))
+        return F.exists(starts, lambda at: entropy(at) > x["limit"])
+
+    return let(F.struct(_codes(value).alias("codes"), limit.alias("limit")), search)
+
+
 def _looks_random(value: Column) -> Column:
     limit = F.lit(ENTROPY_LIMITS[-1][1])
     for pattern, bits in reversed(ENTROPY_LIMITS[:-1]):
         limit = F.when(value.rlike(pattern), bits).otherwise(limit)
     mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~value.rlike(WORDY)
-
-    def has_random(codes: Column) -> Column:
-        # Neighbouring stretches share all but one character of a window; the search ends with the first random one.
-        starts = F.sequence(F.lit(1), F.size(codes), F.lit(STRETCH))
-        return F.exists(starts, lambda at: _largest_entropy(F.slice(codes, at, STRETCH + WINDOW - 1), WINDOW) > limit)
-
-    return F.when(mixed, let(_codes(value), has_random)).otherwise(F.lit(False))
+    return F.when(mixed, _has_random_window(value, limit)).otherwise(F.lit(False))
 
 
 def _blanked(text: Column, spans: Column) -> Column:
@@ -133,7 +137,7 @@ def _part_spans(text: Column) -> Column:
 
     def random(rest: Column) -> Column:
         return F.filter(
-            _spans(rest, "entropy", CANDIDATE), lambda s: _looks_random(F.substring(rest, s["start"] + 1, s["end"] - s["start"]))
+            _spans(rest, "entropy", CANDIDATE), lambda s: let(F.substring(rest, s["start"] + 1, s["end"] - s["start"]), _looks_random)
         )
 
     def with_random(known: Column) -> Column:
