@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cumulus.llm.decision_tree import Node, fit, predict
 
 # Blocks as they occur on common page layouts, typed by hand for training.  section: 1 in an article or main
-# section, -2 in a menu, header, footer, aside, form, comment or advert section, -1 where only a class or id such as
+# section, where lists of links are sources, -2 in a menu, header, footer, aside, form, comment or advert section, -1 where only a class or id such as
 # "sidebar" or "notice" hints at one, 0 elsewhere.
 LABELLED_BLOCKS = """
 main section words links  before_words before_links  after_words after_links
@@ -42,11 +42,11 @@ main section words links  before_words before_links  after_words after_links
 1  1   5 0.0  120 0.0   80 0.0
 1  1   3 0.0    4 0.0    5 0.0
 1  1  10 0.0    6 0.0    9 0.0
-0  1   3 1.0   50 0.0    4 1.0
-0  1   4 1.0    3 1.0    5 1.0
-0  1   8 1.0    7 1.0    9 1.0
-0  1   2 1.0    2 1.0    2 1.0
-0  1   5 1.0    3 0.0    6 1.0
+1  1   3 1.0   50 0.0    4 1.0
+1  1   4 1.0    3 1.0    5 1.0
+1  1   8 1.0    7 1.0    9 1.0
+1  1   2 1.0    2 1.0    2 1.0
+1  1   5 1.0    3 0.0    6 1.0
 0 -2   1 1.0    0 0.0    1 1.0
 0 -2   2 1.0    1 1.0    2 1.0
 0 -2   9 0.0    1 1.0   10 0.0
@@ -91,6 +91,13 @@ main section words links  before_words before_links  after_words after_links
 1  0  19 0.0   20 0.0    1 1.0
 1  0  60 0.0  120 0.0   70 0.0
 1  0  35 0.0   90 0.0    0 0.0
+1  0   1 0.0   45 0.0   50 0.0
+1  0   2 0.0   60 0.0   30 0.0
+1  0   1 0.0   25 0.0   28 0.0
+1  0   3 0.0   30 0.0   90 0.0
+1  0   9 0.0    3 1.0   45 0.0
+1  0   5 0.0    1 1.0   30 0.0
+1  0   8 0.0    0 0.0   35 0.0
 0  0   2 1.0    0 0.0    2 1.0
 0  0   1 1.0    3 1.0    8 0.0
 0  0   4 1.0    2 1.0   55 0.0
@@ -105,7 +112,7 @@ main section words links  before_words before_links  after_words after_links
 """
 
 MAIN = {"article", "main"}
-ASIDE = {"nav", "menu", "header", "footer", "aside", "form", "dialog", "figcaption"}
+ASIDE = {"nav", "menu", "header", "footer", "aside", "form", "dialog"}
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog", "menu"}
 ASIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|menu|nav|navbar|navigation|breadcrumbs?|sidebar|"
@@ -140,8 +147,8 @@ IMPLIED_ENDS = {
 PARAGRAPH_BOUNDS = (BLOCKS - {"p"}) | TABLE_PARTS | {"td", "th", "button", "object", "template"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Kinds of section while a page is read, besides 0 and 1: named by class or id, by tag or role, one that may hold articles
-# of its own, and an article in such a one.
-NAMED, ASIDE_TAG, OTHERS, LIFTED = -1, -2, -3, -4
+# of its own, an article in such a one, and a form, which may go around the whole page.
+NAMED, ASIDE_TAG, OTHERS, LIFTED, FORM = -1, -2, -3, -4, -5
 
 
 class _Blocks(HTMLParser):
@@ -149,16 +156,28 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, int]] = []
+        self._found: list[tuple[str, dict[int, int], int]] = []
         self._open: list[tuple[str, int, bool]] = [("", 0, False)]
         self._parts: list[str] = []
-        self._linked = self._links = 0
+        # Letters of the current block by the number of their link; the number of the open link, and those with an end tag.
+        self._linked: dict[int, int] = {}
+        self._links, self._link, self._ended = 0, 0, set()
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text:
-            self.blocks.append((text, self._linked, sum(map(len, text.split())), self._open[-1][1]))
-        self._parts, self._linked = [], 0
+            self._found.append((text, self._linked, self._open[-1][1]))
+        self._parts, self._linked = [], {}
+
+    @property
+    def blocks(self) -> list[tuple[str, int, int, int]]:
+        """A link without an end tag reaches no farther than its first block."""
+        known, out = set(self._ended), []
+        for text, linked, section in self._found:
+            letters = sum(n for link, n in linked.items() if link in self._ended or link not in known)
+            known |= linked.keys()
+            out.append((text, letters, sum(map(len, text.split())), section))
+        return out
 
     def _end_implied(self, ended: set[str], bounds: set[str]) -> None:
         for i in range(len(self._open) - 1, 0, -1):
@@ -170,7 +189,9 @@ class _Blocks(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
-            self._links = 1
+            # An anchor without an address is no link.
+            self._links += 1
+            self._link = self._links if dict(attrs).get("href") is not None else 0
         if tag == "br":
             self._parts.append(" ")
         if tag in INLINE:
@@ -196,7 +217,9 @@ class _Blocks(HTMLParser):
                 section = LIFTED
             elif section != ASIDE_TAG:
                 section = 1
-        elif (tag in ASIDE and not (tag in ("header", "figcaption") and section in (1, LIFTED))) or names.get("role") in ASIDE_ROLES:
+        elif tag == "form" and section == 0:
+            section = FORM
+        elif (tag in ASIDE and not (tag == "header" and section in (1, LIFTED))) or names.get("role") in ASIDE_ROLES:
             section = ASIDE_TAG
         elif named and section != ASIDE_TAG:
             section = OTHERS if section in (OTHERS, LIFTED) or OTHERS_NAME.search(name) else NAMED
@@ -204,7 +227,8 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
-            self._links = 0
+            self._ended.add(self._link)
+            self._link = 0
         if tag in INLINE:
             return
         self._end_block()
@@ -216,8 +240,8 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1][2]:
             self._parts.append(data)
-            if self._links:
-                self._linked += sum(map(len, data.split()))
+            if self._link:
+                self._linked[self._link] = self._linked.get(self._link, 0) + sum(map(len, data.split()))
 
     def close(self) -> None:
         super().close()
@@ -229,9 +253,12 @@ def page_blocks(html: str | None) -> list[tuple[str, int, int, int]]:
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    lifted = ASIDE_TAG if any(b[3] == 1 for b in parser.blocks) else 1
-    settled = {OTHERS: ASIDE_TAG, LIFTED: lifted}
-    return [(*b[:3], settled.get(b[3], b[3])) for b in parser.blocks]
+    blocks = parser.blocks
+    lifted = ASIDE_TAG if any(b[3] == 1 for b in blocks) else 1
+    # A form with most of the text is the frame of a page, not a part of it.
+    in_forms = sum(b[2] for b in blocks if b[3] == FORM)
+    settled = {OTHERS: ASIDE_TAG, LIFTED: lifted, FORM: 0 if 2 * in_forms > sum(b[2] for b in blocks) else ASIDE_TAG}
+    return [(*b[:3], settled.get(b[3], b[3])) for b in blocks]
 
 
 @cache

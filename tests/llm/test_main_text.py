@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from cumulus.llm import html_text
 
 STORY = "The river rose again on Monday and the old bridge had to be closed to all traffic until the evening."
@@ -48,7 +50,30 @@ def test_left_out_end_tags():
 
 
 def test_words_and_links_decide_inside_sections():
+    # Links that no tag or name marks as a menu are the sources of an article, and a menu outside one.
     links = "".join(f"<li><a href=/{i}>Other story {i}</a></li>" for i in range(5))
-    assert html_text.main_text(f"<article><p>{STORY}</p><p>{MORE}</p><ul>{links}</ul></article>") == f"{STORY}\n{MORE}"
+    names = "\n".join(f"Other story {i}" for i in range(5))
+    assert html_text.main_text(f"<article><p>{STORY}</p><p>{MORE}</p><ul>{links}</ul></article>") == f"{STORY}\n{MORE}\n{names}"
+    assert html_text.main_text(f"<article><p>{STORY}</p><p>{MORE}</p></article><ul>{links}</ul>") == f"{STORY}\n{MORE}"
     long = f"{STORY} {MORE} {STORY}"
     assert html_text.main_text(f"<div class=widget><p>{long}</p><p>{long}</p><p>Share this</p></div>") == f"{long}\n{long}"
+
+
+LONG = "<p>" + "word " * 40 + "</p>"
+MENU = "<ul><li><a href=a>Home</a><li><a href=b>News</a></ul>"
+
+
+@pytest.mark.parametrize("html, kept", [
+    (f"<a name=top>{LONG}{LONG}", 2),
+    (f"<a name=top><article>{LONG}{LONG}</article>", 2),
+    (f"<a href=x>Top{LONG}{LONG}", 2),
+    (f"<form id=page>{MENU}<div><h1>The big news today</h1>{LONG}{LONG}</div></form>", 3),
+    (f"<form id=page>{MENU}<article><h1>Headline</h1>{LONG}</article></form>", 2),
+    (f"{LONG}{LONG}<form><p>Your name and a comment</p></form>", 2),
+    (f"{MENU}<h1>Headline of the story</h1>{LONG}<p>Why?</p>{LONG}<figure><figcaption>A picture of it</figcaption></figure>{LONG}{MENU}", 6),
+    (f"<article>{LONG}<ul><li><a href=a>Source one</a><li><a href=b>Source two</a><li><a href=c>Three</a></ul></article>", 4),
+])
+def test_articles_on_common_layouts(html, kept):
+    """Pages made up for the test: open anchors, page-wide forms, headlines, captions, short paragraphs and sources."""
+    found = html_text.main_text(f"<body>{html}</body>").split("\n")
+    assert len(found) == kept and "Home" not in found and "Top" not in found
