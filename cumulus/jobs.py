@@ -463,6 +463,10 @@ def stream_stage_report_files(spark: SparkSession, folder: str, out_dir: str | N
     return feed_stream.stream_stage_report_files(spark, folder, out_dir or job_dir(spark, "stage_stream", folder))
 
 
+def stream_match_file_arrivals(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return feed_stream.stream_match_file_arrivals(spark, folder, out_dir or job_dir(spark, "stage_stream", folder))
+
+
 def stream_refresh_dashboard(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     return feed_stream.stream_refresh_dashboard(spark, folder, out_dir or job_dir(spark, "dashboard_stream", folder))
 

@@ -36,22 +36,22 @@ def _first_position(fields: Column, names: tuple[str, ...]) -> Column:
     return out.cast("int")
 
 
+def with_layout(headers: DataFrame, header: str = "header") -> DataFrame:
+    """Add the field count of a header line and the positions of the canonical fields in it (0 if missing)."""
+    fields = F.col("header_fields")
+    return headers.withColumn("header_fields", csv_fields(F.col(header))).withColumns({
+        "n_columns": F.size(fields).cast("int"),
+        "pos_province": _first_position(fields, PROVINCE_NAMES),
+        "pos_country": _first_position(fields, COUNTRY_NAMES),
+        **{f"pos_{n.lower()}": _first_position(fields, (n,)) for n in COUNT_FIELDS},
+    }).drop("header_fields")
+
+
 def header_layouts(report_lines: DataFrame, versions: DataFrame) -> DataFrame:
     """One row per version: its header text, field count and canonical field positions."""
     heads = report_lines.filter(F.col("line_no") == 1).select(*VERSION_KEY, "line")
     heads = heads.join(small_side(versions, FILE_TABLE_MAX_ROWS), VERSION_KEY)
-    header = strip_bom(F.col("line"))
-    return (
-        heads.select(*VERSION_KEY, "report_date", header.alias("header"))
-        .withColumn("header_fields", csv_fields(F.col("header")))
-        .select(
-            *VERSION_KEY, "report_date", "header",
-            F.size("header_fields").cast("int").alias("n_columns"),
-            _first_position(F.col("header_fields"), PROVINCE_NAMES).alias("pos_province"),
-            _first_position(F.col("header_fields"), COUNTRY_NAMES).alias("pos_country"),
-            *[_first_position(F.col("header_fields"), (n,)).alias(f"pos_{n.lower()}") for n in COUNT_FIELDS],
-        )
-    )
+    return with_layout(heads.select(*VERSION_KEY, "report_date", strip_bom(F.col("line")).alias("header")))
 
 
 def bound_data_lines(report_lines: DataFrame, versions: DataFrame) -> DataFrame:

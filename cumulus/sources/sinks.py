@@ -84,6 +84,7 @@ def _move_in(spark: SparkSession, root: str, name: str, folder: str | None) -> N
         aside = path(f"{root}/_replaced/{name}")
         fs.mkdirs(aside)
         fs.rename(target, path(aside, fresh_name("v")))
+    fs.mkdirs(target.getParent())
     if folder is not None and fs.exists(path(folder)) and not fs.rename(path(folder), target):
         raise OSError(f"can't move {folder} to {root}/{name}")
 
@@ -104,11 +105,16 @@ def replace_partitions(spark: SparkSession, root: str, name: str, folder: str, p
         _move_in(spark, root, f"{name}/{part}", f"{folder}/{part}")
 
 
-def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """Folder of the latest completed version of table `name`, if any."""
+def current_versions(spark: SparkSession, root: str, prefix: str = "") -> dict[str, str]:
+    """Folders of the latest completed versions of the tables whose names start with `prefix`."""
     try:
         manifest = spark.read.parquet(f"{root}/{MANIFEST}")
     except AnalysisException:
-        return None
-    row = manifest.filter(F.col("table_name") == name).orderBy(F.col("written_at").desc()).select("folder").first()
-    return row[0] if row else None
+        return {}
+    last = manifest.filter(F.col("table_name").startswith(prefix)).groupBy("table_name").agg(F.max_by("folder", "written_at"))
+    return dict(last.collect())
+
+
+def current_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """Folder of the latest completed version of table `name`, if any."""
+    return current_versions(spark, root, name).get(name)

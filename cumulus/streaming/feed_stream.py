@@ -1,35 +1,31 @@
-"""Structured Streaming jobs over the arrival log.
-
-The arrival log is the stream: new events are picked up from its folder with
-`readStream` and processed with `trigger(availableNow=True)` (or any other
-trigger in a long-running deployment).  Report lines are a table the events
-point into; each micro-batch looks up the lines of its own file versions.
-
-State lives in the job's folder: the stream checkpoint (offsets and commits),
-append-only row tables tagged with the write attempt that produced them, and
-small "current" tables published as new versions through a manifest.  The events
-of a batch count as applied only once everything that follows from them has been
-published.  A batch that stops before that is applied again from the start, under
-a new attempt id, and replaces what the stopped one left, so no event is lost or
-applied twice.  There is no watermark: events of any age are applied.
+"""Structured Streaming jobs over the arrival log and the report lines.
+
+New events, and for staging and the dashboard new report lines too, are picked up from
+their folders with `readStream` and processed with `trigger(availableNow=True)` (or any
+other trigger in a long-running deployment).  `cumulus.streaming.arrivals` brings events
+and lines together.
+
+State lives in the job's folder: the stream checkpoint (offsets, commits and keyed
+state) and tables whose current versions a manifest names.  A batch counts as applied
+only once everything that follows from it has been published.  A batch that stops
+before that is applied again from the start and replaces what the stopped one left, so
+nothing is lost or applied twice.  There is no watermark: events of any age are applied.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.functions.dates import report_date, utc_hour
+from cumulus.functions.dates import utc_hour
 from cumulus.operators.joins import FILE_TABLE_MAX_ROWS, small_side
 from cumulus.plans import audits
 from cumulus.plans import dashboard as dash
-from cumulus.plans.publish import PUBLISHED, merge_touched_dates
-from cumulus.session import fresh_name
+from cumulus.plans.publish import merge_touched_dates
 from cumulus.sources import sinks
-from cumulus.sources.report_files import FILE_KEY, VERSION_KEY, action_priority
-from cumulus.sources.report_lines import PARSED_COLUMNS, parse_versions
-from cumulus.sources.tables import Feed, read_table
+from cumulus.sources.report_files import VERSION_KEY
+from cumulus.sources.tables import read_table
+from cumulus.streaming import arrivals
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -77,118 +73,57 @@ def stream_late_file_alerts(spark: SparkSession, folder: str, out_dir: str, min_
 
 # --- staging of file versions ---------------------------------------------------------------
 
-FILES = "files"
-ROWS = "rows"
+def _run_staging(spark: SparkSession, folder: str, out_dir: str, after=None) -> None:
+    """Stage all that is new in both tables; `after` gets the report dates that each batch touched."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        touched = arrivals.stage_batch(spark, batch, batch_id, out_dir)
+        if after is not None:
+            after(touched)
 
-
-def _apply_file_events(
-    spark: SparkSession, batch: DataFrame, report_lines: DataFrame, out_dir: str,
-) -> tuple[DataFrame, str]:
-    """Stage one batch of log events.
-
-    Returns the report dates it touched and the folder of the new files table, which
-    the caller makes current when the batch is done.
-    """
-    events = (
-        batch.select("source", "file_name", "fetched_at", "action").dropDuplicates()
-        .filter(F.col("file_name").endswith(".csv"))
-        .withColumn("p", action_priority(F.col("action")))
-    )
-    newest = events.groupBy(*FILE_KEY).agg(F.max(F.struct("fetched_at", "p", "action")).alias("e")).select(
-        *FILE_KEY, F.col("e.fetched_at").alias("fetched_at"), F.col("e.p").alias("p"), F.col("e.action").alias("action")
-    )
-    files = _current_or_none(spark, out_dir, FILES)
-    if files is not None:
-        prior = files.select(*FILE_KEY, F.col("fetched_at").alias("f0"), F.col("p").alias("p0"),
-                             F.col("report_date").alias("d0"))
-        newest = newest.join(prior, FILE_KEY, "left").filter(
-            F.col("f0").isNull() | (F.struct("fetched_at", "p") > F.struct("f0", "p0"))
-        )
-    else:
-        newest = newest.withColumn("d0", F.lit(None).cast("date"))
-    attempt = fresh_name("a")
-    applied = newest.withColumn("report_date", report_date(F.col("file_name"))).withColumn("attempt", F.lit(attempt))
-    new_versions = applied.filter(F.col("action") != "removed").select(*VERSION_KEY, "report_date")
-    rows = parse_versions(report_lines, new_versions).select(*PARSED_COLUMNS, "fetched_at").withColumn(
-        "attempt", F.lit(attempt)
-    )
-    rows.write.mode("append").partitionBy("report_date").parquet(f"{out_dir}/{ROWS}")
-    current = applied.select(*FILE_KEY, "fetched_at", "p", "action", "report_date", "attempt")
-    if files is not None:
-        current = files.join(applied.select(*FILE_KEY), FILE_KEY, "left_anti").unionByName(current)
-    touched = applied.select(F.col("report_date").alias("Date")).unionByName(
-        applied.select(F.col("d0").alias("Date"))
-    ).filter(F.col("Date").isNotNull()).distinct()
-    return touched, sinks.write_version(out_dir, FILES, current)
-
-
-def staged_rows(spark: SparkSession, out_dir: str, files_folder: str | None = None) -> DataFrame:
-    """The staged report rows: rows of each file's applied version (removed files have none).
-
-    The versions are those of the files table in `files_folder`, by default the current one.
-    """
-    files = _current_or_none(spark, out_dir, FILES) if files_folder is None else spark.read.parquet(files_folder)
-    try:
-        rows = spark.read.parquet(f"{out_dir}/{ROWS}")
-    except AnalysisException:
-        rows = None
-    if files is None or rows is None:
-        empty = "source string, file_name string, line_no int, report_date date, province_state string, " \
-                "country_region string, confirmed bigint, deaths bigint, active bigint"
-        return spark.createDataFrame([], empty)
-    present = files.filter(F.col("action") != "removed").select(*VERSION_KEY, "attempt")
-    return rows.join(small_side(present, FILE_TABLE_MAX_ROWS), [*VERSION_KEY, "attempt"], "left_semi").select(
-        *PARSED_COLUMNS
-    )
+    arriving = arrivals.arrivals(table_stream(spark, folder, "file_log"), table_stream(spark, folder, "report_lines"))
+    run_available(arrivals.match_versions(arriving).writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
 
 
 def stream_stage_report_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Stage report file versions as the log streams in; returns the staged rows."""
-    report_lines = read_table(spark, folder, "report_lines")
+    """Stage report file versions as the log and the lines stream in; returns the staged rows."""
+    _run_staging(spark, folder, out_dir)
+    return arrivals.staged_rows(spark, out_dir)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        _, files = _apply_file_events(spark, batch, report_lines, out_dir)
-        sinks.make_current(spark, out_dir, FILES, files)
 
-    run_available(table_stream(spark, folder, "file_log").writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
-    return staged_rows(spark, out_dir)
+def stream_match_file_arrivals(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Stage as above; returns every file version with its number of lines and what it lacks."""
+    _run_staging(spark, folder, out_dir)
+    return arrivals.matched_versions(spark, out_dir)
 
 
 # --- streaming refresh of the dashboard tables ----------------------------------------------
 
 def stream_refresh_dashboard(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Keep country_daily, country_latest and daily_total current as events stream in.
+    """Keep country_daily, country_latest and daily_total current as events and lines stream in.
 
     Each batch stages its file versions, recomputes the country totals of the
     report dates it touched from the staged rows, merges them into the stored
     country_daily table (deltas of changed countries recomputed), and publishes
     all three tables.  Returns the current daily_total.
     """
-    feed = Feed.load(spark, folder)
-    geo = dash.geo_lookup(feed.place_lookup, feed.continent_lookup)
+    places, continents = read_table(spark, folder, "place_lookup"), read_table(spark, folder, "continent_lookup")
+    geo = dash.geo_lookup(places, continents)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        touched, files = _apply_file_events(spark, batch, feed.report_lines, out_dir)
-        staged = staged_rows(spark, out_dir, files).join(
-            small_side(touched.withColumnRenamed("Date", "report_date"), FILE_TABLE_MAX_ROWS), "report_date", "left_semi"
-        )
+    def publish(touched: list) -> None:
+        staged = arrivals.staged_rows(spark, out_dir).filter(arrivals.is_one_of("report_date", touched))
         cleaned = dash.clean_reports(dash.ingest_parsed(staged), geo)
         fresh = dash.grouped_sum0(cleaned.filter(F.col("Country_Region").isNotNull()), ["Date", "Country_Region"])
         stored = _current_or_none(spark, out_dir, "country_daily")
-        merged = merge_touched_dates(_empty_daily(spark) if stored is None else stored, fresh, touched, geo)
-        daily_path = sinks.publish_version(spark, out_dir, "country_daily", merged)
-        daily = spark.read.parquet(daily_path)
-        sinks.publish_version(spark, out_dir, "country_latest", dash.country_latest(daily))
-        sinks.publish_version(spark, out_dir, "daily_total", dash.world_totals(daily))
-        sinks.make_current(spark, out_dir, FILES, files)
-
-    run_available(table_stream(spark, folder, "file_log").writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
-    for name in PUBLISHED:
-        table = _current_or_none(spark, out_dir, name)
-        if table is not None:
+        dates = spark.createDataFrame([(d,) for d in touched], "Date date")
+        merged = merge_touched_dates(_empty_daily(spark) if stored is None else stored, fresh, dates, geo)
+        daily = spark.read.parquet(sinks.publish_version(spark, out_dir, "country_daily", merged))
+        for name, table in (("country_daily", daily), ("country_latest", dash.country_latest(daily)), ("daily_total", dash.world_totals(daily))):
             sinks.publish_folder(spark, out_dir, name, sinks.write_version(out_dir, name, table))
-    totals = _current_or_none(spark, out_dir, "daily_total")
-    return totals if totals is not None else dash.world_totals(_empty_daily(spark))
+
+    _run_staging(spark, folder, out_dir, publish)
+    if _current_or_none(spark, out_dir, "country_daily") is None:
+        return dash.world_totals(_empty_daily(spark))
+    return spark.read.parquet(f"{out_dir}/daily_total")
 
 
 def _empty_daily(spark: SparkSession) -> DataFrame:
