@@ -2,18 +2,20 @@
 
 A text is marked as SentencePiece does, with a sign for each space, and cut into
 words that no piece crosses.  The distinct words of a batch, in sorted order, are
-the leaves of a trie visited depth first.  Walking it, the best score of every
+the leaves of a trie visited depth first.  Walking it, the best way to cut every
 prefix is kept on a stack, so a word only pays for the letters that it doesn't
 share with the word before it.
 
-The segmentation is the one of the highest summed piece score.  For a unigram
-model that is the library's own.  The scores of a BPE model are merge ranks; they
-are read as the log-probabilities of a Zipf law.
+The ids are those of the sentencepiece library.  In a BPE model two pieces may
+follow each other only if merging their letters gives back these two.  A prefix
+then has a single cut in which all neighbours may, the one that merging the whole
+prefix gives.  In a unigram model the best cut has the highest summed piece score.
+The library sums in single precision over the whole text, so it may choose another
+of two cuts whose scores differ by less than its rounding.
 """
 
 from __future__ import annotations
 
-import math
 import os
 import re
 from collections.abc import Iterator
@@ -31,6 +33,8 @@ WORD = re.compile(rf"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+")
 UNKNOWN_PENALTY = 10.0
 # Distinct words remembered per Python worker.
 MEMORY = 250_000
+# Pairs of neighbouring pieces remembered per Python worker.
+PAIRS = 1_000_000
 
 
 def default_model() -> str:
@@ -51,9 +55,12 @@ class PieceCoder:
         self.bytes = {pieces.id_to_piece(i): i for i in ids if pieces.is_byte(i)}
         self.unknown = pieces.unk_id()
         scores = {i: pieces.get_score(i) for i in self.plain}
+        self._merged = None
         if proto.trainer_spec.model_type == proto.trainer_spec.BPE:
-            ranked = sorted(self.plain, key=lambda i: (-scores[i], i))
-            scores = {i: -math.log(rank + 1) for rank, i in enumerate(ranked, 1)}
+            # Whether pieces may be neighbours decides alone.
+            scores = dict.fromkeys(scores, 0.0)
+            proto.normalizer_spec.add_dummy_prefix = False
+            self._merged = SentencePieceProcessor(model_proto=proto.SerializeToString())
         self.scores = {pieces.id_to_piece(i): (scores[i], i) for i in self.plain}
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._text = {i: pieces.id_to_piece(i).encode() for i in self.plain}
@@ -61,6 +68,7 @@ class PieceCoder:
         # Words with their ids, as 32-bit integers in a row.
         self._known: dict[str, bytes] = {}
         self._packed = [i.to_bytes(4, "little") for i in ids]
+        self._neighbours: dict[tuple[int, int], bool] = {}
 
     @cached_property
     def _endings(self) -> dict:
@@ -78,11 +86,20 @@ class PieceCoder:
         ids = [self.bytes[f"<0x{b:02X}>"] for b in letter.encode("utf-8", "replace")] if self.bytes else [self.unknown]
         return b"".join([self._packed[i] for i in ids])
 
+    def _are_neighbours(self, pair: tuple[int, int]) -> bool:
+        """Whether merging the letters of two pieces gives back the two; -1 stands for no piece."""
+        pieces = [i for i in pair if i >= 0]
+        if len(self._neighbours) > PAIRS:
+            self._neighbours.clear()
+        letters = "".join([self._merged.id_to_piece(i) for i in pieces])
+        found = self._neighbours[pair] = self._merged.encode(letters) == pieces
+        return found
+
     def _search(self, words: list[str]) -> None:
         """Find the best segmentation of each word; `words` are sorted."""
-        endings, before = self._endings, ""
+        endings, before, neighbours = self._endings, "", self._neighbours
         # For each prefix of the word: its best score, the start of its last piece, and that piece.
-        best: list[tuple[float, int, int]] = [(0.0, 0, 0)]
+        best: list[tuple[float, int, int]] = [(0.0, 0, -1)]
         for word in words:
             shared = len(os.path.commonprefix((before, word)))
             del best[shared + 1:]
@@ -94,7 +111,13 @@ class PieceCoder:
                     if "" in node:
                         score, piece = node[""]
                         score += best[start][0]
-                        if score > top[0]:
+                        # Of equal scores, the library takes the longest last piece.
+                        if score >= top[0]:
+                            if self._merged:
+                                pair = best[start][2], piece
+                                fits = neighbours.get(pair)
+                                if not (self._are_neighbours(pair) if fits is None else fits):
+                                    continue
                             top = (score, start, piece)
                 best.append(top)
             ids, end = [], len(word)
