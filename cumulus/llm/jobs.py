@@ -25,9 +25,9 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and read them back: place, length and checksum of each."""
-    out, tokenizer = fresh_folder(spark, "token-files"), tokens.default_tokenizer()
-    token_files.write_token_files(read_table(spark, folder, "documents"), out, tokenizer)
-    return token_files.read_token_files(spark, out, tokens.vocabulary_size(tokenizer)).select(
+    out = fresh_folder(spark, "token-files")
+    token_files.write_token_files(read_table(spark, folder, "documents"), out, tokens.default_tokenizer())
+    return token_files.read_token_files(spark, out).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
 

@@ -1,9 +1,7 @@
 """Token files: the ids of all documents, entropy-coded in blocks that decode on their own.
 
-Ids are coded with a range asymmetric numeral system.  One static frequency table
-serves every block of every file: byte-level BPE ids are ranks, so an id is
-expected in inverse proportion to its rank, and no pass over the corpus is needed
-to make the table.  A table of counts can be used in its place.
+Ids are coded with a range asymmetric numeral system.  One static frequency table,
+counted over all documents and stored beside the blocks, serves every block.
 
 A block holds whole documents.  Its ids are dealt to interleaved lanes that are
 coded side by side.  Every few steps the block keeps a checkpoint, the states of
@@ -23,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cumulus.llm.storage import stored
 from cumulus.llm.tokens import END_ID, shared_encoder
 
 SCALE_BITS = 20
@@ -30,8 +29,9 @@ LOWEST = 1 << 31
 LANES = 1024
 CHECKPOINT_STEPS = 128
 BLOCK_IDS = 1 << 18
-RANK_OFFSET = 100
 
+# The two tables in a folder of token files.
+BLOCKS, COUNTS = "blocks", "counts"
 BLOCK_SCHEMA = (
     "part int, part_start bigint, n_ids bigint, doc_ids array<bigint>, doc_lengths array<bigint>, "
     "lanes int, coded binary, states binary, offsets array<bigint>, crc32 bigint"
@@ -56,10 +56,6 @@ class FrequencyTable:
         below = np.cumsum(freq) - freq
         return cls(freq.astype(np.uint64), below.astype(np.uint64), np.repeat(np.arange(len(freq), dtype=np.uint32), freq))
 
-    @classmethod
-    def by_rank(cls, n_ids: int) -> "FrequencyTable":
-        return cls.of(1.0 / (np.arange(n_ids) + RANK_OFFSET))
-
 
 def encode_block(ids: np.ndarray, table: FrequencyTable, lanes: int = LANES) -> dict:
     """Code the ids of one block: its words, and lane states with word offsets at each checkpoint."""
@@ -118,14 +114,45 @@ def _rows(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple]:
         yield from zip(*(batch.column(batch.schema.get_field_index(n)).to_pylist() for n in names))
 
 
-def _write_blocks(tokenizer_json: str, end_id: int, block_ids: int):
+def _encode(tokenizer_json: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer_json)
-        table = FrequencyTable.by_rank(encoder.n_ids)
-        schema = None
-        before, docs, size = 0, [], 0
+        for batch in batches:
+            ids = [encoder.encode(text, end_id) for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    return run
+
 
-        def block(part: int) -> pa.RecordBatch:
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(0, dtype=np.int64)
+    for batch in batches:
+        found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype="<u4"), minlength=len(counts))
+        found[:len(counts)] += counts
+        counts = found
+    ids = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(counts[ids], pa.int64())], ["id", "n"])
+
+
+def _stored_counts(spark: SparkSession, folder: str) -> np.ndarray:
+    """How often each id occurs in the token files; no longer than the vocabulary."""
+    found = spark.read.schema("id bigint, n bigint").parquet(f"{folder}/{COUNTS}").toPandas()
+    counts = np.zeros(found["id"].max() + 1 if len(found) else 1, dtype=np.int64)
+    counts[found["id"]] = found["n"]
+    return counts
+
+
+def _write_blocks(counts: np.ndarray, block_ids: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = FrequencyTable.of(counts)
+        before, docs, size, part = 0, [], 0, 0
+        schema = pa.schema([
+            ("part", pa.int32()), ("part_start", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+            ("doc_lengths", pa.list_(pa.int64())), ("lanes", pa.int32()), ("coded", pa.binary()),
+            ("states", pa.binary()), ("offsets", pa.list_(pa.int64())), ("crc32", pa.int64()),
+        ])
+
+        def block() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(x for _, x in docs), dtype="<u4")
             row = {
                 "part": part, "part_start": before, "n_ids": len(ids), "doc_ids": [d for d, _ in docs],
@@ -133,20 +160,14 @@ def _write_blocks(tokenizer_json: str, end_id: int, block_ids: int):
             }
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
-        schema = pa.schema([
-            ("part", pa.int32()), ("part_start", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
-            ("doc_lengths", pa.list_(pa.int64())), ("lanes", pa.int32()), ("coded", pa.binary()),
-            ("states", pa.binary()), ("offsets", pa.list_(pa.int64())), ("crc32", pa.int64()),
-        ])
-        part = 0
-        for doc_id, text, part in _rows(batches, "doc_id", "text", "part"):
-            docs.append((doc_id, encoder.encode(text, end_id)))
-            size += len(docs[-1][1]) // 4
+        for doc_id, ids, part in _rows(batches, "doc_id", "ids", "part"):
+            docs.append((doc_id, ids))
+            size += len(ids) // 4
             if size >= block_ids:
-                yield block(part)
+                yield block()
                 before, docs, size = before + size, [], 0
         if docs:
-            yield block(part)
+            yield block()
 
     return run
 
@@ -159,22 +180,27 @@ def write_token_files(
     Each text, null counting as empty, is encoded whole and followed by `end_id`.
     Repeated rows are written as often as they occur; rows without doc_id come
     first.  Other columns of `docs` are ignored.  The order is that of part and
-    part_start.  Documents are dealt to parts by ranges of doc_id.
+    part_start.  Documents are dealt to parts by ranges of doc_id.  Texts are
+    encoded once: their ids are stored, counted, and then coded with these counts.
     """
+    spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    encoded = stored(docs.select("doc_id", "text").mapInArrow(_encode(tokenizer_json, end_id), "doc_id bigint, ids binary"), "ids")
+    counts = encoded.select("ids").mapInArrow(_count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    counts.coalesce(1).write.parquet(f"{folder}/{COUNTS}")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
-        docs.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
+        encoded.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "ids")
         .withColumn("part", F.spark_partition_id())
     )
-    blocks = ordered.mapInArrow(_write_blocks(tokenizer_json, end_id, block_ids), BLOCK_SCHEMA)
-    blocks.write.option("compression", "none").parquet(folder)
+    blocks = ordered.mapInArrow(_write_blocks(_stored_counts(spark, folder), block_ids), BLOCK_SCHEMA)
+    blocks.write.option("compression", "none").parquet(f"{folder}/{BLOCKS}")
 
 
-def _read_blocks(n_vocabulary: int):
+def _read_blocks(counts: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = FrequencyTable.by_rank(n_vocabulary)
+        table = FrequencyTable.of(counts)
         for batch in batches:
             for i in range(batch.num_rows):
                 block = batch.slice(i, 1).to_pylist()[0]
@@ -192,17 +218,16 @@ def _read_blocks(n_vocabulary: int):
     return run
 
 
-def read_token_files(spark: SparkSession, folder: str, n_vocabulary: int) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Decode token files: doc_id, start (ids of all documents before it), ids (little-endian 32-bit).
 
-    A block whose checksum is wrong raises an error.  `n_vocabulary` is the
-    number of ids of the tokenizer that the files were written with.
+    A block whose checksum is wrong raises an error.
     """
-    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(folder)
+    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/{BLOCKS}")
     # One row for each part, as many as the writer had tasks.
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n"))
     parts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    docs = blocks.mapInArrow(_read_blocks(n_vocabulary), "part int, doc_id bigint, part_offset bigint, ids binary")
+    docs = blocks.mapInArrow(_read_blocks(_stored_counts(spark, folder)), "part int, doc_id bigint, part_offset bigint, ids binary")
     return docs.join(F.broadcast(parts), "part").select(
         "doc_id", (F.col("before") + F.col("part_offset")).alias("start"), "ids"
     )

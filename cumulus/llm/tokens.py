@@ -100,10 +100,3 @@ class TokenEncoder:
 def shared_encoder(tokenizer_json: str) -> TokenEncoder:
     """The encoder of this process, so that tasks after the first find its words remembered."""
     return TokenEncoder(tokenizer_json)
-
-
-def vocabulary_size(tokenizer_file: str) -> int:
-    """The number of ids of a tokenizer file."""
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(tokenizer_file).get_vocab_size()

@@ -6,6 +6,7 @@ import os
 import random
 import tempfile
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -42,7 +43,7 @@ def test_words_encoded_apart_equal_whole_texts(library, encoder):
 def test_token_files_return_all_ids_in_order(spark, library):
     rows, folder = odd_rows(), os.path.join(tempfile.mkdtemp(prefix="cumulus-tokens-"), "ids")
     token_files.write_token_files(frame(spark, rows), folder, tokens.default_tokenizer(), block_ids=500)
-    got = token_files.read_token_files(spark, folder, library.get_vocab_size()).orderBy("start").collect()
+    got = token_files.read_token_files(spark, folder).orderBy("start").collect()
     assert [r.doc_id for r in got] == sorted(i for i, _ in rows)
     assert b"".join(r.ids for r in got) == b"".join(ids_of(library, t).tobytes() for _, t in sorted(rows, key=lambda r: r[0]))
     ends = np.cumsum([len(r.ids) // 4 for r in got])
@@ -51,7 +52,7 @@ def test_token_files_return_all_ids_in_order(spark, library):
 
 def test_blocks_decode_from_checkpoints():
     rng = np.random.default_rng(2)
-    table = token_files.FrequencyTable.by_rank(50_000)
+    table = token_files.FrequencyTable.of(1 / np.arange(100, 50_100))
     for n in (1, 63, 64, 5_000, 300_000):
         ids = (50_000 ** rng.random(n)).astype("<u4") % 50_000
         block = token_files.encode_block(ids, table)
@@ -61,19 +62,27 @@ def test_blocks_decode_from_checkpoints():
         assert (part == ids[lanes * steps:2 * lanes * steps]).all()
 
 
+def test_counts_cover_all_ids(spark, library):
+    rows, folder = odd_rows(), os.path.join(tempfile.mkdtemp(prefix="cumulus-tokens-"), "ids")
+    token_files.write_token_files(frame(spark, rows), folder, tokens.default_tokenizer())
+    want = Counter(i for _, text in rows for i in ids_of(library, text).tolist())
+    assert {r.id: r.n for r in spark.read.parquet(f"{folder}/counts").collect()} == want
+
+
 def test_changed_files_are_noticed(spark):
     folder = tempfile.mkdtemp(prefix="cumulus-tokens-")
     token_files.write_token_files(frame(spark, odd_rows()), f"{folder}/ids", tokens.default_tokenizer())
-    blocks = spark.read.parquet(f"{folder}/ids").withColumn("crc32", token_files.F.col("crc32") + 1)
-    blocks.write.parquet(f"{folder}/changed")
+    blocks = spark.read.parquet(f"{folder}/ids/blocks").withColumn("crc32", token_files.F.col("crc32") + 1)
+    blocks.write.parquet(f"{folder}/changed/blocks")
+    spark.read.parquet(f"{folder}/ids/counts").write.parquet(f"{folder}/changed/counts")
     with pytest.raises(Exception, match="wrong checksum"):
-        token_files.read_token_files(spark, f"{folder}/changed", tokens.vocabulary_size(tokens.default_tokenizer())).collect()
+        token_files.read_token_files(spark, f"{folder}/changed").collect()
 
 
 def test_empty_table(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="cumulus-tokens-"), "ids")
     token_files.write_token_files(frame(spark, []), folder, tokens.default_tokenizer())
-    assert token_files.read_token_files(spark, folder, 50_000).count() == 0
+    assert token_files.read_token_files(spark, folder).count() == 0
     assert packing.pack_documents(frame(spark, []), tokens.default_tokenizer()).count() == 0
 
 
