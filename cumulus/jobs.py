@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.plans import analytics, audits, forecast, history, hotspots, publish, rule_impact
+from cumulus.plans import analytics, audits, details, forecast, history, hotspots, publish, rule_impact
 from cumulus.plans import dashboard as dash
 from cumulus.rules import DEFAULT_CONVENTIONS, DEFAULT_RULES, CleaningRules, Conventions
 from cumulus.session import has_shared_dir, job_dir
@@ -140,6 +140,28 @@ def province_daily_series(spark: SparkSession, folder: str) -> DataFrame:
     return Dashboard.load(spark, folder).province_daily()
 
 
+def county_daily_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts per county and report date, which the country tables sum away."""
+    feed = Feed.load(spark, folder)
+    parsed = report_lines.parse_more_fields(feed.report_lines, feed.file_log, details.COUNTY_FIELDS)
+    return details.county_daily(parsed).select(
+        "Date", "Country_Region", "Province_State", "Admin2", "FIPS", "Confirmed", "Deaths", "New_cases", "New_deaths"
+    )
+
+
+def country_active_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Active cases per country and report date, also for reports that only give recovered cases."""
+    d = Dashboard.load(spark, folder)
+    parsed = report_lines.parse_more_fields(d.feed.report_lines, d.feed.file_log, details.RECOVERED_FIELD)
+    return details.country_active(parsed, d.geo()).select("Country_Region", "Date", "Confirmed", "Active", "Active_change")
+
+
+def trace_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Which published figure every report line went into, or why it was left out."""
+    d = Dashboard.load(spark, folder)
+    return details.trace_lines(d.parsed(), d.geo())
+
+
 # --- feed and file audits -------------------------------------------------------------------
 
 def report_file_inventory(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,10 @@ layouts AS (
     coalesce(nullif(list_position(hf, 'Country/Region'), 0), list_position(hf, 'Country_Region'), 0) AS p_ctry,
     coalesce(list_position(hf, 'Confirmed'), 0) AS p_conf,
     coalesce(list_position(hf, 'Deaths'), 0) AS p_dead,
-    coalesce(list_position(hf, 'Active'), 0) AS p_act
+    coalesce(list_position(hf, 'Active'), 0) AS p_act,
+    coalesce(list_position(hf, 'FIPS'), 0) AS p_fips,
+    coalesce(list_position(hf, 'Admin2'), 0) AS p_county,
+    coalesce(list_position(hf, 'Recovered'), 0) AS p_rec
   FROM headers),
 cells AS (
   SELECT d.source, d.file_name, d.fetched_at, d.line_no, d.line, d.report_date, d.fields, h.n_columns,
@@ -52,7 +55,10 @@ cells AS (
     CASE WHEN h.p_ctry > 0 THEN d.fields[h.p_ctry] END AS c_ctry,
     CASE WHEN h.p_conf > 0 THEN d.fields[h.p_conf] END AS c_conf,
     CASE WHEN h.p_dead > 0 THEN d.fields[h.p_dead] END AS c_dead,
-    CASE WHEN h.p_act > 0 THEN d.fields[h.p_act] END AS c_act
+    CASE WHEN h.p_act > 0 THEN d.fields[h.p_act] END AS c_act,
+    CASE WHEN h.p_fips > 0 THEN d.fields[h.p_fips] END AS c_fips,
+    CASE WHEN h.p_county > 0 THEN d.fields[h.p_county] END AS c_county,
+    CASE WHEN h.p_rec > 0 THEN d.fields[h.p_rec] END AS c_rec
   FROM lines d JOIN layouts h USING (source, file_name, fetched_at)
   WHERE d.line_no > 1 AND d.line <> ''),
 parsed AS (
@@ -61,7 +67,10 @@ parsed AS (
     CASE WHEN c_ctry IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', '<NA>', '#N/A', '#NA') THEN NULL ELSE c_ctry END AS country_region,
     TRY_CAST(CASE WHEN regexp_full_match(c_conf, '[+-]?[0-9]+(\\.0*)?') THEN regexp_extract(c_conf, '^([+-]?[0-9]+)', 1) END AS BIGINT) AS confirmed,
     TRY_CAST(CASE WHEN regexp_full_match(c_dead, '[+-]?[0-9]+(\\.0*)?') THEN regexp_extract(c_dead, '^([+-]?[0-9]+)', 1) END AS BIGINT) AS deaths,
-    TRY_CAST(CASE WHEN regexp_full_match(c_act, '[+-]?[0-9]+(\\.0*)?') THEN regexp_extract(c_act, '^([+-]?[0-9]+)', 1) END AS BIGINT) AS active
+    TRY_CAST(CASE WHEN regexp_full_match(c_act, '[+-]?[0-9]+(\\.0*)?') THEN regexp_extract(c_act, '^([+-]?[0-9]+)', 1) END AS BIGINT) AS active,
+    CASE WHEN c_fips IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', '<NA>', '#N/A', '#NA') THEN NULL ELSE c_fips END AS fips,
+    CASE WHEN c_county IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', '<NA>', '#N/A', '#NA') THEN NULL ELSE c_county END AS admin2,
+    TRY_CAST(CASE WHEN regexp_full_match(c_rec, '[+-]?[0-9]+(\\.0*)?') THEN regexp_extract(c_rec, '^([+-]?[0-9]+)', 1) END AS BIGINT) AS recovered
   FROM cells)
 """
 
@@ -636,6 +645,52 @@ AS_OF_COUNTRY_DAILY = "WITH " + AS_OF_MIDPOINT + DAILY.replace(
     "FROM file_log", "FROM log_as_of").replace("FROM report_lines l", "FROM lines_as_of l") + "SELECT * FROM daily"
 
 
+# Labels of single report lines, excluded or recoded as in CLEANED.
+LINE_LABELS = """,
+labels AS (SELECT DISTINCT country_region AS c, province_state AS p FROM parsed),
+judged AS (
+  SELECT c, p,
+    coalesce(p LIKE '%Grand Princess%' OR p LIKE '%Diamond Princess%' OR p LIKE '%Cruise Ship%', false)
+    OR coalesce(c LIKE '%Grand Princess%' OR c LIKE '%Diamond Princess%' OR c LIKE '%MS Zaandam%' OR c LIKE '%Summer Olympics 2020%', false) AS left_out,
+    CASE WHEN c IN ('Mainland China', 'Macau', 'Hong Kong') THEN 'China' WHEN c = 'South Korea' THEN 'Korea, South'
+         WHEN c = 'Iran (Islamic Republic of)' THEN 'Iran' WHEN c = 'UK' THEN 'United Kingdom' ELSE c END AS country,
+    nullif(CASE WHEN p IN ('Unknown', 'Recovered', 'Repatriated Travellers', 'Port Quarantine', 'External territories') THEN NULL
+         WHEN p IN ('London, ON', 'Toronto, ON') THEN 'Ontario'
+         WHEN p IN ('Denmark', 'France', 'Netherlands', 'Taiwan', 'UK', 'United Kingdom') THEN '' ELSE p END, '') AS province
+  FROM labels),
+labelled AS (
+  SELECT l.*, j.left_out, j.country, j.province, CASE WHEN j.province IS NULL THEN j.country ELSE j.province || ', ' || j.country END AS place
+  FROM parsed l JOIN judged j ON l.country_region IS NOT DISTINCT FROM j.c AND l.province_state IS NOT DISTINCT FROM j.p)
+"""
+
+COUNTY_DAILY_SERIES = "WITH " + PARSED_ROWS + LINE_LABELS + """,
+counties AS (
+  SELECT report_date AS Date, country AS Country_Region, province AS Province_State, admin2 AS Admin2, min(fips) AS FIPS,
+         coalesce(sum(confirmed), 0)::BIGINT AS Confirmed, coalesce(sum(deaths), 0)::BIGINT AS Deaths
+  FROM labelled WHERE admin2 IS NOT NULL AND NOT left_out GROUP BY ALL)
+SELECT *, Confirmed - lag(Confirmed) OVER county AS New_cases, Deaths - lag(Deaths) OVER county AS New_deaths
+FROM counties WINDOW county AS (PARTITION BY Country_Region, Province_State, Admin2 ORDER BY Date)
+"""
+
+TRACE_REPORT_LINES = "WITH " + PARSED_ROWS + LINE_LABELS + "," + GEO + """,
+places AS (SELECT Combined_Key, count(*) AS n FROM geo WHERE Lat IS NOT NULL GROUP BY Combined_Key)
+SELECT source, file_name, line_no, report_date AS Date, CASE WHEN NOT left_out THEN country END AS Country_Region,
+       CASE WHEN NOT left_out THEN place END AS Combined_Key,
+       CASE WHEN left_out THEN 'excluded' WHEN n IS NULL THEN 'unlocated' ELSE 'published' END AS Fate,
+       CASE WHEN left_out THEN 0 ELSE coalesce(n, 0) END AS Times_counted, confirmed, deaths
+FROM labelled LEFT JOIN places ON place = Combined_Key
+"""
+
+COUNTRY_ACTIVE_SERIES = "WITH " + PARSED_ROWS + LINE_LABELS + "," + GEO + """,
+active_cases AS (
+  SELECT country AS Country_Region, report_date AS Date, coalesce(sum(confirmed), 0)::BIGINT AS Confirmed,
+         sum(coalesce(active, confirmed - coalesce(deaths, 0) - coalesce(recovered, 0)))::BIGINT AS Active
+  FROM labelled JOIN geo ON place = Combined_Key
+  WHERE Lat IS NOT NULL AND country IS NOT NULL AND NOT left_out GROUP BY ALL)
+SELECT *, Active - lag(Active) OVER (PARTITION BY Country_Region ORDER BY Date) AS Active_change FROM active_cases
+"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""
     return {
@@ -648,6 +703,9 @@ def all_queries() -> dict[str, str]:
         "country_latest_summary": COUNTRY_LATEST_SUMMARY,
         "world_daily_totals": WORLD_DAILY_TOTALS,
         "province_daily_series": PROVINCE_DAILY_SERIES,
+        "county_daily_series": COUNTY_DAILY_SERIES,
+        "country_active_series": COUNTRY_ACTIVE_SERIES,
+        "trace_report_lines": TRACE_REPORT_LINES,
         "quarantine_bad_report_rows": QUARANTINE_BAD_REPORT_ROWS,
         "report_layout_census": REPORT_LAYOUT_CENSUS,
         "late_report_files": LATE_REPORT_FILES,

@@ -36,27 +36,27 @@ def _first_position(fields: Column, names: tuple[str, ...]) -> Column:
     return out.cast("int")
 
 
-def with_layout(headers: DataFrame, header: str = "header") -> DataFrame:
-    """Add the field count of a header line and the positions of the canonical fields in it (0 if missing)."""
+def with_layout(headers: DataFrame, header: str = "header", more: tuple[str, ...] = ()) -> DataFrame:
+    """Add the field count of a header line and the positions of the canonical fields, and those named in `more`, in it (0 if missing)."""
     fields = F.col("header_fields")
     return headers.withColumn("header_fields", csv_fields(F.col(header))).withColumns({
         "n_columns": F.size(fields).cast("int"),
         "pos_province": _first_position(fields, PROVINCE_NAMES),
         "pos_country": _first_position(fields, COUNTRY_NAMES),
-        **{f"pos_{n.lower()}": _first_position(fields, (n,)) for n in COUNT_FIELDS},
+        **{f"pos_{n.lower()}": _first_position(fields, (n,)) for n in (*COUNT_FIELDS, *more)},
     }).drop("header_fields")
 
 
-def header_layouts(report_lines: DataFrame, versions: DataFrame) -> DataFrame:
+def header_layouts(report_lines: DataFrame, versions: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """One row per version: its header text, field count and canonical field positions."""
     heads = report_lines.filter(F.col("line_no") == 1).select(*VERSION_KEY, "line")
     heads = heads.join(small_side(versions, FILE_TABLE_MAX_ROWS), VERSION_KEY)
-    return with_layout(heads.select(*VERSION_KEY, "report_date", strip_bom(F.col("line")).alias("header")))
+    return with_layout(heads.select(*VERSION_KEY, "report_date", strip_bom(F.col("line")).alias("header")), more=more)
 
 
-def bound_data_lines(report_lines: DataFrame, versions: DataFrame) -> DataFrame:
+def bound_data_lines(report_lines: DataFrame, versions: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Non-empty data lines (after line 1) of the given versions, with their layout attached."""
-    layouts = header_layouts(report_lines, versions)
+    layouts = header_layouts(report_lines, versions, more)
     data = report_lines.filter((F.col("line_no") > 1) & (F.col("line") != "")).select(
         *VERSION_KEY, "line_no", "line"
     )
@@ -67,9 +67,11 @@ def _cell(pos: str) -> Column:
     return null_if_token(field_at(F.col("fields"), F.col(pos)))
 
 
-def parse_bound_lines(bound: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_bound_lines(bound: DataFrame, keep: tuple[str, ...] = (), more: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows of the five canonical fields; unreadable counts and missing fields are NULL.
 
+    The fields named in `more` follow as text, under their names in lower case.
+
     The typed columns leave through one generated row per line (`inline`), so
     filters that later steps place on them (ship exclusion, place keys) read the
     parsed values instead of splitting the line again for every reference.
@@ -84,6 +86,7 @@ def parse_bound_lines(bound: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         parse_count(_cell("pos_confirmed")).alias("confirmed"),
         parse_count(_cell("pos_deaths")).alias("deaths"),
         parse_count(_cell("pos_active")).alias("active"),
+        *[_cell(f"pos_{n.lower()}").alias(n.lower()) for n in more],
     )
     return with_fields.select(F.inline(F.array(typed)))
 
@@ -98,6 +101,12 @@ def parse_report_rows(report_lines: DataFrame, file_log: DataFrame) -> DataFrame
     return parse_versions(report_lines, current_report_versions(file_log)).select(*PARSED_COLUMNS)
 
 
+def parse_more_fields(report_lines: DataFrame, file_log: DataFrame, more: tuple[str, ...]) -> DataFrame:
+    """The rows of `parse_report_rows` with further fields of the header, as text in lower-case columns."""
+    bound = bound_data_lines(report_lines, current_report_versions(file_log), more)
+    return parse_bound_lines(bound, more=more).select(*PARSED_COLUMNS, *map(str.lower, more))
+
+
 def quarantine_reason(bound: DataFrame) -> DataFrame:
     """Add `reason`: 'field_count' for a wrong field count, else 'bad_number', else NULL."""
     fields = F.col("fields")
