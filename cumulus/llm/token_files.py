@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cumulus.llm.storage import stored
-from cumulus.llm.tokens import END_ID, shared_encoder
+from cumulus.llm.tokens import END_ID, shared_encoder, vocabulary_size
 
 SCALE_BITS = 20
 LOWEST = 1 << 31
@@ -114,24 +114,28 @@ def _rows(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple]:
         yield from zip(*(batch.column(batch.schema.get_field_index(n)).to_pylist() for n in names))
 
 
-def _encode(tokenizer_json: str, end_id: int):
+def _encode(tokenizer_json: str, end_id: int, stored_as: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer_json)
         for batch in batches:
-            ids = [encoder.encode(text, end_id) for text in batch.column(1).to_pylist()]
+            texts = batch.column(1).to_pylist()
+            ids = [np.frombuffer(encoder.encode(t, end_id), dtype="<u4").astype(stored_as).tobytes() for t in texts]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return run
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, dtype=np.int64)
-    for batch in batches:
-        found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype="<u4"), minlength=len(counts))
-        found[:len(counts)] += counts
-        counts = found
-    ids = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(counts[ids], pa.int64())], ["id", "n"])
+def _count(stored_as: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=stored_as), minlength=len(counts))
+            found[:len(counts)] += counts
+            counts = found
+        ids = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(counts[ids], pa.int64())], ["id", "n"])
+
+    return run
 
 
 def _stored_counts(spark: SparkSession, folder: str) -> np.ndarray:
@@ -142,10 +146,10 @@ def _stored_counts(spark: SparkSession, folder: str) -> np.ndarray:
     return counts
 
 
-def _write_blocks(counts: np.ndarray, block_ids: int):
+def _write_blocks(counts: np.ndarray, block_ids: int, stored_as: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = FrequencyTable.of(counts)
-        before, docs, size, part = 0, [], 0, 0
+        before, docs, size, part, width = 0, [], 0, 0, np.dtype(stored_as).itemsize
         schema = pa.schema([
             ("part", pa.int32()), ("part_start", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
             ("doc_lengths", pa.list_(pa.int64())), ("lanes", pa.int32()), ("coded", pa.binary()),
@@ -153,16 +157,16 @@ def _write_blocks(counts: np.ndarray, block_ids: int):
         ])
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(x for _, x in docs), dtype="<u4")
+            ids = np.frombuffer(b"".join(x for _, x in docs), dtype=stored_as).astype("<u4")
             row = {
                 "part": part, "part_start": before, "n_ids": len(ids), "doc_ids": [d for d, _ in docs],
-                "doc_lengths": [len(x) // 4 for _, x in docs], "crc32": zlib.crc32(ids), **encode_block(ids, table),
+                "doc_lengths": [len(x) // width for _, x in docs], "crc32": zlib.crc32(ids), **encode_block(ids, table),
             }
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for doc_id, ids, part in _rows(batches, "doc_id", "ids", "part"):
             docs.append((doc_id, ids))
-            size += len(ids) // 4
+            size += len(ids) // width
             if size >= block_ids:
                 yield block()
                 before, docs, size = before + size, [], 0
@@ -186,15 +190,18 @@ def write_token_files(
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
-    encoded = stored(docs.select("doc_id", "text").mapInArrow(_encode(tokenizer_json, end_id), "doc_id bigint, ids binary"), "ids")
-    counts = encoded.select("ids").mapInArrow(_count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    # Until they are coded, ids take two bytes each if the vocabulary allows it.
+    stored_as = "<u2" if max(end_id, vocabulary_size(tokenizer_file) - 1) < 1 << 16 else "<u4"
+    encode = _encode(tokenizer_json, end_id, stored_as)
+    encoded = stored(docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids binary"), "ids")
+    counts = encoded.select("ids").mapInArrow(_count(stored_as), "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
     counts.coalesce(1).write.parquet(f"{folder}/{COUNTS}")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         encoded.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "ids")
         .withColumn("part", F.spark_partition_id())
     )
-    blocks = ordered.mapInArrow(_write_blocks(_stored_counts(spark, folder), block_ids), BLOCK_SCHEMA)
+    blocks = ordered.mapInArrow(_write_blocks(_stored_counts(spark, folder), block_ids, stored_as), BLOCK_SCHEMA)
     blocks.write.option("compression", "none").parquet(f"{folder}/{BLOCKS}")
 
 

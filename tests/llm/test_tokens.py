@@ -62,6 +62,13 @@ def test_blocks_decode_from_checkpoints():
         assert (part == ids[lanes * steps:2 * lanes * steps]).all()
 
 
+def test_large_ids_are_kept(spark, library):
+    folder = os.path.join(tempfile.mkdtemp(prefix="cumulus-tokens-"), "ids")
+    token_files.write_token_files(frame(spark, [(1, "one two"), (2, None)]), folder, tokens.default_tokenizer(), end_id=70_000)
+    got = [np.frombuffer(r.ids, dtype="<u4").tolist() for r in token_files.read_token_files(spark, folder).orderBy("start").collect()]
+    assert got == [[*library.encode("one two").ids, 70_000], [70_000]]
+
+
 def test_counts_cover_all_ids(spark, library):
     rows, folder = odd_rows(), os.path.join(tempfile.mkdtemp(prefix="cumulus-tokens-"), "ids")
     token_files.write_token_files(frame(spark, rows), folder, tokens.default_tokenizer())
