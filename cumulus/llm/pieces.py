@@ -68,27 +68,34 @@ class PieceCoder:
         # Words with their ids, as 32-bit integers in a row.
         self._known: dict[str, bytes] = {}
         self._packed = [i.to_bytes(4, "little") for i in ids]
-        self._neighbours: dict[tuple[int, int], bool] = {}
+        self._neighbours: dict[int, bool] = {}
+        self._steps: dict[str, tuple[str, list[tuple[int, float, int]]]] = {}
 
     @cached_property
-    def _endings(self) -> dict:
-        """Pieces by their letters from the last to the first; "" holds the score and id of a whole piece."""
-        endings: dict = {}
-        for piece, found in self.scores.items():
-            node = endings
-            for letter in reversed(piece):
-                node = node.setdefault(letter, {})
-            node[""] = found
-        return endings
+    def _beginnings(self) -> set[str]:
+        """All letters that a piece may start with, whole pieces and "" included."""
+        return {piece[:n] for piece in self.scores for n in range(len(piece) + 1)}
+
+    def _step(self, letters: str) -> tuple[str, list[tuple[int, float, int]]]:
+        """The longest end of `letters` that may go on to a piece, and the size, score and id of all pieces they end with."""
+        while letters not in self._beginnings:
+            letters = letters[1:]
+        ends = [letters[at:] for at in range(len(letters))]
+        if len(self._steps) > PAIRS:
+            self._steps.clear()
+        return letters, [(len(end), *self.scores[end]) for end in ends if end in self.scores]
 
     def _spelled(self, letter: str) -> bytes:
         """The ids of a character without a piece."""
         ids = [self.bytes[f"<0x{b:02X}>"] for b in letter.encode("utf-8", "replace")] if self.bytes else [self.unknown]
         return b"".join([self._packed[i] for i in ids])
 
-    def _are_neighbours(self, pair: tuple[int, int]) -> bool:
-        """Whether merging the letters of two pieces gives back the two; -1 stands for no piece."""
-        pieces = [i for i in pair if i >= 0]
+    def _are_neighbours(self, pair: int) -> bool:
+        """Whether merging the letters of two pieces gives back the two.
+
+        `pair` is the first id, -1 for none, times 2 ** 32, plus the second.
+        """
+        pieces = [i for i in (pair >> 32, pair & 0xFFFFFFFF) if i >= 0]
         if len(self._neighbours) > PAIRS:
             self._neighbours.clear()
         letters = "".join([self._merged.id_to_piece(i) for i in pieces])
@@ -97,32 +104,33 @@ class PieceCoder:
 
     def _search(self, words: list[str]) -> None:
         """Find the best segmentation of each word; `words` are sorted."""
-        endings, before, neighbours = self._endings, "", self._neighbours
-        # For each prefix of the word: its best score, the start of its last piece, and that piece.
-        best: list[tuple[float, int, int]] = [(0.0, 0, -1)]
+        before, merged, neighbours, steps = "", self._merged is not None, self._neighbours, self._steps
+        # For each prefix of the word: its best score, the start of its last piece, that piece, and the state of `_step`.
+        best: list[tuple[float, int, int, str]] = [(0.0, 0, -1, "")]
         for word in words:
             shared = len(os.path.commonprefix((before, word)))
             del best[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                top = (best[end - 1][0] + self._unknown_score, end - 1, -1)
-                node, start = endings, end
-                while start and (node := node.get(word[start - 1])):
-                    start -= 1
-                    if "" in node:
-                        score, piece = node[""]
-                        score += best[start][0]
-                        # Of equal scores, the library takes the longest last piece.
-                        if score >= top[0]:
-                            if self._merged:
-                                pair = best[start][2], piece
-                                fits = neighbours.get(pair)
-                                if not (self._are_neighbours(pair) if fits is None else fits):
-                                    continue
-                            top = (score, start, piece)
-                best.append(top)
+            open_letters = best[-1][3]
+            for end, letter in enumerate(word[shared:], shared + 1):
+                letters = open_letters + letter
+                if letters not in steps:
+                    steps[letters] = self._step(letters)
+                open_letters, last = steps[letters]
+                top = None if merged else (best[-1][0] + self._unknown_score, end - 1, -1, open_letters)
+                # From the longest last piece on, which the library takes where scores are equal.
+                for size, score, piece in last:
+                    before_it = best[end - size]
+                    if merged:
+                        pair = (before_it[2] << 32) + piece
+                        if neighbours[pair] if pair in neighbours else self._are_neighbours(pair):
+                            top = (0.0, end - size, piece, open_letters)
+                            break
+                    elif score + before_it[0] > top[0]:
+                        top = (score + before_it[0], end - size, piece, open_letters)
+                best.append(top or (0.0, end - 1, -1, open_letters))
             ids, end = [], len(word)
             while end:
-                _, start, piece = best[end]
+                _, start, piece, _ = best[end]
                 ids.append(self._packed[piece] if piece >= 0 else self._spelled(word[start:end]))
                 end = start
             self._known[word] = b"".join(reversed(ids))
