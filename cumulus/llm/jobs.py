@@ -71,10 +71,14 @@ def _span_text(spans: Column) -> Column:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document, by kind and place."""
     found = secret_scan.scan_secrets(read_table(spark, folder, "documents"))
-    of = {kind: F.filter("spans", lambda s, k=k: s["kind"] == k) for k, kind in enumerate(secret_scan.KINDS)}
+
+    def count(kind: str) -> Column:
+        # The function given to F.filter may have one parameter only: a second one gets the place in the array.
+        return F.size(F.filter("spans", lambda s: s["kind"] == secret_scan.KINDS.index(kind))).cast("bigint")
+
     by_pattern = F.filter("spans", lambda s: s["kind"] < secret_scan.KINDS.index("entropy"))
     return found.select(
-        "doc_id", *[F.size(of[k]).cast("bigint").alias(f"n_{k}") for k in secret_scan.PATTERNS],
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in secret_scan.PATTERNS],
         F.sha2(_span_text(by_pattern), 256).alias("base_sha256"), _span_text(F.col("spans")).alias("spans"),
     )
 
