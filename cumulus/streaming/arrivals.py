@@ -1,10 +1,10 @@
 """Stage file versions while the arrival log and the report lines both stream in.
 
-Either stream may lag behind the other by any time.  The state of the stream is kept by
-file version: whether its event has come, how many lines have, its header, and the
-lines that still wait for one of these.  Once both are there, waiting lines leave the
-state, and later ones pass through at once.  There is no watermark, so nothing is
-dropped for its age.
+Either stream may lag behind the other by any time.  Each batch notes what it brings of
+every file version: its events, how many lines, and its header.  Lines whose version
+lacks its event or its header are set aside, and are parsed with the batch that brings
+what they wait for; all others are parsed at once.  There is no watermark, so nothing
+is dropped for its age.
 
 A batch is written before it is used, under the number that Spark gives it.  A batch
 that is repeated after a stop takes the place of its first attempt.  The staged table
@@ -14,12 +14,8 @@ replaces the folders of the dates whose files it brings news of.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cumulus.functions.dates import is_report_file, report_date
 from cumulus.functions.text import strip_bom
@@ -30,11 +26,12 @@ from cumulus.sources.report_files import VERSION_KEY, current_report_versions
 from cumulus.sources.report_lines import PARSED_COLUMNS, parse_bound_lines, with_layout
 
 STAGED = "staged_reports"
-ARRIVED, PARSED = "arrived", "parsed"
+CHECKPOINT = "arrivals_checkpoint"
+ARRIVED, WAITING, PARSED = "arrived_versions", "waiting_lines", "parsed_lines"
 VERSION = "source string, file_name string, fetched_at timestamp"
-# A row is a line with the header of its file, an event with its action, or the state of a version after the batch.
-NEWS = f"{VERSION}, line_no int, line string, header string, action string, lines bigint, logged boolean"
-STATE = "lines bigint, logged boolean, header string, waiting string"
+# What one batch brings of a version.
+NEWS = f"{VERSION}, actions array<string>, logged boolean, lines bigint, header string, batch bigint"
+LINE = f"{VERSION}, line_no int, line string"
 
 
 def arrivals(file_log: DataFrame, report_lines: DataFrame) -> DataFrame:
@@ -44,41 +41,10 @@ def arrivals(file_log: DataFrame, report_lines: DataFrame) -> DataFrame:
     return events.unionByName(lines)
 
 
-def match_versions(arriving: DataFrame) -> DataFrame:
-    """The NEWS of each batch: lines of logged versions, each once, events, and the state of every version touched."""
-    def match(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Kept inside so that it travels with the task and workers need no copy of this package.
-        import json
-
-        lines, logged, header, waiting = state.get if state.exists else (0, False, None, "[]")
-        is_report, held, actions = key[1].endswith(".csv"), json.loads(waiting), set()
-        for rows in batches:
-            actions |= set(rows["action"].dropna())
-            new = rows[rows["line_no"].notna()]
-            lines += len(new)
-            if is_report:
-                held += [(int(n), text) for n, text in zip(new["line_no"], new["line"])]
-        logged = bool(logged or actions & {"added", "revised"})
-        for n, text in held:
-            if n == 1:
-                header = text
-        held = [(n, text) for n, text in held if n > 1 and text]
-        ready = held if logged and header is not None else []
-        state.update((lines, logged, header, json.dumps([] if ready else held)))
-        news = [(n, text, header, None, None, None) for n, text in ready] + [(None, None, None, a, None, None) for a in sorted(actions)]
-        if lines or logged:
-            news.append((None, None, None, None, lines, logged))
-        out = pd.DataFrame(news, columns=["line_no", "line", "header", "action", "lines", "logged"])
-        for i, name in enumerate(("source", "file_name", "fetched_at")):
-            out.insert(i, name, key[i])
-        yield out.astype({"line_no": "Int32", "lines": "Int64", "logged": "boolean"})
-
-    return arriving.groupBy(*VERSION_KEY).applyInPandasWithState(match, NEWS, STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def _batches(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
-    """What all batches so far have written under `name`."""
-    folders = list(sinks.current_versions(spark, out_dir, f"{name}/").values())
+def _batches(spark: SparkSession, out_dir: str, name: str, schema: str, but: int | None = None) -> DataFrame:
+    """What all batches so far, or all `but` one, have written under `name`."""
+    written = sinks.current_versions(spark, out_dir, f"{name}/")
+    folders = [folder for batch, folder in written.items() if batch != f"{name}/{but}"]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
@@ -86,25 +52,55 @@ def _record(spark: SparkSession, out_dir: str, name: str, batch_id: int, df: Dat
     sinks.make_current(spark, out_dir, f"{name}/{batch_id}", sinks.write_version(out_dir, name, df))
 
 
-def _parsed(news: DataFrame) -> DataFrame:
-    """The typed rows of lines that came with their header."""
-    lines = news.filter(F.col("line_no").isNotNull()).withColumn("report_date", report_date(F.col("file_name")))
-    layouts = with_layout(lines.select("header").distinct().withColumn("text", strip_bom(F.col("header"))), "text")
-    rows = parse_bound_lines(lines.join(small_side(layouts, FILE_TABLE_MAX_ROWS), "header"))
-    return rows.select(*PARSED_COLUMNS, "fetched_at")
-
-
-def stage_batch(spark: SparkSession, news: DataFrame, batch_id: int, out_dir: str) -> list:
-    """Bring the staged table up to date with one batch; returns the report dates it touched."""
-    _record(spark, out_dir, ARRIVED, batch_id, news)
+def _news(batch: DataFrame, batch_id: int) -> DataFrame:
+    """One row of NEWS per version in a batch of arrivals."""
+    header = F.when((F.col("line_no") == 1) & is_report_file(F.col("file_name")), F.col("line"))
+    is_logged = F.coalesce(F.col("action").isin("added", "revised"), F.lit(False))
+    return batch.groupBy(*VERSION_KEY).agg(
+        F.collect_set("action").alias("actions"), F.max(is_logged).alias("logged"), F.count("line_no").alias("lines"),
+        F.max(header).alias("header"), F.lit(batch_id).cast("bigint").alias("batch"),
+    )
+
+
+def _in_batch(arrived: DataFrame, batch_id: int) -> DataFrame:
+    """The report versions of a batch: header, whether lines can be parsed now (`ready`), and whether earlier ones waited until now (`woken`)."""
+    before = F.col("batch") != batch_id
+    versions = arrived.filter(is_report_file(F.col("file_name"))).groupBy(*VERSION_KEY).agg(
+        F.max("header").alias("header"), F.max("logged").alias("logged"), F.max(~before).alias("here"),
+        F.max(F.when(before, F.col("header"))).alias("old_header"), F.max(before & F.col("logged")).alias("was_logged"),
+        F.sum(F.when(before, F.col("lines"))).alias("old_lines"),
+    )
+    ready, was_ready = F.col("logged") & F.col("header").isNotNull(), F.col("was_logged") & F.col("old_header").isNotNull()
+    return versions.filter("here").select(
+        *VERSION_KEY, strip_bom(F.col("header")).alias("header"), report_date(F.col("file_name")).alias("report_date"),
+        ready.alias("ready"), (ready & ~was_ready & (F.coalesce("old_lines", F.lit(0)) > 0)).alias("woken"),
+    )
+
+
+def _parse_ready(spark: SparkSession, batch: DataFrame, versions: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Parse the lines that can be, also those that waited for this batch, and set the others of the batch aside."""
+    lines = batch.filter((F.col("line_no") > 1) & (F.col("line") != "")).select(*VERSION_KEY, "line_no", "line")
+    of = lambda rows, some: rows.join(small_side(some, FILE_TABLE_MAX_ROWS, bounded_by=versions), VERSION_KEY)
+    waiting, woken = versions.filter("NOT ready"), versions.filter("woken")
+    if not waiting.isEmpty():
+        _record(spark, out_dir, WAITING, batch_id, of(lines, waiting.select(*VERSION_KEY)))
+    ready = lines
+    if not woken.isEmpty():
+        ready = lines.unionByName(of(_batches(spark, out_dir, WAITING, LINE, but=batch_id), woken.select(*VERSION_KEY)))
+    rows = parse_bound_lines(of(ready, with_layout(versions.filter("ready"))))
+    _record(spark, out_dir, PARSED, batch_id, rows.select(*PARSED_COLUMNS, "fetched_at"))
+
+
+def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> list:
+    """Bring the staged table up to date with one batch of arrivals; returns the report dates it touched."""
+    _record(spark, out_dir, ARRIVED, batch_id, _news(batch, batch_id))
     arrived = _batches(spark, out_dir, ARRIVED, NEWS)
-    written = spark.read.schema(NEWS).parquet(sinks.current_version(spark, out_dir, f"{ARRIVED}/{batch_id}"))
-    _record(spark, out_dir, PARSED, batch_id, _parsed(written))
-    reports = written.filter(is_report_file(F.col("file_name"))).select(report_date(F.col("file_name")).alias("date"))
+    versions = _in_batch(arrived, batch_id)
+    _parse_ready(spark, batch, versions, batch_id, out_dir)
     # One value per calendar day at most.
-    touched = [r["date"] for r in reports.distinct().collect()]
+    touched = [r["report_date"] for r in versions.select("report_date").distinct().collect()]
     if touched:
-        current = current_report_versions(arrived.filter(F.col("action").isNotNull()))
+        current = current_report_versions(arrived.select(*VERSION_KEY, F.explode("actions").alias("action")))
         rows = _batches(spark, out_dir, PARSED, f"{SCHEMA}, fetched_at timestamp").filter(is_one_of("report_date", touched))
         rows = rows.join(small_side(current.select(*VERSION_KEY), FILE_TABLE_MAX_ROWS), VERSION_KEY, "left_semi").select(*PARSED_COLUMNS)
         folder = sinks.write_version(out_dir, STAGED, rows.hint("rebalance", "report_date"), partition_by="report_date")
@@ -126,7 +122,7 @@ def staged_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def matched_versions(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per version that has an event or lines: its Lines, and whether it lacks lines or a log entry."""
-    states = _batches(spark, out_dir, ARRIVED, NEWS).filter(F.col("lines").isNotNull())
-    last = states.groupBy(*VERSION_KEY).agg(F.max("lines").alias("Lines"), F.max("logged").alias("logged"))
+    versions = _batches(spark, out_dir, ARRIVED, NEWS).groupBy(*VERSION_KEY).agg(F.sum("lines").alias("Lines"), F.max("logged").alias("logged"))
     status = F.when(~F.col("logged"), "not_logged").when(F.col("Lines") == 0, "no_lines").otherwise("complete")
-    return last.select(*VERSION_KEY, "Lines", status.alias("Status"))
+    # An event of removal alone makes no version.
+    return versions.filter("logged OR Lines > 0").select(*VERSION_KEY, "Lines", status.alias("Status"))

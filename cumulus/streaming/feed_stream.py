@@ -5,8 +5,7 @@ their folders with `readStream` and processed with `trigger(availableNow=True)`
 other trigger in a long-running deployment).  `cumulus.streaming.arrivals` brings events
 and lines together.
 
-State lives in the job's folder: the stream checkpoint (offsets, commits and keyed
-state) and tables whose current versions a manifest names.  A batch counts as applied
+State lives in the job's folder: the stream checkpoint (offsets and commits) and tables whose current versions a manifest names.  A batch counts as applied
 only once everything that follows from it has been published.  A batch that stops
 before that is applied again from the start and replaces what the stopped one left, so
 nothing is lost or applied twice.  There is no watermark: events of any age are applied.
@@ -28,6 +27,10 @@ from cumulus.sources.tables import read_table
 from cumulus.streaming import arrivals
 
 
+# Bytes of input a batch takes at a time.  A batch costs some seconds whatever it holds, so small files share one.
+BATCH_SIZE = 1 << 30
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -35,14 +38,14 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A streaming read of the Parquet table `name` in `folder`; each new file is new data.
 
     The table may be one file `<name>.parquet` or a folder of that name holding
-    part files (how an appended log grows); batches take `files_per_batch` files.
+    part files (how an appended log grows); batches take files of up to BATCH_SIZE bytes together.
     """
     schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_SIZE)
     path = f"{folder.rstrip('/')}/{name}.parquet"
     if _is_directory(spark, path):
         return reader.parquet(path)
@@ -81,7 +84,7 @@ def _run_staging(spark: SparkSession, folder: str, out_dir: str, after=None) ->
             after(touched)
 
     arriving = arrivals.arrivals(table_stream(spark, folder, "file_log"), table_stream(spark, folder, "report_lines"))
-    run_available(arrivals.match_versions(arriving).writeStream.foreachBatch(apply), f"{out_dir}/checkpoint")
+    run_available(arriving.writeStream.foreachBatch(apply), f"{out_dir}/{arrivals.CHECKPOINT}")
 
 
 def stream_stage_report_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from cumulus import jobs
@@ -39,3 +41,14 @@ def test_lines_and_events_wait_for_each_other(spark):
         assert len(got) == len({tuple(r)[:3] for r in got})
         assert same_rows(arrivals.staged_rows(spark, out), parse_report_rows(known_lines, known_log))
     assert same_rows(arrivals.staged_rows(spark, out), parse_report_rows(lines, log))
+
+
+@pytest.mark.parametrize("job", [jobs.stream_match_file_arrivals])
+def test_small_files_share_a_batch(spark, job):
+    """The number of batches grows with the size of the feed, not with its number of files."""
+    feed, out = tempfile.mkdtemp(prefix="cumulus-feed-"), tempfile.mkdtemp(prefix="cumulus-batches-")
+    for name in ("report_lines", "file_log"):
+        read_table(spark, data_dir("sf0.001"), name).repartition(4).write.parquet(f"{feed}/{name}.parquet")
+    job(spark, feed, out)
+    batches = [f for folder, _, files in os.walk(out) if folder.endswith("/commits") for f in files if f.isdigit()]
+    assert batches == ["0"]

@@ -12,6 +12,7 @@ from cumulus import jobs
 from cumulus.plans import publish
 from cumulus.sources import sinks
 from cumulus.sources.tables import FEED_TABLES
+from cumulus.streaming import feed_stream
 from conftest import data_dir
 
 
@@ -19,6 +20,12 @@ def same_rows(a, b) -> bool:
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    """Streams take many batches here, however small the files."""
+    monkeypatch.setattr(feed_stream, "BATCH_SIZE", 1)
+
+
 @pytest.fixture(scope="module")
 def split_feed(spark):
     """The sf0.01 feed with its arrival log stored as six part files in fetched_at order."""
