@@ -69,10 +69,16 @@ def report_layout_census(report_lines: DataFrame, file_log: DataFrame) -> DataFr
 
 
 def duplicate_report_lines(report_lines: DataFrame, file_log: DataFrame) -> DataFrame:
-    """Data lines that occur more than once within one current report file."""
+    """Data lines that occur more than once within one current report file.
+
+    Lines are first counted by a hash, which takes little memory; only those whose hash
+    occurs more than once are compared as texts.
+    """
     data = _current_lines(report_lines, file_log).filter((F.col("line_no") > 1) & (F.col("line") != ""))
+    data = data.withColumn("hash", F.xxhash64("source", "file_name", "line"))
+    repeated = data.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
     return (
-        data.groupBy("source", "file_name", "line")
+        data.join(small_side(repeated), "hash", "left_semi").groupBy("source", "file_name", "line")
         .agg(F.count(F.lit(1)).alias("n_copies"), F.min("line_no").cast("int").alias("first_line_no"))
         .filter(F.col("n_copies") > 1)
     )
