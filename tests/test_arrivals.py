@@ -43,7 +43,7 @@ def test_lines_and_events_wait_for_each_other(spark):
     assert same_rows(arrivals.staged_rows(spark, out), parse_report_rows(lines, log))
 
 
-@pytest.mark.parametrize("job", [jobs.stream_match_file_arrivals, jobs.stream_late_file_alerts, jobs.stream_arrival_monitor])
+@pytest.mark.parametrize("job", [jobs.stream_match_file_arrivals, jobs.stream_late_file_alerts, jobs.stream_arrival_monitor, jobs.stream_stage_report_files])
 def test_small_files_share_a_batch(spark, job):
     """The number of batches grows with the size of the feed, not with its number of files."""
     feed, out = tempfile.mkdtemp(prefix="cumulus-feed-"), tempfile.mkdtemp(prefix="cumulus-batches-")
