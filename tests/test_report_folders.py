@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 
 from cumulus import jobs
+from cumulus.plans import publish
 from cumulus.rules import CleaningRules
-from cumulus.sources.report_folder import FaultyReports
+from cumulus.sources.report_folder import FaultyReports, parse_report_folders, read_report_folders
+from cumulus.sources.report_lines import parse_report_rows
 from cumulus.sources.tables import Feed
 
 PLACES = "uid,iso3,combined_key,population,lat,long_\n1,AAA,Aland,1000,1.5,2.5\n2,BBB,\"North, Bland\",50,3,4\n3,BBB,Bland,70,3,4\n"
@@ -44,6 +47,29 @@ def test_tables_from_both_layouts(spark, folder):
     assert spark.read.parquet(f"{folder}/tables/daily_total").count() == 2
 
 
+def test_each_report_is_read_once(spark, folder, monkeypatch):
+    refresh, scans = publish.refresh_dashboard_tables, []
+
+    def counted(spark, daily, out_dir):
+        scans.append(daily._jdf.queryExecution().sparkPlan().toString().count("FileScan text"))
+        return refresh(spark, daily, out_dir)
+
+    monkeypatch.setattr(publish, "refresh_dashboard_tables", counted)
+    assert build(spark, folder).count() == 4
+    assert scans == [1]
+
+
+def test_parsed_reports_equal_those_of_the_feed(spark, folder):
+    # Made up for the test: an empty first line, carriage returns without a line feed, and empty lines.
+    for name, text in (("03-03-2020.csv", "\n" + OLD), ("03-04-2020.csv", OLD + "\rSouth,Bland,x,1,1,0\r\r\n\n,Aland,x,2,,\r"), ("notes.csv", OLD)):
+        with open(f"{folder}/desk/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    folders = {"desk": f"{folder}/desk"}
+    feed = read_report_folders(spark, folders, f"{folder}/places.csv", f"{folder}/continents.csv")
+    want = Counter(map(tuple, parse_report_rows(feed.report_lines, feed.file_log).collect()))
+    assert Counter(map(tuple, parse_report_folders(spark, folders).collect())) == want
+
+
 def test_lookups_with_missing_value_tokens_and_floating_counts(spark, folder):
     with open(f"{folder}/places.csv", "w", encoding="utf-8") as f:
         f.write("uid,iso3,combined_key,population,lat,long_\n1.0,NA,Aland,1000.0,1.5,NA\n2,BBB,Bland,N/A,3.0,4\n3,BBB,Bland,7E1,3,4\n4,BBB,\"North, Bland\",,3,4\n")
