@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cumulus import jobs
 from cumulus.sources.report_files import VERSION_KEY
 from cumulus.sources.report_lines import parse_report_rows
-from cumulus.sources.tables import read_table
+from cumulus.sources.tables import FEED_TABLES, read_table
 from cumulus.streaming import arrivals
 from conftest import data_dir
 from test_incremental import same_rows
@@ -43,11 +43,14 @@ def test_lines_and_events_wait_for_each_other(spark):
     assert same_rows(arrivals.staged_rows(spark, out), parse_report_rows(lines, log))
 
 
-@pytest.mark.parametrize("job", [jobs.stream_match_file_arrivals, jobs.stream_late_file_alerts, jobs.stream_arrival_monitor, jobs.stream_stage_report_files])
+@pytest.mark.parametrize("job", [
+    jobs.stream_match_file_arrivals, jobs.stream_late_file_alerts, jobs.stream_arrival_monitor, jobs.stream_stage_report_files,
+    jobs.stream_refresh_dashboard,
+])
 def test_small_files_share_a_batch(spark, job):
     """The number of batches grows with the size of the feed, not with its number of files."""
     feed, out = tempfile.mkdtemp(prefix="cumulus-feed-"), tempfile.mkdtemp(prefix="cumulus-batches-")
-    for name in ("report_lines", "file_log"):
+    for name in FEED_TABLES:
         read_table(spark, data_dir("sf0.001"), name).repartition(4).write.parquet(f"{feed}/{name}.parquet")
     job(spark, feed, out)
     batches = [f for folder, _, files in os.walk(out) if folder.endswith("/commits") for f in files if f.isdigit()]
